@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from touchline.functions import football as fb
 from touchline.functions.rules import NameRepair
 from touchline.operators.matches import match_goals, sides_with_goals
+from touchline.operators.sql_parts import CURRENT_MATCHES_CTE, repair_cte
 
 PODIUM = ["winner", "runners_up", "third", "fourth"]
 
@@ -114,3 +115,101 @@ def competition_summary(competitions: DataFrame, editions: DataFrame, summary: D
         F.coalesce(F.col("completed"), zero).alias("completed"), F.coalesce(F.col("champions"), zero).alias("champions"),
         "first_year", "last_year", matches.alias("matches"), goals.alias("goals"),
         F.when(matches > 0, goals / matches).alias("goals_per_match"))
+
+
+# --- reference SQL ------------------------------------------------------------------
+
+_CANONICAL_PODIUM_CTE = """podium_names AS (
+  SELECT winner AS name FROM editions UNION SELECT runners_up FROM editions
+  UNION SELECT third FROM editions UNION SELECT fourth FROM editions
+), """ + repair_cte("canon", "podium_names", "canonical", "name", None, "{v}")
+
+EDITION_SUMMARY_CTE = f"""{_CANONICAL_PODIUM_CTE},
+edition_summary AS (
+  SELECT e.edition_id, e.competition_id, e.edition_year, e.country,
+    c1.repaired AS winner, c2.repaired AS runners_up, c3.repaired AS third, c4.repaired AS fourth,
+    e.goals_scored, e.qualified_teams, e.matches_played, e.attendance,
+    CAST(row_number() OVER (PARTITION BY e.competition_id ORDER BY e.edition_year, e.edition_id) AS INTEGER) AS ranking_wc,
+    e.country || ' ' || CAST(e.edition_year AS VARCHAR) AS wc_name,
+    CASE WHEN c1.repaired = e.country THEN 1 ELSE 0 END AS champion_same_country
+  FROM editions e
+  LEFT JOIN canon c1 ON c1.name = e.winner
+  LEFT JOIN canon c2 ON c2.name = e.runners_up
+  LEFT JOIN canon c3 ON c3.name = e.third
+  LEFT JOIN canon c4 ON c4.name = e.fourth
+)"""
+
+EDITION_SUMMARY_SQL = f"WITH {EDITION_SUMMARY_CTE}\nSELECT * FROM edition_summary"
+
+TITLES_PER_COUNTRY_SQL = f"""WITH {EDITION_SUMMARY_CTE}
+SELECT competition_id, winner, count(*) AS total_titles FROM edition_summary GROUP BY competition_id, winner"""
+
+TITLE_RUNS_SQL = f"""WITH {EDITION_SUMMARY_CTE},
+won AS (
+  SELECT competition_id, winner, edition_year,
+    ranking_wc - row_number() OVER (PARTITION BY competition_id, winner ORDER BY ranking_wc) AS island
+  FROM edition_summary WHERE winner IS NOT NULL
+)
+SELECT competition_id, winner, min(edition_year) AS first_year, max(edition_year) AS last_year, count(*) AS titles
+FROM won GROUP BY competition_id, winner, island"""
+
+EDITION_GAP_YEARS_SQL = """SELECT edition_id, competition_id, edition_year,
+  lag(edition_year) OVER (PARTITION BY competition_id ORDER BY edition_year) AS previous_year,
+  edition_year - lag(edition_year) OVER (PARTITION BY competition_id ORDER BY edition_year) AS gap_years
+FROM editions"""
+
+ATTENDANCE_PARSED_SQL = """SELECT edition_id, attendance AS attendance_text,
+  CASE WHEN regexp_full_match(trim(replace(attendance, '.', '')), '[0-9]+')
+       THEN TRY_CAST(trim(replace(attendance, '.', '')) AS BIGINT) END AS attendance_total,
+  CASE WHEN attendance IS NULL THEN NULL
+       ELSE regexp_full_match(trim(replace(attendance, '.', '')), '[0-9]+')
+            AND TRY_CAST(trim(replace(attendance, '.', '')) AS BIGINT) IS NOT NULL END AS parsed
+FROM editions"""
+
+EDITION_TOTALS_CHECK_SQL = f"""WITH {CURRENT_MATCHES_CTE},
+counted AS (
+  SELECT competition_id, edition_year, count(*) AS n,
+    CAST(sum(coalesce(home_team_goals, 0) + coalesce(away_team_goals, 0)) AS BIGINT) AS g
+  FROM current_matches GROUP BY competition_id, edition_year
+)
+SELECT e.edition_id, e.competition_id, e.edition_year, e.goals_scored AS reported_goals,
+  coalesce(c.g, 0) AS counted_goals, e.matches_played AS reported_matches, coalesce(c.n, 0) AS counted_matches,
+  e.goals_scored = coalesce(c.g, 0) AS goals_agree, e.matches_played = coalesce(c.n, 0) AS matches_agree
+FROM editions e LEFT JOIN counted c ON c.competition_id = e.competition_id AND c.edition_year = e.edition_year"""
+
+COMPETITION_SUMMARY_SQL = f"""WITH {EDITION_SUMMARY_CTE}, {CURRENT_MATCHES_CTE},
+ed AS (
+  SELECT competition_id, count(*) AS editions, count(winner) AS completed,
+    min(edition_year) AS first_year, max(edition_year) AS last_year
+  FROM editions GROUP BY competition_id
+),
+ch AS (SELECT competition_id, count(DISTINCT winner) AS champions FROM edition_summary GROUP BY competition_id),
+pl AS (
+  SELECT competition_id, count(*) AS matches,
+    CAST(sum(coalesce(home_team_goals, 0) + coalesce(away_team_goals, 0)) AS BIGINT) AS goals
+  FROM current_matches GROUP BY competition_id
+)
+SELECT c.competition_id, c.competition_name, coalesce(ed.editions, 0) AS editions,
+  coalesce(ed.completed, 0) AS completed, coalesce(ch.champions, 0) AS champions,
+  ed.first_year, ed.last_year, coalesce(pl.matches, 0) AS matches, coalesce(pl.goals, 0) AS goals,
+  CASE WHEN coalesce(pl.matches, 0) > 0 THEN pl.goals / pl.matches END AS goals_per_match
+FROM competitions c
+LEFT JOIN ed ON ed.competition_id = c.competition_id
+LEFT JOIN ch ON ch.competition_id = c.competition_id
+LEFT JOIN pl ON pl.competition_id = c.competition_id"""
+
+APPEARANCE_STREAKS_SQL = f"""WITH {EDITION_SUMMARY_CTE}, {CURRENT_MATCHES_CTE},
+took_part AS (
+  SELECT DISTINCT competition_id, edition_year, team_initials FROM (
+    SELECT competition_id, edition_year, home_team_initials AS team_initials FROM current_matches
+    UNION ALL SELECT competition_id, edition_year, away_team_initials FROM current_matches
+  ) WHERE team_initials IS NOT NULL
+),
+ranked AS (
+  SELECT t.competition_id, t.team_initials, t.edition_year, s.ranking_wc,
+    s.ranking_wc - row_number() OVER (PARTITION BY t.competition_id, t.team_initials ORDER BY s.ranking_wc) AS island
+  FROM took_part t JOIN edition_summary s ON s.competition_id = t.competition_id AND s.edition_year = t.edition_year
+)
+SELECT competition_id, team_initials, min(edition_year) AS first_year, max(edition_year) AS last_year,
+  count(*) AS editions
+FROM ranked GROUP BY competition_id, team_initials, island"""

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions import football as fb
 from touchline.functions.rules import NameRepair
+from touchline.operators.sql_parts import (
+    APPEARANCE_TOKENS_CTE, CURRENT_MATCHES_CTE, DISTINCT_APPEARANCES_CTE, DISTINCT_MATCHES_CTE, MATCH_SIDES_CTE,
+    repair_cte)
 
 
 def _count_if(cond):
@@ -48,9 +51,13 @@ def distinct_appearances(appearances: DataFrame) -> DataFrame:
     return appearances.repartition("match_id", "team_initials").distinct()
 
 
-def tokens(df: DataFrame, *keep: str) -> DataFrame:
-    """One row per event token of each row (empty tokens kept)."""
-    return df.select(*keep, F.explode(fb.event_tokens(F.col("event"))).alias("token"))
+def tokens(df: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
+    """One row per event token of each row (empty tokens kept).
+
+    With ``outer``, a row without an event still yields one row, with a NULL token.
+    """
+    explode = F.explode_outer if outer else F.explode
+    return df.select(*keep, explode(fb.event_tokens(F.col("event"))).alias("token"))
 
 
 def event_tokens(appearances: DataFrame) -> DataFrame:
@@ -200,7 +207,7 @@ def discipline_by_team(appearances: DataFrame, current: DataFrame) -> DataFrame:
     """Cautions and dismissals per team and edition."""
     rows = distinct_appearances(keyed_appearances(appearances))
     yellow, red, second = _card_counts(F.col("token"))
-    per_side = tokens(rows, "match_id", "team_initials").groupBy("match_id", "team_initials").agg(
+    per_side = tokens(rows, "match_id", "team_initials", outer=True).groupBy("match_id", "team_initials").agg(
         _count_if(yellow).alias("yellows"), _count_if(red).alias("reds"), _count_if(second).alias("second_yellows"))
     m = current.select("match_id", "competition_id", "edition_year", "home_team_initials", "away_team_initials")
     tied = per_side.join(m, "match_id", "inner").where(
@@ -288,3 +295,181 @@ def match_goal_reconciliation(current: DataFrame, appearances: DataFrame) -> Dat
     og = F.coalesce(F.col("_own"), zero)
     return joined.select("match_id", "side", "team_initials", "reported_goals", eg.alias("event_goals"),
                          og.alias("own_goals_for"), (F.col("reported_goals") == eg + og).alias("agrees"))
+
+
+# --- reference SQL ------------------------------------------------------------------
+
+EVENT_TOKENS_SQL = """SELECT match_id, team_initials, player_name, event, token,
+  CASE WHEN starts_with(token, 'G') OR starts_with(token, 'P') THEN 1 ELSE 0 END AS goal,
+  CASE WHEN starts_with(token, 'P') THEN 1 ELSE 0 END AS goal_penalty
+FROM (SELECT *, unnest(string_split(event, ' ')) AS token FROM appearances WHERE match_id IS NOT NULL)"""
+
+EDITION_SCORERS_CTE = f"""{DISTINCT_MATCHES_CTE}, {MATCH_SIDES_CTE},
+ev AS (
+  SELECT DISTINCT t.match_id, t.team_initials, t.player_name, t.event, t.token, t.goal, t.goal_penalty,
+    s.competition_id, s.wc_year, s.team_name
+  FROM ({EVENT_TOKENS_SQL}) t
+  LEFT JOIN match_sides s ON s.wc_match_id = t.match_id AND s.team_initials = t.team_initials
+), """ + repair_cte("team_fix", "ev", "team", "team_name", "team_initials", "{v}") + """, """ + repair_cte(
+    "player_fix", "ev", "player", "player_name", "team_initials", "replace({v}, '?', 'C')") + """,
+totals AS (
+  SELECT ev.competition_id, e.country || ' ' || CAST(e.edition_year AS VARCHAR) AS wc_name,
+    tf.repaired AS team_name, ev.team_initials, pf.repaired AS player_name,
+    CAST(sum(ev.goal) AS BIGINT) AS total_goals, CAST(sum(ev.goal_penalty) AS BIGINT) AS total_penalty_goals
+  FROM ev
+  LEFT JOIN team_fix tf ON tf.team_name IS NOT DISTINCT FROM ev.team_name AND tf.team_initials = ev.team_initials
+  LEFT JOIN player_fix pf ON pf.player_name = ev.player_name AND pf.team_initials = ev.team_initials
+  LEFT JOIN editions e ON e.competition_id = ev.competition_id AND e.edition_year = ev.wc_year
+  GROUP BY ALL HAVING sum(ev.goal) > 0
+),
+edition_scorers AS (
+  SELECT *, CAST(dense_rank() OVER (PARTITION BY competition_id, wc_name
+                                    ORDER BY total_goals DESC, team_initials ASC) AS INTEGER) AS ranking
+  FROM totals
+)"""
+
+EDITION_SCORERS_SQL = f"WITH {EDITION_SCORERS_CTE}\nSELECT * FROM edition_scorers"
+
+CAREER_SCORERS_SQL = f"""WITH {EDITION_SCORERS_CTE},
+career AS (
+  SELECT player_name, team_name, CAST(sum(total_goals) AS BIGINT) AS total_goals,
+    CAST(sum(total_penalty_goals) AS BIGINT) AS total_penalty_goals
+  FROM edition_scorers GROUP BY player_name, team_name
+)
+SELECT *, CAST(dense_rank() OVER (ORDER BY total_goals DESC) AS INTEGER) AS ranking FROM career"""
+
+TOP_SCORER_PER_EDITION_SQL = f"""WITH {EDITION_SCORERS_CTE}
+SELECT competition_id, wc_name, team_name, team_initials, player_name, total_goals, total_penalty_goals
+FROM (SELECT *, max(total_goals) OVER (PARTITION BY competition_id, wc_name) AS best
+      FROM edition_scorers WHERE wc_name IS NOT NULL)
+WHERE total_goals = best"""
+
+TOP_SCORERS_PER_COMPETITION_SQL = f"""WITH {EDITION_SCORERS_CTE},
+comp_totals AS (
+  SELECT competition_id, player_name, team_name, CAST(sum(total_goals) AS BIGINT) AS total_goals,
+    CAST(sum(total_penalty_goals) AS BIGINT) AS total_penalty_goals
+  FROM edition_scorers WHERE competition_id IS NOT NULL GROUP BY competition_id, player_name, team_name
+)
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY competition_id ORDER BY total_goals DESC) AS INTEGER) AS scorer_rank
+  FROM comp_totals
+) WHERE scorer_rank <= 10"""
+
+_GOALS_CTE = f"""{DISTINCT_APPEARANCES_CTE}, {APPEARANCE_TOKENS_CTE}, {CURRENT_MATCHES_CTE},
+goals AS (
+  SELECT t.match_id, t.team_initials, t.player_name, t.lineup, t.token,
+    TRY_CAST(nullif(regexp_extract(t.token, '^[A-Z]+([0-9]+)', 1), '') AS INTEGER) AS minute,
+    c.competition_id, c.edition_year
+  FROM appearance_tokens t LEFT JOIN current_matches c ON c.match_id = t.match_id
+  WHERE starts_with(t.token, 'G') OR starts_with(t.token, 'P')
+)"""
+
+FASTEST_GOALS_SQL = f"""WITH {_GOALS_CTE}
+SELECT competition_id, match_id, edition_year, team_initials, player_name, minute, goal_rank FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY competition_id ORDER BY minute) AS INTEGER) AS goal_rank
+  FROM goals WHERE competition_id IS NOT NULL AND minute IS NOT NULL
+) WHERE goal_rank <= 10"""
+
+HAT_TRICKS_SQL = f"""WITH {_GOALS_CTE}
+SELECT match_id, team_initials, player_name, any_value(competition_id) AS competition_id,
+  any_value(edition_year) AS edition_year, count(*) AS goals, list_sort(list(minute)) AS goal_minutes
+FROM goals GROUP BY match_id, team_initials, player_name HAVING count(*) >= 3"""
+
+PENALTY_CONVERSION_SQL = f"""WITH {DISTINCT_APPEARANCES_CTE}, {APPEARANCE_TOKENS_CTE},
+c AS (
+  SELECT team_initials, count(*) FILTER (WHERE starts_with(token, 'P')) AS scored,
+    count(*) FILTER (WHERE starts_with(token, 'MP')) AS missed
+  FROM appearance_tokens GROUP BY team_initials
+)
+SELECT team_initials, scored, missed, scored / (scored + missed) AS conversion FROM c WHERE scored + missed > 0"""
+
+DISCIPLINE_BY_TEAM_SQL = f"""WITH {DISTINCT_APPEARANCES_CTE}, {CURRENT_MATCHES_CTE},
+tied AS (
+  SELECT a.match_id, a.event, c.competition_id, c.edition_year, a.team_initials
+  FROM distinct_appearances a JOIN current_matches c ON c.match_id = a.match_id
+    AND (a.team_initials = c.home_team_initials OR a.team_initials = c.away_team_initials)
+),
+tok AS (SELECT competition_id, edition_year, team_initials, unnest(string_split(event, ' ')) AS token FROM tied),
+cards AS (
+  SELECT competition_id, edition_year, team_initials,
+    count(*) FILTER (WHERE starts_with(token, 'Y')) AS yellows,
+    count(*) FILTER (WHERE starts_with(token, 'R') AND NOT starts_with(token, 'RSY')) AS reds,
+    count(*) FILTER (WHERE starts_with(token, 'RSY')) AS second_yellows
+  FROM tok GROUP BY ALL
+),
+m AS (SELECT competition_id, edition_year, team_initials, count(DISTINCT match_id) AS matches FROM tied GROUP BY ALL)
+SELECT m.competition_id, m.edition_year, m.team_initials, m.matches, coalesce(cards.yellows, 0) AS yellows,
+  coalesce(cards.reds, 0) AS reds, coalesce(cards.second_yellows, 0) AS second_yellows
+FROM m LEFT JOIN cards ON cards.competition_id IS NOT DISTINCT FROM m.competition_id
+  AND cards.edition_year IS NOT DISTINCT FROM m.edition_year AND cards.team_initials = m.team_initials"""
+
+PLAYER_DISCIPLINE_SQL = f"""WITH {DISTINCT_APPEARANCES_CTE}, {APPEARANCE_TOKENS_CTE}, """ + repair_cte(
+    "player_fix", "appearance_tokens", "player", "player_name", "team_initials", "replace({v}, '?', 'C')") + """,
+cards AS (
+  SELECT t.team_initials, f.repaired AS player_name, t.match_id,
+    starts_with(t.token, 'Y') AS y, starts_with(t.token, 'R') AND NOT starts_with(t.token, 'RSY') AS r,
+    starts_with(t.token, 'RSY') AS s
+  FROM appearance_tokens t
+  JOIN player_fix f ON f.player_name = t.player_name AND f.team_initials = t.team_initials
+  WHERE starts_with(t.token, 'Y') OR starts_with(t.token, 'R')
+)
+SELECT team_initials, player_name, count(*) FILTER (WHERE y) AS yellows, count(*) FILTER (WHERE r) AS reds,
+  count(*) FILTER (WHERE s) AS second_yellows, count(DISTINCT match_id) FILTER (WHERE r OR s) AS matches_sent_off
+FROM cards GROUP BY team_initials, player_name"""
+
+BENCH_GOALS_SQL = f"""WITH {_GOALS_CTE},
+c AS (
+  SELECT competition_id, count(*) FILTER (WHERE lineup = 'S') AS starter_goals,
+    count(*) FILTER (WHERE lineup = 'N') AS bench_goals,
+    count(*) FILTER (WHERE lineup IS NULL OR lineup NOT IN ('S', 'N')) AS other_goals
+  FROM goals WHERE competition_id IS NOT NULL GROUP BY competition_id
+)
+SELECT *, bench_goals / (starter_goals + bench_goals + other_goals) AS bench_share FROM c"""
+
+GOALS_BY_MINUTE_BAND_SQL = f"""WITH {_GOALS_CTE},
+b AS (
+  SELECT competition_id, CASE
+    WHEN minute BETWEEN 1 AND 15 THEN '1-15' WHEN minute BETWEEN 16 AND 30 THEN '16-30'
+    WHEN minute BETWEEN 31 AND 45 THEN '31-45' WHEN minute BETWEEN 46 AND 60 THEN '46-60'
+    WHEN minute BETWEEN 61 AND 75 THEN '61-75' WHEN minute BETWEEN 76 AND 90 THEN '76-90'
+    WHEN minute BETWEEN 91 AND 105 THEN '91-105' WHEN minute BETWEEN 106 AND 120 THEN '106-120'
+    ELSE 'other' END AS band
+  FROM goals WHERE competition_id IS NOT NULL
+),
+c AS (SELECT competition_id, band, count(*) AS goals FROM b GROUP BY ALL)
+SELECT *, goals / sum(goals) OVER (PARTITION BY competition_id) AS share FROM c"""
+
+REFEREE_CARD_RATES_SQL = f"""WITH {DISTINCT_APPEARANCES_CTE}, {APPEARANCE_TOKENS_CTE}, {CURRENT_MATCHES_CTE},
+cards AS (
+  SELECT match_id, count(*) AS n FROM appearance_tokens
+  WHERE starts_with(token, 'Y') OR starts_with(token, 'R') GROUP BY match_id
+),
+r AS (
+  SELECT c.referee, count(*) AS matches, CAST(sum(coalesce(k.n, 0)) AS BIGINT) AS cards,
+    CAST(sum(coalesce(c.home_team_goals, 0) + coalesce(c.away_team_goals, 0)) AS BIGINT) AS goals,
+    count(DISTINCT c.competition_id) AS competitions, min(c.edition_year) AS first_year,
+    max(c.edition_year) AS last_year
+  FROM current_matches c LEFT JOIN cards k ON k.match_id = c.match_id
+  WHERE c.referee IS NOT NULL GROUP BY c.referee
+)
+SELECT referee, matches, cards, cards / matches AS cards_per_match, goals, competitions, first_year, last_year
+FROM r"""
+
+MATCH_GOAL_RECONCILIATION_SQL = f"""WITH {DISTINCT_APPEARANCES_CTE}, {APPEARANCE_TOKENS_CTE}, {CURRENT_MATCHES_CTE},
+per_side AS (
+  SELECT match_id, team_initials,
+    count(*) FILTER (WHERE starts_with(token, 'G') OR starts_with(token, 'P')) AS g,
+    count(*) FILTER (WHERE starts_with(token, 'OG')) AS og
+  FROM appearance_tokens GROUP BY ALL
+),
+sides AS (
+  SELECT match_id, 'home' AS side, home_team_initials AS team_initials, away_team_initials AS opponent,
+    home_team_goals AS reported_goals FROM current_matches
+  UNION ALL
+  SELECT match_id, 'away', away_team_initials, home_team_initials, away_team_goals FROM current_matches
+)
+SELECT s.match_id, s.side, s.team_initials, s.reported_goals, coalesce(p.g, 0) AS event_goals,
+  coalesce(o.og, 0) AS own_goals_for, s.reported_goals = coalesce(p.g, 0) + coalesce(o.og, 0) AS agrees
+FROM sides s
+LEFT JOIN per_side p ON p.match_id = s.match_id AND p.team_initials = s.team_initials
+LEFT JOIN per_side o ON o.match_id = s.match_id AND o.team_initials = s.opponent"""

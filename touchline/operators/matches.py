@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import football as fb
+from touchline.operators.sql_parts import (
+    CURRENT_MATCHES_CTE, DISTINCT_MATCHES_CTE, MATCH_COLUMN_LIST, MATCH_SIDES_CTE, STAGE_RANK, repair_cte)
 from touchline.sources.schemas import MATCH_COLUMNS
 
 # Columns of a match report after the match id, in table order.
@@ -224,7 +226,7 @@ def knockout_decisions(current: DataFrame) -> DataFrame:
     winner = (F.when(on_pens, F.trim(F.substring_index(text, _PENALTIES, 1)))
               .when(after_et, F.trim(F.substring_index(text, _EXTRA_TIME, 1))))
     # The shoot-out score '(a - b)' after the phrase, blanks around '-' optional.
-    after = F.element_at(F.split(text, _PENALTIES, 2), 2)
+    after = F.try_element_at(F.split(text, _PENALTIES, 2), F.lit(2))
     kicks = r"^[^(]*\(([0-9]+) *- *([0-9]+)\)"
     wk = F.regexp_extract(after, kicks, 1)
     lk = F.regexp_extract(after, kicks, 2)
@@ -280,3 +282,168 @@ def team_rolling_form(current: DataFrame) -> DataFrame:
         "match_id", "team_initials", "kickoff_at", "points",
         F.sum("points").over(last5).cast("long").alias("form_points"),
         F.count(F.lit(1)).over(last5).cast("int").alias("form_matches"))
+
+
+# --- reference SQL ------------------------------------------------------------------
+
+DISTINCT_MATCHES_SQL = f"WITH {DISTINCT_MATCHES_CTE}\nSELECT * FROM distinct_matches"
+
+CURRENT_MATCH_REPORTS_SQL = f"WITH {CURRENT_MATCHES_CTE}\nSELECT * FROM current_matches"
+
+MATCH_SIDES_SQL = f"WITH {DISTINCT_MATCHES_CTE}, {MATCH_SIDES_CTE}\nSELECT * FROM match_sides"
+
+STAGE_LABEL_AUDIT_SQL = f"""WITH {DISTINCT_MATCHES_CTE}
+SELECT stage, {STAGE_RANK} AS ranking_match, count(*) AS matches, count(DISTINCT match_id) AS distinct_match_ids
+FROM distinct_matches GROUP BY stage"""
+
+REPAIRED_TEAM_NAMES_SQL = """WITH pairs AS (
+  SELECT home_team_name AS team_name, home_team_initials AS team_initials FROM match_reports
+  UNION ALL
+  SELECT away_team_name, away_team_initials FROM match_reports
+  WHERE NOT (away_team_name IS NOT DISTINCT FROM home_team_name
+             AND away_team_initials IS NOT DISTINCT FROM home_team_initials)
+),
+counted AS (
+  SELECT team_name, team_initials, count(*) AS matches FROM pairs WHERE team_name IS NOT NULL
+  GROUP BY team_name, team_initials
+), """ + repair_cte("fixed", "counted", "team", "team_name", "team_initials", "{v}") + """
+SELECT c.team_name, c.team_initials, f.repaired AS repaired_name, c.matches
+FROM counted c JOIN fixed f ON f.team_name = c.team_name AND f.team_initials IS NOT DISTINCT FROM c.team_initials"""
+
+_SIDES_OF_CURRENT = f"""{CURRENT_MATCHES_CTE},
+sides AS (
+  SELECT match_id, competition_id, edition_year, stage, kickoff, home_team_initials AS team_initials,
+    home_team_name AS team_name, home_team_goals AS goals_for, away_team_goals AS goals_against
+  FROM current_matches
+  UNION ALL
+  SELECT match_id, competition_id, edition_year, stage, kickoff, away_team_initials, away_team_name,
+    away_team_goals, home_team_goals
+  FROM current_matches
+)"""
+
+GROUP_STANDINGS_SQL = f"""WITH {_SIDES_OF_CURRENT}
+SELECT competition_id, edition_year, stage, team_initials, count(*) AS played,
+  count(*) FILTER (WHERE goals_for > goals_against) AS won,
+  count(*) FILTER (WHERE goals_for = goals_against) AS drawn,
+  count(*) FILTER (WHERE goals_for < goals_against) AS lost,
+  CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against,
+  3 * count(*) FILTER (WHERE goals_for > goals_against) + count(*) FILTER (WHERE goals_for = goals_against) AS points
+FROM sides
+WHERE (starts_with(stage, 'Group') OR stage = 'First round') AND goals_for IS NOT NULL AND goals_against IS NOT NULL
+GROUP BY competition_id, edition_year, stage, team_initials"""
+
+HEAD_TO_HEAD_SQL = f"""WITH {CURRENT_MATCHES_CTE},
+met AS (
+  SELECT least(home_team_initials, away_team_initials) AS team_a,
+    greatest(home_team_initials, away_team_initials) AS team_b,
+    CASE WHEN home_team_initials < away_team_initials THEN home_team_goals ELSE away_team_goals END AS ag,
+    CASE WHEN home_team_initials < away_team_initials THEN away_team_goals ELSE home_team_goals END AS bg
+  FROM current_matches
+  WHERE home_team_goals IS NOT NULL AND away_team_goals IS NOT NULL AND home_team_initials IS NOT NULL
+    AND away_team_initials IS NOT NULL AND home_team_initials <> away_team_initials
+)
+SELECT team_a, team_b, count(*) AS matches, count(*) FILTER (WHERE ag > bg) AS a_wins,
+  count(*) FILTER (WHERE ag < bg) AS b_wins, count(*) FILTER (WHERE ag = bg) AS draws,
+  CAST(sum(ag) AS BIGINT) AS a_goals, CAST(sum(bg) AS BIGINT) AS b_goals
+FROM met GROUP BY team_a, team_b"""
+
+TEAM_ALL_TIME_RECORDS_SQL = f"""WITH {_SIDES_OF_CURRENT}
+SELECT team_initials, count(DISTINCT (competition_id, edition_year)) AS editions, count(*) AS matches,
+  count(*) FILTER (WHERE goals_for > goals_against) AS wins,
+  count(*) FILTER (WHERE goals_for = goals_against) AS draws,
+  count(*) FILTER (WHERE goals_for < goals_against) AS losses,
+  CAST(sum(goals_for) AS BIGINT) AS goals_for, CAST(sum(goals_against) AS BIGINT) AS goals_against
+FROM sides WHERE team_initials IS NOT NULL GROUP BY team_initials"""
+
+COMEBACK_WINS_SQL = f"""WITH {CURRENT_MATCHES_CTE}
+SELECT match_id, competition_id, edition_year,
+  CASE WHEN half_time_home_goals < half_time_away_goals THEN home_team_initials ELSE away_team_initials END
+    AS winner_initials,
+  half_time_home_goals, half_time_away_goals, home_team_goals, away_team_goals,
+  abs(half_time_home_goals - half_time_away_goals) AS deficit
+FROM current_matches
+WHERE (half_time_home_goals < half_time_away_goals AND home_team_goals > away_team_goals)
+   OR (half_time_away_goals < half_time_home_goals AND away_team_goals > home_team_goals)"""
+
+SCORELINE_FREQUENCIES_SQL = f"""WITH {CURRENT_MATCHES_CTE},
+counts AS (
+  SELECT competition_id, greatest(home_team_goals, away_team_goals) AS high,
+    least(home_team_goals, away_team_goals) AS low, count(*) AS matches
+  FROM current_matches WHERE home_team_goals IS NOT NULL AND away_team_goals IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, matches / sum(matches) OVER (PARTITION BY competition_id) AS share FROM counts"""
+
+STADIUM_ATTENDANCE_SQL = f"""WITH {CURRENT_MATCHES_CTE}
+SELECT stadium, city, count(*) AS matches, count(attendance) AS attended_matches,
+  CAST(sum(attendance) AS BIGINT) AS total_attendance, sum(attendance) / count(attendance) AS avg_attendance,
+  max(attendance) AS max_attendance, min(edition_year) AS first_year, max(edition_year) AS last_year
+FROM current_matches WHERE stadium IS NOT NULL GROUP BY stadium, city"""
+
+GOALS_ROLLUP_SQL = f"""WITH {CURRENT_MATCHES_CTE}
+SELECT competition_id, edition_year, stage,
+  CAST(3 - grouping(competition_id) - grouping(edition_year) - grouping(stage) AS INTEGER) AS level,
+  count(*) AS matches,
+  CAST(coalesce(sum(coalesce(home_team_goals, 0) + coalesce(away_team_goals, 0)), 0) AS BIGINT) AS goals
+FROM current_matches GROUP BY ROLLUP (competition_id, edition_year, stage)"""
+
+KNOCKOUT_DECISIONS_SQL = f"""WITH {CURRENT_MATCHES_CTE},
+d AS (
+  SELECT match_id, home_team_name, away_team_name, win_conditions AS t,
+    CASE WHEN contains(win_conditions, ' win on penalties') THEN 'penalties'
+         WHEN contains(win_conditions, ' win after extra time') THEN 'extra_time' ELSE 'other' END AS decision
+  FROM current_matches WHERE length(trim(win_conditions)) > 0
+),
+w AS (
+  SELECT *,
+    CASE decision WHEN 'penalties' THEN trim(t[1:strpos(t, ' win on penalties') - 1])
+                  WHEN 'extra_time' THEN trim(t[1:strpos(t, ' win after extra time') - 1]) END AS winner_name,
+    CASE WHEN decision = 'penalties'
+         THEN regexp_extract(t[strpos(t, ' win on penalties') + 17:], '^[^(]*\\(([0-9]+) *- *([0-9]+)\\)', 1) END AS wk,
+    CASE WHEN decision = 'penalties'
+         THEN regexp_extract(t[strpos(t, ' win on penalties') + 17:], '^[^(]*\\(([0-9]+) *- *([0-9]+)\\)', 2) END AS lk
+  FROM d
+)
+SELECT match_id, decision, winner_name,
+  CASE WHEN winner_name = home_team_name THEN 'home' WHEN winner_name = away_team_name THEN 'away' END AS winner_side,
+  TRY_CAST(nullif(wk, '') AS INTEGER) AS winner_kicks, TRY_CAST(nullif(lk, '') AS INTEGER) AS loser_kicks
+FROM w"""
+
+_KICKOFF_AT = """CASE WHEN regexp_full_match(trim(kickoff),
+    '[0-9]{1,2} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4} - [0-9]{1,2}:[0-9]{2}')
+  THEN try_strptime(trim(kickoff), '%d %b %Y - %H:%M') END"""
+
+LANDING_LAG_SQL = f"""WITH {CURRENT_MATCHES_CTE},
+k AS (SELECT match_id, CAST({_KICKOFF_AT} AS TIMESTAMP) AS kickoff_at, loaded_at FROM current_matches)
+SELECT match_id, kickoff_at, loaded_at,
+  CAST(floor(date_diff('microsecond', kickoff_at, loaded_at) / 60000000) AS BIGINT) AS lag_minutes,
+  floor(date_diff('microsecond', kickoff_at, loaded_at) / 60000000) > 1440 AS late
+FROM k"""
+
+HOST_ADVANTAGE_SQL = f"""WITH {_SIDES_OF_CURRENT},
+hosted AS (
+  SELECT s.competition_id, s.goals_for > s.goals_against AS won,
+    coalesce(list_contains(list_transform(string_split(e.country, '/'), lambda x: trim(x)), s.team_name), false) AS is_host
+  FROM sides s JOIN editions e ON e.competition_id = s.competition_id AND e.edition_year = s.edition_year
+  WHERE s.goals_for IS NOT NULL AND s.goals_against IS NOT NULL
+)
+SELECT competition_id, count(*) FILTER (WHERE is_host) AS host_matches,
+  count(*) FILTER (WHERE is_host AND won) AS host_wins,
+  CASE WHEN count(*) FILTER (WHERE is_host) > 0
+       THEN count(*) FILTER (WHERE is_host AND won) / count(*) FILTER (WHERE is_host) END AS host_win_rate,
+  count(*) FILTER (WHERE NOT is_host) AS other_matches,
+  count(*) FILTER (WHERE NOT is_host AND won) AS other_wins,
+  CASE WHEN count(*) FILTER (WHERE NOT is_host) > 0
+       THEN count(*) FILTER (WHERE NOT is_host AND won) / count(*) FILTER (WHERE NOT is_host) END AS other_win_rate
+FROM hosted GROUP BY competition_id"""
+
+TEAM_ROLLING_FORM_SQL = f"""WITH {_SIDES_OF_CURRENT},
+timed AS (
+  SELECT match_id, team_initials, CAST({_KICKOFF_AT} AS TIMESTAMP) AS kickoff_at,
+    CASE WHEN goals_for > goals_against THEN 3 WHEN goals_for = goals_against THEN 1 ELSE 0 END AS points
+  FROM sides WHERE goals_for IS NOT NULL AND goals_against IS NOT NULL
+)
+SELECT match_id, team_initials, kickoff_at, points,
+  CAST(sum(points) OVER w AS BIGINT) AS form_points, CAST(count(*) OVER w AS INTEGER) AS form_matches
+FROM timed WHERE kickoff_at IS NOT NULL
+WINDOW w AS (PARTITION BY team_initials ORDER BY kickoff_at, match_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)"""

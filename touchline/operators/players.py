@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from touchline.functions import football as fb
 from touchline.functions.rules import NameRepair
 from touchline.operators.events import _may_hold, dense_rank_desc, keyed_appearances
+from touchline.operators.matches import _KICKOFF_AT
+from touchline.operators.sql_parts import CURRENT_MATCHES_CTE, repair_cte
 
 
 def repaired_player_names(appearances: DataFrame, repair: NameRepair) -> DataFrame:
@@ -91,3 +93,69 @@ def coach_tenures(appearances: DataFrame, current: DataFrame) -> DataFrame:
              F.count(F.lit(1)).alias("matches"))
         .drop("_island")
     )
+
+
+# --- reference SQL ------------------------------------------------------------------
+
+_PLAYER_FIX_CTE = repair_cte("player_fix", "appearances", "player", "player_name", "team_initials",
+                             "replace({v}, '?', 'C')")
+
+REPAIRED_PLAYER_NAMES_SQL = f"""WITH {_PLAYER_FIX_CTE}
+SELECT player_name, team_initials, repaired AS repaired_name FROM player_fix"""
+
+MOST_CAPPED_PLAYERS_SQL = f"""WITH {_PLAYER_FIX_CTE},
+played AS (
+  SELECT a.team_initials, f.repaired AS player_name, a.match_id, a.lineup = 'S' AS started
+  FROM appearances a
+  JOIN player_fix f ON f.player_name = a.player_name AND f.team_initials = a.team_initials
+  WHERE a.match_id IS NOT NULL
+    AND (a.lineup = 'S' OR coalesce(list_bool_or(list_transform(string_split(a.event, ' '), lambda t: starts_with(t, 'IH'))), false))
+),
+caps AS (
+  SELECT team_initials, player_name, count(DISTINCT match_id) AS caps,
+    count(DISTINCT match_id) FILTER (WHERE started) AS starts
+  FROM played GROUP BY team_initials, player_name
+)
+SELECT *, CAST(dense_rank() OVER (ORDER BY caps DESC) AS INTEGER) AS ranking FROM caps"""
+
+PLAYER_CAREER_SPAN_SQL = f"""WITH {_PLAYER_FIX_CTE}, {CURRENT_MATCHES_CTE},
+dated AS (
+  SELECT a.team_initials, f.repaired AS player_name, a.match_id, c.competition_id, c.edition_year
+  FROM appearances a
+  JOIN current_matches c ON c.match_id = a.match_id
+  JOIN player_fix f ON f.player_name = a.player_name AND f.team_initials = a.team_initials
+)
+SELECT team_initials, player_name, min(edition_year) AS first_year, max(edition_year) AS last_year,
+  count(DISTINCT (competition_id, edition_year)) AS editions, count(DISTINCT match_id) AS matches,
+  max(edition_year) - min(edition_year) AS span_years
+FROM dated GROUP BY team_initials, player_name"""
+
+_COACH_SIDES_CTE = f"""{CURRENT_MATCHES_CTE},
+coach_sides AS (
+  SELECT k.match_id, k.team_initials, k.coach_name, c.edition_year, c.kickoff,
+    CASE WHEN k.team_initials = c.home_team_initials THEN c.home_team_goals ELSE c.away_team_goals END AS gf,
+    CASE WHEN k.team_initials = c.home_team_initials THEN c.away_team_goals ELSE c.home_team_goals END AS ga
+  FROM (SELECT DISTINCT match_id, team_initials, coach_name FROM appearances
+        WHERE match_id IS NOT NULL AND coach_name IS NOT NULL) k
+  JOIN current_matches c ON c.match_id = k.match_id
+    AND (k.team_initials = c.home_team_initials OR k.team_initials = c.away_team_initials)
+)"""
+
+COACH_RECORDS_SQL = f"""WITH {_COACH_SIDES_CTE}
+SELECT coach_name, team_initials, count(*) AS matches, count(*) FILTER (WHERE gf > ga) AS wins,
+  count(*) FILTER (WHERE gf = ga) AS draws, count(*) FILTER (WHERE gf < ga) AS losses,
+  min(edition_year) AS first_year, max(edition_year) AS last_year
+FROM coach_sides GROUP BY coach_name, team_initials"""
+
+COACH_TENURES_SQL = f"""WITH {_COACH_SIDES_CTE},
+timed AS (
+  SELECT team_initials, coach_name, match_id, CAST({_KICKOFF_AT} AS TIMESTAMP) AS kickoff_at FROM coach_sides
+),
+islands AS (
+  SELECT *, row_number() OVER (PARTITION BY team_initials ORDER BY kickoff_at, match_id, coach_name)
+    - row_number() OVER (PARTITION BY team_initials, coach_name ORDER BY kickoff_at, match_id, coach_name) AS island
+  FROM timed WHERE kickoff_at IS NOT NULL
+)
+SELECT team_initials, coach_name, min(kickoff_at) AS first_kickoff, max(kickoff_at) AS last_kickoff,
+  count(*) AS matches
+FROM islands GROUP BY team_initials, coach_name, island"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import football as fb
+from touchline.operators.sql_parts import STAGE_RANK
 
 # Event tokens: a known code, one to three digits, then an apostrophe.
 EVENT_TOKEN_PATTERN = r"^(G|P|OG|MP|Y|R|RSY|IH|OH)[0-9]{1,3}'$"
@@ -85,3 +86,43 @@ def orphan_appearances(appearances: DataFrame, match_reports: DataFrame) -> Data
     keyed = keyed.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*appearances.columns, "reason")
     keyless = appearances.where(F.col("match_id").isNull()).withColumn("reason", F.lit("no_match_id"))
     return keyed.unionByName(keyless)
+
+
+# --- reference SQL ------------------------------------------------------------------
+
+QUARANTINE_MATCH_REPORTS_SQL = f"""SELECT match_id, loaded_at, reason FROM (
+  SELECT m.match_id, m.loaded_at, CASE
+    WHEN m.match_id IS NULL THEN 'no_match_id'
+    WHEN m.home_team_goals IS NULL OR m.away_team_goals IS NULL THEN 'no_score'
+    WHEN m.home_team_goals < 0 OR m.away_team_goals < 0 OR m.half_time_home_goals < 0
+      OR m.half_time_away_goals < 0 THEN 'negative_score'
+    WHEN ({STAGE_RANK.replace("stage", "m.stage")}) IS NULL THEN 'unknown_stage'
+    WHEN m.half_time_home_goals > m.home_team_goals OR m.half_time_away_goals > m.away_team_goals
+      THEN 'halftime_exceeds'
+    WHEN m.home_team_initials = m.away_team_initials THEN 'same_team'
+    WHEN NOT EXISTS (SELECT 1 FROM editions e WHERE e.competition_id = m.competition_id
+                     AND e.edition_year = m.edition_year) THEN 'unknown_edition'
+  END AS reason
+  FROM match_reports m
+) WHERE reason IS NOT NULL"""
+
+QUARANTINE_APPEARANCES_SQL = """SELECT match_id, team_initials, player_name, event, reason FROM (
+  SELECT *, CASE
+    WHEN match_id IS NULL THEN 'no_match_id'
+    WHEN lineup IS NULL OR lineup NOT IN ('S', 'N') THEN 'bad_lineup'
+    WHEN coalesce(list_bool_or(list_transform(string_split(event, ' '),
+           lambda t: t <> '' AND NOT regexp_full_match(t, '(G|P|OG|MP|Y|R|RSY|IH|OH)[0-9]{1,3}'''))), false)
+      THEN 'bad_event'
+  END AS reason
+  FROM appearances
+) WHERE reason IS NOT NULL"""
+
+ORPHAN_APPEARANCES_SQL = """SELECT a.*, CASE
+    WHEN a.match_id IS NULL THEN 'no_match_id'
+    WHEN NOT EXISTS (SELECT 1 FROM match_reports m WHERE m.match_id = a.match_id) THEN 'unknown_match'
+    ELSE 'unknown_side'
+  END AS reason
+FROM appearances a
+WHERE a.match_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM match_reports m WHERE m.match_id = a.match_id
+                  AND (m.home_team_initials = a.team_initials OR m.away_team_initials = a.team_initials))"""

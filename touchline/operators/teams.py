@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions import football as fb
 from touchline.functions.rules import NameRepair
+from touchline.operators.editions import EDITION_SUMMARY_CTE
+from touchline.operators.sql_parts import DISTINCT_MATCHES_CTE, MATCH_SIDES_CTE, repair_cte
 
 TEAM_EDITION_COLUMNS = ["competition_id", "wc_name", "wc_year", "wc_country", "team_name", "team_initials",
                         "W", "D", "L", "WT", "LT", "team_goals", "final_stage"]
@@ -65,13 +67,14 @@ def champion_followup(teams: DataFrame, summary: DataFrame, repair: NameRepair)
     """How each champion did in the next edition of the same competition."""
     ranked = _ranked_teams(teams, summary, repair)
     champs = ranked.where(F.col("final_stage") == "Champion").withColumn("_next_wc", F.col("ranking_wc") + 1)
-    nxt = ranked.select("competition_id", F.col("team_name").alias("_next_team"), F.col("ranking_wc").alias("_next_wc"),
-                        F.col("final_stage").alias("_next_stage"), F.lit(True).alias("_found"))
+    nxt = ranked.select(F.col("competition_id").alias("_next_comp"), F.col("team_name").alias("_next_team"),
+                        F.col("ranking_wc").alias("_next_rank"), F.col("final_stage").alias("_next_stage"),
+                        F.lit(True).alias("_found"))
     joined = champs.join(
         nxt,
-        (champs["competition_id"] == nxt["competition_id"]) & (champs["_next_wc"] == nxt["_next_wc"])
+        (champs["competition_id"] == nxt["_next_comp"]) & (champs["_next_wc"] == nxt["_next_rank"])
         & (champs["team_name"] == nxt["_next_team"]),
-        "left").drop(nxt["competition_id"]).drop(nxt["_next_wc"])
+        "left")
     joined = joined.join(_last_ordinal(summary), "competition_id", "left")
     status = (F.when(F.col("_found"), F.col("_next_stage"))
               .when(F.col("_next_wc") > F.col("_last_wc"), F.lit("No WC Available"))
@@ -101,3 +104,81 @@ def champion_next_appearance(teams: DataFrame, summary: DataFrame, repair: NameR
         F.col("_last_wc") - F.col("ranking_wc"))
     return out.select("competition_id", "team_name", "wc_year", "next_year", "next_final_stage",
                       missed.cast("int").alias("editions_missed"))
+
+
+# --- reference SQL ------------------------------------------------------------------
+
+TEAM_EDITIONS_CTE = f"""{DISTINCT_MATCHES_CTE}, {MATCH_SIDES_CTE},
+records AS (
+  SELECT competition_id, wc_year, team_name, team_initials,
+    count(*) FILTER (WHERE result = 'W') AS "W", count(*) FILTER (WHERE result = 'D') AS "D",
+    count(*) FILTER (WHERE result = 'L') AS "L", count(*) FILTER (WHERE result_tiebreak = 'W') AS "WT",
+    count(*) FILTER (WHERE result_tiebreak = 'L') AS "LT", CAST(sum(team_goals) AS BIGINT) AS team_goals,
+    max(ranking_match) AS best_rank
+  FROM match_sides GROUP BY competition_id, wc_year, team_name, team_initials
+), """ + repair_cte("team_fix", "records", "team", "team_name", "team_initials", "{v}") + """,
+team_editions AS (
+  SELECT r.competition_id, e.country || ' ' || CAST(r.wc_year AS VARCHAR) AS wc_name, r.wc_year,
+    e.country AS wc_country, coalesce(f.repaired, r.team_name) AS team_name, r.team_initials,
+    r."W", r."D", r."L", r."WT", r."LT", r.team_goals,
+    CASE WHEN r.best_rank IN (1, 2, 3) THEN 'Group Stage'
+         WHEN r.best_rank = 4 THEN 'Round of 16'
+         WHEN r.best_rank = 5 THEN 'Quarter Finals'
+         WHEN r.best_rank IN (6, 7, 8) THEN
+           CASE WHEN e.winner = r.team_name THEN 'Champion' WHEN e.runners_up = r.team_name THEN 'Runner Up'
+                WHEN e.third = r.team_name THEN 'Third Place' WHEN e.fourth = r.team_name THEN 'Fourth Place' END
+    END AS final_stage
+  FROM records r
+  LEFT JOIN editions e ON e.competition_id = r.competition_id AND e.edition_year = r.wc_year
+  LEFT JOIN team_fix f ON f.team_name = r.team_name AND f.team_initials IS NOT DISTINCT FROM r.team_initials
+)"""
+
+TEAM_EDITIONS_SQL = f"WITH {TEAM_EDITIONS_CTE}\nSELECT * FROM team_editions"
+
+FINAL_STAGE_MATRIX_SQL = f"""WITH {TEAM_EDITIONS_CTE}
+SELECT team_name, count(*) AS editions,
+  count(*) FILTER (WHERE final_stage = 'Champion') AS champion,
+  count(*) FILTER (WHERE final_stage = 'Runner Up') AS runner_up,
+  count(*) FILTER (WHERE final_stage = 'Third Place') AS third_place,
+  count(*) FILTER (WHERE final_stage = 'Fourth Place') AS fourth_place,
+  count(*) FILTER (WHERE final_stage = 'Quarter Finals') AS quarter_finals,
+  count(*) FILTER (WHERE final_stage = 'Round of 16') AS round_of_16,
+  count(*) FILTER (WHERE final_stage = 'Group Stage') AS group_stage,
+  count(*) FILTER (WHERE final_stage IS NULL) AS unplaced
+FROM team_editions GROUP BY team_name"""
+
+_RANKED_TEAMS_CTE = f"""{TEAM_EDITIONS_CTE}, {EDITION_SUMMARY_CTE},
+""" + repair_cte("team_canon", "team_editions", "canonical", "team_name", "team_initials", "{v}") + """,
+ranked AS (
+  SELECT t.competition_id, c.repaired AS team_name, t."WT", t.team_goals, t.wc_name, t.wc_year, t.final_stage,
+    s.ranking_wc
+  FROM team_editions t
+  LEFT JOIN team_canon c ON c.team_name IS NOT DISTINCT FROM t.team_name
+    AND c.team_initials IS NOT DISTINCT FROM t.team_initials
+  LEFT JOIN edition_summary s ON s.competition_id = t.competition_id AND s.edition_year = t.wc_year
+),
+last_wc AS (SELECT competition_id, max(ranking_wc) AS last_wc FROM edition_summary GROUP BY competition_id)"""
+
+CHAMPION_FOLLOWUP_SQL = f"""WITH {_RANKED_TEAMS_CTE}
+SELECT a.competition_id, a.team_name, a."WT", a.team_goals, a.wc_name, a.wc_year, a.final_stage,
+  CASE WHEN b.competition_id IS NOT NULL THEN b.final_stage
+       WHEN a.ranking_wc + 1 > l.last_wc THEN 'No WC Available' ELSE 'Not Qualified' END AS final_stage_next_wc
+FROM ranked a
+LEFT JOIN ranked b ON b.competition_id = a.competition_id AND b.ranking_wc = a.ranking_wc + 1
+  AND b.team_name = a.team_name
+LEFT JOIN last_wc l ON l.competition_id = a.competition_id
+WHERE a.final_stage = 'Champion'"""
+
+CHAMPION_NEXT_APPEARANCE_SQL = f"""WITH {_RANKED_TEAMS_CTE},
+champs AS (
+  SELECT a.competition_id, a.team_name, a.wc_year, a.ranking_wc,
+    (SELECT min(b.ranking_wc) FROM ranked b WHERE b.competition_id = a.competition_id
+       AND b.team_name = a.team_name AND b.ranking_wc > a.ranking_wc) AS next_r
+  FROM ranked a WHERE a.final_stage = 'Champion'
+)
+SELECT c.competition_id, c.team_name, c.wc_year, b.wc_year AS next_year, b.final_stage AS next_final_stage,
+  CAST(CASE WHEN c.next_r IS NOT NULL THEN c.next_r - c.ranking_wc - 1 ELSE l.last_wc - c.ranking_wc END AS INTEGER)
+    AS editions_missed
+FROM champs c
+LEFT JOIN ranked b ON b.competition_id = c.competition_id AND b.team_name = c.team_name AND b.ranking_wc = c.next_r
+LEFT JOIN last_wc l ON l.competition_id = c.competition_id"""
