@@ -154,9 +154,14 @@ def rank_within(df: DataFrame, keys: list[str], value: str, out: str, ascending:
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(value).asc() if ascending else F.col(value).desc()
     better = F.sum("_n").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
-    ranks = counts.select(*keys, value, (F.coalesce(better, F.lit(0)) + 1).cast("int").alias(out)).where(
-        F.col(out) <= limit)
-    return df.join(ranks, keys + [value], "inner")
+    ranks = counts.select(*[F.col(k).alias(f"_k_{k}") for k in keys + [value]],
+                          (F.coalesce(better, F.lit(0)) + 1).cast("int").alias(out)).where(F.col(out) <= limit)
+    # Keys may be NULL (a match without a competition): NULL groups with NULL.
+    cond = None
+    for k in keys + [value]:
+        c = df[k].eqNullSafe(ranks[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    return df.join(ranks, cond, "inner").drop(*[f"_k_{k}" for k in keys + [value]])
 
 
 def top_scorers_per_competition(scorers: DataFrame, limit: int = 10) -> DataFrame:
@@ -367,7 +372,7 @@ goals AS (
 FASTEST_GOALS_SQL = f"""WITH {_GOALS_CTE}
 SELECT competition_id, match_id, edition_year, team_initials, player_name, minute, goal_rank FROM (
   SELECT *, CAST(rank() OVER (PARTITION BY competition_id ORDER BY minute) AS INTEGER) AS goal_rank
-  FROM goals WHERE competition_id IS NOT NULL AND minute IS NOT NULL
+  FROM goals WHERE match_id IN (SELECT match_id FROM current_matches) AND minute IS NOT NULL
 ) WHERE goal_rank <= 10"""
 
 HAT_TRICKS_SQL = f"""WITH {_GOALS_CTE}
@@ -422,7 +427,7 @@ c AS (
   SELECT competition_id, count(*) FILTER (WHERE lineup = 'S') AS starter_goals,
     count(*) FILTER (WHERE lineup = 'N') AS bench_goals,
     count(*) FILTER (WHERE lineup IS NULL OR lineup NOT IN ('S', 'N')) AS other_goals
-  FROM goals WHERE competition_id IS NOT NULL GROUP BY competition_id
+  FROM goals WHERE match_id IN (SELECT match_id FROM current_matches) GROUP BY competition_id
 )
 SELECT *, bench_goals / (starter_goals + bench_goals + other_goals) AS bench_share FROM c"""
 
@@ -434,7 +439,7 @@ b AS (
     WHEN minute BETWEEN 61 AND 75 THEN '61-75' WHEN minute BETWEEN 76 AND 90 THEN '76-90'
     WHEN minute BETWEEN 91 AND 105 THEN '91-105' WHEN minute BETWEEN 106 AND 120 THEN '106-120'
     ELSE 'other' END AS band
-  FROM goals WHERE competition_id IS NOT NULL
+  FROM goals WHERE match_id IN (SELECT match_id FROM current_matches)
 ),
 c AS (SELECT competition_id, band, count(*) AS goals FROM b GROUP BY ALL)
 SELECT *, goals / sum(goals) OVER (PARTITION BY competition_id) AS share FROM c"""
