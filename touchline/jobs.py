@@ -17,6 +17,9 @@ from touchline.operators import matches as mt
 from touchline.operators import players as pl
 from touchline.operators import quality as qa
 from touchline.operators import teams as tm
+from touchline.plans import incremental as inc
+from touchline.plans import pipeline as pipe
+from touchline.sources.landing import land
 from touchline.sources.tables import Tables
 
 
@@ -53,10 +56,36 @@ class Context:
         return ev.edition_scorers(self.t.appearances, self.sides(), self.t.editions, self.repair)
 
 
+# --- landing and the layered pipeline ------------------------------------------
+
+def land_editions(spark: SparkSession, root: str) -> DataFrame:
+    """Land the edition summary file in the raw zone, unchanged."""
+    return land(spark, root, "editions", pipe.lake_for(spark, root))
+
+
+def land_match_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Land the match reports in the raw zone, blanks, repeats and keyless rows kept."""
+    return land(spark, root, "match_reports", pipe.lake_for(spark, root))
+
+
+def land_appearances(spark: SparkSession, root: str) -> DataFrame:
+    """Land the appearance rows in the raw zone, unchanged."""
+    return land(spark, root, "appearances", pipe.lake_for(spark, root))
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild raw, transformed and output layers; one row per written dataset."""
+    return pipe.run_full_refresh(spark, root, pipe.lake_for(spark, root))
+
+
 # --- edition tables -------------------------------------------------------------
 
 def edition_summary(spark: SparkSession, root: str) -> DataFrame:
-    return Context(spark, root).summary()
+    """Written as the transformed edition table and republished as the general output."""
+    lake = pipe.lake_for(spark, root)
+    written = pipe.publish(lake, Context(spark, root).summary(), f"{pipe.TRANSFORMED}/edition_summary")
+    pipe.publish(lake, written, f"{pipe.OUTPUTS}/edition_summary")
+    return written
 
 
 def titles_per_country(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +126,20 @@ def distinct_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_match_reports(spark: SparkSession, root: str) -> DataFrame:
-    return Context(spark, root).current()
+    """Upsert all match reports into the curated match table and return it."""
+    lake = pipe.lake_for(spark, root)
+    stored = lake.read(inc.CURATED_MATCHES) if lake.exists(inc.CURATED_MATCHES) else None
+    merged = inc.merge_current(stored, Tables(spark, root).match_reports)
+    return pipe.publish(lake, merged, inc.CURATED_MATCHES)
+
+
+def incremental_team_editions(spark: SparkSession, root: str) -> DataFrame:
+    """Replay match reports in quarterly loaded_at batches into the team table."""
+    c = Context(spark, root)
+    lake = pipe.lake_for(spark, root)
+    job = inc.IncrementalTeamEditions(spark, pipe.Lake(spark, f"{lake.root}/incremental"), c.t.editions, c.repair)
+    reports = c.t.match_reports
+    return job.run(reports, inc.monthly_boundaries(reports, 3))
 
 
 def match_sides(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +203,8 @@ def team_rolling_form(spark: SparkSession, root: str) -> DataFrame:
 # --- team tables ----------------------------------------------------------------
 
 def team_editions(spark: SparkSession, root: str) -> DataFrame:
-    return Context(spark, root).team_editions()
+    """Written as the transformed team table."""
+    return pipe.publish(pipe.lake_for(spark, root), Context(spark, root).team_editions(), f"{pipe.TRANSFORMED}/team_editions")
 
 
 def final_stage_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -169,8 +212,10 @@ def final_stage_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def champion_followup(spark: SparkSession, root: str) -> DataFrame:
+    """Published as the team output."""
     c = Context(spark, root)
-    return tm.champion_followup(c.team_editions(), c.summary(), c.repair)
+    out = tm.champion_followup(c.team_editions(), c.summary(), c.repair)
+    return pipe.publish(pipe.lake_for(spark, root), out, f"{pipe.OUTPUTS}/champion_followup")
 
 
 def champion_next_appearance(spark: SparkSession, root: str) -> DataFrame:
@@ -185,11 +230,15 @@ def event_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edition_scorers(spark: SparkSession, root: str) -> DataFrame:
-    return Context(spark, root).edition_scorers()
+    """Written as the transformed scorer table."""
+    return pipe.publish(pipe.lake_for(spark, root), Context(spark, root).edition_scorers(),
+                        f"{pipe.TRANSFORMED}/edition_scorers")
 
 
 def career_scorers(spark: SparkSession, root: str) -> DataFrame:
-    return ev.career_scorers(Context(spark, root).edition_scorers())
+    """Published as the scorer output."""
+    out = ev.career_scorers(Context(spark, root).edition_scorers())
+    return pipe.publish(pipe.lake_for(spark, root), out, f"{pipe.OUTPUTS}/career_scorers")
 
 
 def top_scorer_per_edition(spark: SparkSession, root: str) -> DataFrame:

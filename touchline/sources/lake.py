@@ -82,3 +82,53 @@ class Lake:
         if path is None:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
         return self.spark.read.parquet(path)
+
+
+_BATCH_PREFIX = "batch="
+
+
+class BatchTable:
+    """An append-only table written one micro-batch at a time, exactly once.
+
+    Each batch goes to ``<table>/batch=<batch id>-<run>``. A batch whose id
+    already has a committed folder is skipped, so a batch replayed after a
+    restart is not applied twice; a batch that failed before committing left
+    no visible files and is simply written again. Readers see the union of
+    all committed batches and resolve it (latest version, sums) themselves.
+    """
+
+    def __init__(self, lake: Lake, name: str):
+        self.lake = lake
+        self.spark = lake.spark
+        self.path = lake.path(name)
+
+    def _committed(self) -> list[str]:
+        fs, jpath = _fs(self.spark, self.path)
+        if not fs.exists(jpath):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        out = []
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(_BATCH_PREFIX):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
+                    out.append(name)
+        return sorted(out)
+
+    def committed_batch_ids(self) -> set[int]:
+        return {int(n[len(_BATCH_PREFIX):].split("-")[0]) for n in self._committed()}
+
+    def append(self, df: DataFrame, batch_id: int) -> bool:
+        """Write ``df`` as batch ``batch_id`` unless that batch is already committed."""
+        if batch_id in self.committed_batch_ids():
+            return False
+        target = f"{self.path}/{_BATCH_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(target)
+        return True
+
+    def read(self, schema) -> DataFrame:
+        """All committed batches (an empty frame of ``schema`` when there are none)."""
+        paths = [f"{self.path}/{n}" for n in self._committed()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
