@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.functions.rules import NameRepair
 from touchline.operators import editions as ed
 from touchline.operators import events as ev
+from touchline.operators import graphs as gr
 from touchline.operators import matches as mt
 from touchline.operators import players as pl
+from touchline.operators import models as ml
 from touchline.operators import quality as qa
+from touchline.operators import ratings as rt
+from touchline.operators import sketches as sk
 from touchline.operators import teams as tm
 from touchline.plans import incremental as inc
 from touchline.plans import pipeline as pipe
@@ -334,3 +338,51 @@ def quarantine_appearances(spark: SparkSession, root: str) -> DataFrame:
 def orphan_appearances(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return qa.orphan_appearances(t.appearances, t.match_reports)
+
+
+# --- graphs and ratings ---------------------------------------------------------------
+
+def opponent_components(spark: SparkSession, root: str) -> DataFrame:
+    return gr.opponent_components(Context(spark, root).current())
+
+
+def team_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return gr.team_pagerank(Context(spark, root).current())
+
+
+def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return rt.team_elo_ratings(Context(spark, root).current())
+
+
+def elo_upsets(spark: SparkSession, root: str) -> DataFrame:
+    return rt.elo_upsets(Context(spark, root).current())
+
+
+# --- estimates and samples ------------------------------------------------------------
+
+def approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:
+    c = Context(spark, root)
+    return sk.approx_distinct_players(c.t.appearances, c.current())
+
+
+def approx_attendance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sk.approx_attendance_quantiles(Context(spark, root).current())
+
+
+def heavy_hitter_scorers(spark: SparkSession, root: str) -> DataFrame:
+    return sk.heavy_hitter_scorers(Tables(spark, root).appearances)
+
+
+def match_sample(spark: SparkSession, root: str) -> DataFrame:
+    return sk.match_sample(Context(spark, root).current())
+
+
+# --- models ------------------------------------------------------------------------------
+
+def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    return ml.match_outcome_model(Context(spark, root).current())
+
+
+def goal_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    c = Context(spark, root)
+    return ml.goal_propensity_model(c.t.appearances, c.current())
