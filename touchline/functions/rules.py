@@ -115,12 +115,13 @@ class RuleSet:
         return repair(self.rules, value, initials, default)
 
     def _scan_candidate(self, value: Column, initials: Column | None) -> Column:
+        """Priority of the first matching ``contains`` rule, or NULL."""
         expr = None
         for rule in self.scanned:
             cond = _condition(rule, value, initials)
             if cond is None:
                 continue
-            hit = F.struct(F.lit(rule.priority).alias("priority"), F.lit(rule.replacement).alias("replacement"))
+            hit = F.lit(rule.priority)
             expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
         return expr
 
@@ -131,8 +132,9 @@ class RuleSet:
         the distinct (value, initials) pairs only: each value is probed by
         itself (exact rules) and by its prefixes of the lengths that prefix
         rules use, against the rule table by a broadcast hash join; the few
-        ``contains`` rules are scanned. The best (lowest priority) hit per
-        pair is joined back to ``df``.
+        ``contains`` rules are scanned. The lowest matching priority per pair
+        (an integer hash aggregate) selects the replacement, and the result is
+        joined back to ``df``.
         """
         init_col = F.col(initials) if initials else None
         if len(self.rules) <= INLINE_RULES:
@@ -145,26 +147,28 @@ class RuleSet:
         for length in self.prefix_lengths:
             probes.append(F.struct(F.lit("prefix").alias("kind"),
                                    F.when(F.length(v) >= length, F.substring(v, 1, length)).alias("probe")))
-        rule_rows = [(r.match_kind, r.pattern, r.team_initials, r.priority, r.replacement) for r in self.lookup]
+        # The rule list was size-checked when it was loaded.
         rule_df = spark.createDataFrame(
-            rule_rows or [("exact", None, None, 0, None)],
-            "r_kind string, r_pattern string, r_initials string, priority int, replacement string",
-        ).where(F.col("r_pattern").isNotNull())
+            [(r.match_kind, r.pattern, r.team_initials, r.priority, r.replacement) for r in self.rules]
+            or [("none", None, None, 0, None)],
+            "r_kind string, r_pattern string, r_initials string, priority int, replacement string")
+        lookup = rule_df.where(F.col("r_kind").isin("exact", "prefix"))
         probed = keys.select(*key_cols, F.inline(F.array(*probes))).where(F.col("probe").isNotNull())
-        cond = (probed["kind"] == rule_df["r_kind"]) & (probed["probe"] == rule_df["r_pattern"])
+        cond = (probed["kind"] == lookup["r_kind"]) & (probed["probe"] == lookup["r_pattern"])
         if initials:
-            cond = cond & (rule_df["r_initials"].isNull() | (rule_df["r_initials"] == probed[initials]))
+            cond = cond & (lookup["r_initials"].isNull() | (lookup["r_initials"] == probed[initials]))
         else:
-            cond = cond & rule_df["r_initials"].isNull()
-        hits = probed.join(F.broadcast(rule_df), cond, "inner").select(
-            *key_cols, F.struct("priority", "replacement").alias("hit"))
+            cond = cond & lookup["r_initials"].isNull()
+        hits = probed.join(F.broadcast(lookup), cond, "inner").select(*key_cols, "priority")
         scan = self._scan_candidate(v, init_col)
         if scan is not None:
-            hits = hits.unionByName(keys.select(*key_cols, scan.alias("hit")).where(F.col("hit").isNotNull()))
-        best = hits.groupBy(*key_cols).agg(F.min("hit").alias("_best"))
+            hits = hits.unionByName(keys.select(*key_cols, scan.alias("priority")).where(F.col("priority").isNotNull()))
+        best = hits.groupBy(*key_cols).agg(F.min("priority").alias("priority"))
+        best = best.join(F.broadcast(rule_df.select("priority", F.col("replacement").alias("_replacement"))),
+                         "priority").drop("priority")
         joined = df.join(best, on=key_cols, how="left")
         default = v if self.fallback is None else self.fallback(v)
-        return joined.withColumn(out, F.coalesce(F.col("_best.replacement"), default)).drop("_best")
+        return joined.withColumn(out, F.coalesce(F.col("_replacement"), default)).drop("_replacement")
 
 
 class NameRepair:
