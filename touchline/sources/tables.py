@@ -21,21 +21,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+# CSV options that keep every value as it was: blanks are not trimmed, NULL
+# is written and read as the marker \N so that an empty string stays '', and
+# timestamps keep their microseconds. (A text value that is exactly \N reads
+# back as NULL.)
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "mode": "FAILFAST",
+}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV that ``read_csv`` reads back unchanged."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a raw CSV export of ``name`` with its declared schema.
 
     Whitespace is kept: a win condition of one blank means "nothing special"
     and must not become NULL or an empty string. Empty fields read as NULL.
     """
-    return (
-        spark.read.schema(SCHEMAS[name])
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    return spark.read.schema(SCHEMAS[name]).options(**CSV_OPTIONS).csv(path)
 
 
 class Tables:
