@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.rules import NameRepair
+from touchline.operators import brackets as br
 from touchline.operators import editions as ed
 from touchline.operators import events as ev
 from touchline.operators import graphs as gr
 from touchline.operators import matches as mt
 from touchline.operators import players as pl
 from touchline.operators import models as ml
+from touchline.operators import names as nm
 from touchline.operators import quality as qa
 from touchline.operators import ratings as rt
 from touchline.operators import sketches as sk
@@ -386,3 +388,19 @@ def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
 def goal_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     c = Context(spark, root)
     return ml.goal_propensity_model(c.t.appearances, c.current())
+
+
+# --- bracket and name checks ----------------------------------------------------------------
+
+def knockout_bracket_check(spark: SparkSession, root: str) -> DataFrame:
+    c = Context(spark, root)
+    return br.knockout_bracket_check(c.current(), c.t.editions)
+
+
+def player_name_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return nm.player_name_clusters(Tables(spark, root).appearances)
+
+
+def name_rule_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    c = Context(spark, root)
+    return nm.name_rule_suggestions(c.t.appearances, c.t.match_reports, c.t.editions, c.repair)

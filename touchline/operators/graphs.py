@@ -21,39 +21,43 @@ def _cut(df: DataFrame, iteration: int, every: int = 5) -> DataFrame:
     return df
 
 
-def team_edges(current: DataFrame) -> DataFrame:
-    """Distinct undirected edges (src, dst), both directions, between codes that met."""
-    met = current.select(F.col("home_team_initials").alias("a"), F.col("away_team_initials").alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = met.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        met.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
-
-
-def opponent_components(current: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Connected sets of team codes linked by having played each other.
-
-    Min-label propagation: every code starts labelled by itself and takes the
-    smallest label among itself and its neighbours until nothing changes.
+def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int = 200) -> DataFrame:
+    """Connected components of a bipartite node-key graph, as (node, component).
+
+    ``nodes`` has a column ``node``; ``links`` has (node, key), meaning the
+    node carries the key. Nodes sharing a key are connected. Min-label
+    propagation alternates two aggregations -- the smallest label per key,
+    then the smallest label per node -- so no pairs of nodes are ever formed,
+    however many nodes share one key. The component is the smallest node.
     """
-    nodes = (current.select(F.explode(F.array("home_team_initials", "away_team_initials")).alias("node"))
-             .where(F.col("node").isNotNull()).distinct())
-    edges = team_edges(current).persist()
-    labels = nodes.select("node", F.col("node").alias("label"))
-    labels = _cut(labels, 0)
+    labels = _cut(nodes.select("node", F.col("node").alias("label")), 0)
+    links = _cut(links.select("node", "key").distinct(), 0)
     for i in range(1, max_iterations + 1):
-        offered = edges.join(labels, edges["src"] == labels["node"]).select(
-            edges["dst"].alias("node"), labels["label"])
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        new = _cut(new, i, every=1)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
+        per_key = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
+        offered = links.join(per_key, "key").select("node", "label")
+        new = _cut(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")), 0)
+        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
+            F.col("label") != F.col("_old")).limit(1).count()
         labels = new
         if changed == 0:
             break
-    edges.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("team_initials"), F.col("label").alias("component"),
-                                              "component_size")
+    return labels.withColumnRenamed("label", "component")
+
+
+def opponent_components(current: DataFrame) -> DataFrame:
+    """Connected sets of team codes linked by having played each other.
+
+    Every match is a key shared by its two codes; a code's component is the
+    smallest code reachable through matches.
+    """
+    sides = (current.select(F.col("match_id").alias("key"),
+                            F.explode(F.array("home_team_initials", "away_team_initials")).alias("node"))
+             .where(F.col("node").isNotNull()))
+    nodes = sides.select("node").distinct()
+    labels = connected_components(nodes, sides)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("team_initials"), "component",
+                                                  "component_size")
 
 
 def result_edges(current: DataFrame) -> DataFrame:
