@@ -6,9 +6,8 @@ largest table is appearances, so every job here
 
 * filters rows to those whose event can hold a relevant token before any
   shuffle (the test is a cheap substring check, pushed into the scan stage);
-* removes repeated rows with a hash partitioning on (match_id,
-  team_initials), which the following aggregations reuse without another
-  shuffle; and
+* removes repeated rows with a distinct that collapses copies map-side,
+  before any shuffle (a row copied many times costs one row per task); and
 * aggregates to match or player level before joining to matches, editions
   or name repairs.
 """
@@ -47,8 +46,13 @@ def keyed_appearances(appearances: DataFrame, *codes: str) -> DataFrame:
 
 
 def distinct_appearances(appearances: DataFrame) -> DataFrame:
-    """Rows repeated in every column kept once, hash-partitioned by match side."""
-    return appearances.repartition("match_id", "team_initials").distinct()
+    """Rows repeated in every column kept once.
+
+    A plain distinct aggregates map-side before it shuffles, so even a row
+    copied many times leaves each task as one row and no reducer receives a
+    pile of copies.
+    """
+    return appearances.distinct()
 
 
 def tokens(df: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
