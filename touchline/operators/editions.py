@@ -117,7 +117,7 @@ def competition_summary(competitions: DataFrame, editions: DataFrame, summary: D
         F.when(matches > 0, goals / matches).alias("goals_per_match"))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- result SQL ------------------------------------------------------------------
 
 _CANONICAL_PODIUM_CTE = """podium_names AS (
   SELECT winner AS name FROM editions UNION SELECT runners_up FROM editions

@@ -306,7 +306,7 @@ def match_goal_reconciliation(current: DataFrame, appearances: DataFrame) -> Dat
                          og.alias("own_goals_for"), (F.col("reported_goals") == eg + og).alias("agrees"))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- result SQL ------------------------------------------------------------------
 
 EVENT_TOKENS_SQL = """SELECT match_id, team_initials, player_name, event, token,
   CASE WHEN starts_with(token, 'G') OR starts_with(token, 'P') THEN 1 ELSE 0 END AS goal,

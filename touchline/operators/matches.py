@@ -284,7 +284,7 @@ def team_rolling_form(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(last5).cast("int").alias("form_matches"))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- result SQL ------------------------------------------------------------------
 
 DISTINCT_MATCHES_SQL = f"WITH {DISTINCT_MATCHES_CTE}\nSELECT * FROM distinct_matches"
 

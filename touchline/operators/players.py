@@ -95,7 +95,7 @@ def coach_tenures(appearances: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- result SQL ------------------------------------------------------------------
 
 _PLAYER_FIX_CTE = repair_cte("player_fix", "appearances", "player", "player_name", "team_initials",
                              "replace({v}, '?', 'C')")

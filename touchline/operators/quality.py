@@ -88,7 +88,7 @@ def orphan_appearances(appearances: DataFrame, match_reports: DataFrame) -> Data
     return keyed.unionByName(keyless)
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- result SQL ------------------------------------------------------------------
 
 QUARANTINE_MATCH_REPORTS_SQL = f"""SELECT match_id, loaded_at, reason FROM (
   SELECT m.match_id, m.loaded_at, CASE

@@ -1,6 +1,6 @@
-"""Common table expressions used by the reference SQL of the jobs.
+"""Common table expressions used by the result SQL of the jobs.
 
-The reference SQL states, in plain DuckDB-compatible SQL over the raw tables
+The result SQL states, in plain DuckDB-compatible SQL over the raw tables
 (registered as views under their table names), what each job must return.
 Tests compare every job with its statement. The fragments here are the
 shared cleaned views: they are written once so that every statement uses the

@@ -106,7 +106,7 @@ def champion_next_appearance(teams: DataFrame, summary: DataFrame, repair: NameR
                       missed.cast("int").alias("editions_missed"))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- result SQL ------------------------------------------------------------------
 
 TEAM_EDITIONS_CTE = f"""{DISTINCT_MATCHES_CTE}, {MATCH_SIDES_CTE},
 records AS (

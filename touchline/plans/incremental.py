@@ -148,7 +148,7 @@ def empty_matches(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], MATCH_REPORTS)
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- result SQL ------------------------------------------------------------------
 
 # The team table over the latest version of each match.
 INCREMENTAL_TEAM_EDITIONS_SQL = "WITH " + CURRENT_MATCHES_CTE + ",\n" + tm.TEAM_EDITIONS_CTE.replace(

@@ -100,7 +100,7 @@ def read_landed(lake: Lake, table: str) -> DataFrame:
     return lake.read(raw_name(table))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- result SQL ------------------------------------------------------------------
 
 LAND_EDITIONS_SQL = "SELECT * FROM editions"
 LAND_MATCH_REPORTS_SQL = "SELECT * FROM match_reports"
