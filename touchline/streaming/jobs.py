@@ -84,8 +84,12 @@ def stream_live_standings(spark: SparkSession, feed: str, lake: Lake, checkpoint
         before = versions.read(MATCH_REPORTS).join(touched_ids, "match_id", "left_semi").select(*keys)
         touched = batch.where(F.col("match_id").isNotNull()).select(*keys).unionByName(before).distinct()
         versions.append(mt.current_match_reports(batch), batch_id)
-        current = mt.current_match_reports(null_safe_join(versions.read(MATCH_REPORTS), touched, keys, "left_semi"))
-        fresh = mt.group_standings(current)
+        stored = versions.read(MATCH_REPORTS)
+        # Latest versions over all versions of the matches seen in the touched
+        # editions, so a match moved away by a correction leaves its old group.
+        ids = null_safe_join(stored, touched, keys, "left_semi").select("match_id").distinct()
+        latest = mt.current_match_reports(stored.join(ids, "match_id", "left_semi"))
+        fresh = mt.group_standings(null_safe_join(latest, touched, keys, "left_semi"))
         old = lake.read(STANDINGS) if lake.exists(STANDINGS) else None
         table = fresh if old is None else null_safe_join(old, touched, keys, "left_anti").unionByName(fresh)
         lake.write(table, STANDINGS, run_id=f"{batch_id:012d}")
