@@ -118,13 +118,26 @@ def token_minute(token: Column) -> Column:
     return F.when(digits != F.lit(""), digits.try_cast("int") if hasattr(digits, "try_cast") else digits.cast("int"))
 
 
+# English three-letter month names in calendar order.
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+_KICKOFF = r"^([0-9]{1,2}) (" + "|".join(MONTHS) + r") ([0-9]{4}) - ([0-9]{1,2}):([0-9]{2})$"
+
+
 def kickoff_timestamp(kickoff: Column) -> Column:
-    """Parse kick-off text such as '13 Jul 1998 - 21:00 ' to a timestamp.
+    """Parse kick-off text such as '13 Jul 1998 - 21:00 ' to a timestamp without time zone.
 
-    Day, English three-letter month, year, ' - ', 24-hour time; surrounding
-    blanks are ignored. Anything else gives NULL.
+    Day, English three-letter month with a capital first letter, year, ' - ',
+    24-hour time; surrounding blanks are ignored. Anything else, including an
+    impossible date or time, gives NULL. The value is built from its parts,
+    so it does not depend on the session time zone.
     """
     text = F.trim(kickoff)
-    shaped = text.rlike(r"^[0-9]{1,2} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4} - [0-9]{1,2}:[0-9]{2}$")
-    parsed = F.try_to_timestamp(text, F.lit("d MMM yyyy - H:mm"))
-    return F.when(shaped, parsed).cast("timestamp_ntz")
+    part = lambda i: F.regexp_extract(text, _KICKOFF, i)
+    month = None
+    for number, name in enumerate(MONTHS, start=1):
+        cond = part(2) == F.lit(name)
+        month = F.when(cond, F.lit(number)) if month is None else month.when(cond, F.lit(number))
+    stamp = F.try_make_timestamp_ntz(
+        part(3).cast("int"), month, part(1).cast("int"), part(4).cast("int"), part(5).cast("int"),
+        F.lit(0).cast("decimal(16,6)"))
+    return F.when(text.rlike(_KICKOFF), stamp)
