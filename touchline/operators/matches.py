@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions import football as fb
+from touchline.operators.sequences import month_bucket, rolling_sum
 from touchline.operators.sql_parts import (
     CURRENT_MATCHES_CTE, DISTINCT_MATCHES_CTE, MATCH_COLUMN_LIST, MATCH_SIDES_CTE, STAGE_RANK, repair_cte)
 from touchline.sources.schemas import MATCH_COLUMNS
@@ -272,16 +273,24 @@ def host_advantage(current: DataFrame, editions: DataFrame) -> DataFrame:
 
 
 def team_rolling_form(current: DataFrame) -> DataFrame:
-    """Points from each team's last five matches, this one included."""
+    """Points from each team's last five matches, this one included.
+
+    The window runs per team and kick-off month, with the four sides before
+    each month carried in, so a team playing a large share of all matches is
+    spread over many tasks.
+    """
     timed = current.where(F.col("home_team_goals").isNotNull() & F.col("away_team_goals").isNotNull()).withColumn(
         "kickoff_at", fb.kickoff_timestamp(F.col("kickoff"))).where(F.col("kickoff_at").isNotNull())
     sides = sides_with_goals(timed, "kickoff_at")
-    points = F.when(F.col("goals_for") > F.col("goals_against"), 3).when(F.col("goals_for") == F.col("goals_against"), 1).otherwise(0)
-    last5 = Window.partitionBy("team_initials").orderBy("kickoff_at", "match_id").rowsBetween(-4, 0)
-    return sides.select("match_id", "team_initials", "kickoff_at", points.alias("points")).select(
-        "match_id", "team_initials", "kickoff_at", "points",
-        F.sum("points").over(last5).cast("long").alias("form_points"),
-        F.count(F.lit(1)).over(last5).cast("int").alias("form_matches"))
+    points = F.when(F.col("goals_for") > F.col("goals_against"), 3).when(
+        F.col("goals_for") == F.col("goals_against"), 1).otherwise(0)
+    rows = sides.select("match_id", "team_initials", "kickoff_at", points.alias("points"),
+                        month_bucket(F.col("kickoff_at")).alias("_bucket"))
+    rolled = rolling_sum(rows, "team_initials", "_bucket", ["kickoff_at", "match_id"], "points", 5,
+                         "form_points", "form_matches")
+    return rolled.select("match_id", "team_initials", "kickoff_at", "points",
+                         F.col("form_points").cast("long").alias("form_points"),
+                         F.col("form_matches").cast("int").alias("form_matches"))
 
 
 # --- result SQL ------------------------------------------------------------------

@@ -9,6 +9,7 @@ from touchline.functions import football as fb
 from touchline.functions.rules import NameRepair
 from touchline.operators.events import _may_hold, dense_rank_desc, keyed_appearances
 from touchline.operators.matches import _KICKOFF_AT
+from touchline.operators.sequences import month_bucket, runs
 from touchline.operators.sql_parts import CURRENT_MATCHES_CTE, repair_cte
 
 
@@ -80,19 +81,20 @@ def coach_records(appearances: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def coach_tenures(appearances: DataFrame, current: DataFrame) -> DataFrame:
-    """Spells of a coach in charge of a team: runs of consecutive matches."""
+    """Spells of a coach in charge of a team: runs of consecutive matches.
+
+    Runs are numbered along each team's order by kick-off month buckets (see
+    ``sequences.runs``), so no task holds all matches of one team.
+    """
     sides = coach_sides(appearances, current).withColumn("kickoff_at", fb.kickoff_timestamp(F.col("kickoff"))).where(
         F.col("kickoff_at").isNotNull())
-    order = ["kickoff_at", "match_id", "coach_name"]
-    in_team = F.row_number().over(Window.partitionBy("team_initials").orderBy(*order))
-    in_spell = F.row_number().over(Window.partitionBy("team_initials", "coach_name").orderBy(*order))
-    return (
-        sides.withColumn("_island", in_team - in_spell)
-        .groupBy("team_initials", "coach_name", "_island")
-        .agg(F.min("kickoff_at").alias("first_kickoff"), F.max("kickoff_at").alias("last_kickoff"),
-             F.count(F.lit(1)).alias("matches"))
-        .drop("_island")
-    )
+    rows = sides.select("team_initials", "coach_name", "kickoff_at", "match_id",
+                        month_bucket(F.col("kickoff_at")).alias("_bucket"))
+    numbered = runs(rows, "team_initials", "_bucket", ["kickoff_at", "match_id", "coach_name"], "coach_name", "_run")
+    return (numbered.groupBy("team_initials", "_run")
+            .agg(F.first("coach_name").alias("coach_name"), F.min("kickoff_at").alias("first_kickoff"),
+                 F.max("kickoff_at").alias("last_kickoff"), F.count(F.lit(1)).alias("matches"))
+            .select("team_initials", "coach_name", "first_kickoff", "last_kickoff", "matches"))
 
 
 # --- result SQL ------------------------------------------------------------------
