@@ -43,3 +43,17 @@ def test_full_refresh_twice_replaces(spark, data_dir):
     landed = jobs.pipe.lake_for(spark, root).read("raw/editions")
     assert landed.count() == first["land_editions"]
     assert landed.where(F.col("attendance").contains(".")).count() > 0
+
+
+def test_last_edition_override_changes_only_no_next_edition_rows(spark, data_dir):
+    from touchline import jobs
+    from touchline.operators import teams
+
+    c = jobs.Context(spark, f"{data_dir}/sf0.01")
+    key = lambda r: (r.competition_id, r.team_name, r.wc_year)
+    plain = {key(r): r.final_stage_next_wc for r in teams.champion_followup(c.team_editions(), c.summary(), c.repair).collect()}
+    fixed = {key(r): r.final_stage_next_wc
+             for r in teams.champion_followup(c.team_editions(), c.summary(), c.repair, last_edition=10**6).collect()}
+    assert "No WC Available" in plain.values() and "No WC Available" not in fixed.values()
+    for k, v in plain.items():
+        assert fixed[k] == ("Not Qualified" if v == "No WC Available" else v)

@@ -59,12 +59,20 @@ def _ranked_teams(teams: DataFrame, summary: DataFrame, repair: NameRepair) -> D
     return canon.join(ranks, ["competition_id", "wc_year"], "left")
 
 
-def _last_ordinal(summary: DataFrame) -> DataFrame:
-    return summary.groupBy("competition_id").agg(F.max("ranking_wc").alias("_last_wc"))
+def _last_ordinal(summary: DataFrame, last_edition: int | None = None) -> DataFrame:
+    """Highest edition ordinal per competition, or a fixed ordinal when given."""
+    last = F.max("ranking_wc") if last_edition is None else F.lit(last_edition)
+    return summary.groupBy("competition_id").agg(last.alias("_last_wc"))
 
 
-def champion_followup(teams: DataFrame, summary: DataFrame, repair: NameRepair) -> DataFrame:
-    """How each champion did in the next edition of the same competition."""
+def champion_followup(teams: DataFrame, summary: DataFrame, repair: NameRepair,
+                      last_edition: int | None = None) -> DataFrame:
+    """How each champion did in the next edition of the same competition.
+
+    With no next-edition row, the status is 'No WC Available' past the
+    competition's last edition (its highest ordinal, or ``last_edition``
+    when given) and 'Not Qualified' otherwise.
+    """
     ranked = _ranked_teams(teams, summary, repair)
     champs = ranked.where(F.col("final_stage") == "Champion").withColumn("_next_wc", F.col("ranking_wc") + 1)
     nxt = ranked.select(F.col("competition_id").alias("_next_comp"), F.col("team_name").alias("_next_team"),
@@ -75,7 +83,7 @@ def champion_followup(teams: DataFrame, summary: DataFrame, repair: NameRepair)
         (champs["competition_id"] == nxt["_next_comp"]) & (champs["_next_wc"] == nxt["_next_rank"])
         & (champs["team_name"] == nxt["_next_team"]),
         "left")
-    joined = joined.join(_last_ordinal(summary), "competition_id", "left")
+    joined = joined.join(_last_ordinal(summary, last_edition), "competition_id", "left")
     status = (F.when(F.col("_found"), F.col("_next_stage"))
               .when(F.col("_next_wc") > F.col("_last_wc"), F.lit("No WC Available"))
               .otherwise(F.lit("Not Qualified")))

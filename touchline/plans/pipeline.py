@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.rules import NameRepair
@@ -48,9 +49,14 @@ def publish(lake: Lake, df: DataFrame, name: str, run_id: str | None = None) ->
 
 
 def transform(spark: SparkSession, editions: DataFrame, match_reports: DataFrame, appearances: DataFrame,
-              repair: NameRepair) -> dict[str, DataFrame]:
-    """The three transformed tables, as lazy DataFrames."""
-    sides = mt.match_sides(mt.distinct_matches(match_reports))
+              repair: NameRepair, sides: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The three transformed tables, as lazy DataFrames.
+
+    ``sides`` (the match sides of the cleaned matches) may be passed in
+    already persisted, since two of the tables read them.
+    """
+    if sides is None:
+        sides = mt.match_sides(mt.distinct_matches(match_reports))
     return {
         "edition_summary": ed.edition_summary(editions, repair),
         "team_editions": tm.team_editions(sides, editions, repair),
@@ -67,12 +73,15 @@ def load(summary: DataFrame, teams: DataFrame, scorers: DataFrame, repair: NameR
     }
 
 
-def run_full_refresh(spark: SparkSession, source_root: str, lake: Lake) -> DataFrame:
+def run_full_refresh(spark: SparkSession, source_root: str, lake: Lake, output_root: str | None = None) -> DataFrame:
     """Rebuild every layer from the raw files and report each written dataset.
 
-    Returns one row per written dataset with its written row count.
+    Outputs go to ``outputs/`` in the lake, or to ``output_root`` (any Hadoop
+    URI) when given. Returns one row per written dataset with its written
+    row count.
     """
     run_id = new_run_id()
+    published = Lake(spark, output_root) if output_root else Lake(spark, f"{lake.root}/{OUTPUTS}")
     counts: list[tuple[str, int]] = []
 
     landed = {}
@@ -81,16 +90,19 @@ def run_full_refresh(spark: SparkSession, source_root: str, lake: Lake) -> DataF
         counts.append((f"land_{table}", landed[table].count()))
 
     repair = NameRepair(read_table(spark, source_root, "name_fixes"))
+    # The match sides feed both the team and the scorer table: computed once.
+    sides = mt.match_sides(mt.distinct_matches(landed["match_reports"])).persist(StorageLevel.MEMORY_AND_DISK)
     written = {}
     for name, df in transform(spark, landed["editions"], landed["match_reports"], landed["appearances"],
-                              repair).items():
+                              repair, sides).items():
         written[name] = publish(lake, df, f"{TRANSFORMED}/{name}", run_id)
         counts.append((name, written[name].count()))
+    sides.unpersist()
 
-    publish(lake, written["edition_summary"], f"{OUTPUTS}/edition_summary", run_id)
+    publish(published, written["edition_summary"], "edition_summary", run_id)
     for name, df in load(written["edition_summary"], written["team_editions"], written["edition_scorers"],
                          repair).items():
-        out = publish(lake, df, f"{OUTPUTS}/{name}", run_id)
+        out = publish(published, df, name, run_id)
         counts.append((name, out.count()))
 
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
