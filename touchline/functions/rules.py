@@ -38,24 +38,30 @@ class Rule:
     team_initials: str | None
 
 
-def load_rules(name_fixes: DataFrame, target: str, max_rules: int = MAX_RULES) -> list[Rule]:
-    """The rules of one target, ordered by priority, with a checked size."""
+def load_rule_sets(name_fixes: DataFrame, targets: list[str], max_rules: int = MAX_RULES) -> dict[str, list[Rule]]:
+    """The rules of each target, ordered by priority, read in one pass with a checked size."""
     rows = (
-        name_fixes.where(F.col("target") == F.lit(target))
-        .select("priority", "rule_id", "match_kind", "pattern", "replacement", "team_initials")
+        name_fixes.where(F.col("target").isin(*targets))
+        .select("target", "priority", "rule_id", "match_kind", "pattern", "replacement", "team_initials")
         .orderBy(F.col("priority").asc_nulls_last(), F.col("rule_id").asc_nulls_last())
-        .limit(max_rules + 1)
+        .limit(max_rules * len(targets) + 1)
         .collect()
     )
-    if len(rows) > max_rules:
-        raise ValueError(
-            f"more than {max_rules} '{target}' rules; the rule table is expected to be small configuration"
-        )
-    return [
-        Rule(r["priority"], r["match_kind"], r["pattern"], r["replacement"], r["team_initials"])
-        for r in rows
-        if r["pattern"] is not None
-    ]
+    out: dict[str, list[Rule]] = {t: [] for t in targets}
+    for r in rows:
+        if r["pattern"] is not None:
+            out[r["target"]].append(Rule(r["priority"], r["match_kind"], r["pattern"], r["replacement"],
+                                         r["team_initials"]))
+    for target, rules in out.items():
+        if len(rules) > max_rules or len(rows) > max_rules * len(targets):
+            raise ValueError(
+                f"more than {max_rules} '{target}' rules; the rule table is expected to be small configuration")
+    return out
+
+
+def load_rules(name_fixes: DataFrame, target: str, max_rules: int = MAX_RULES) -> list[Rule]:
+    """The rules of one target, ordered by priority, with a checked size."""
+    return load_rule_sets(name_fixes, [target], max_rules)[target]
 
 
 def _condition(rule: Rule, value: Column, initials: Column | None) -> Column | None:
@@ -179,9 +185,10 @@ class NameRepair:
     """
 
     def __init__(self, name_fixes: DataFrame):
-        self.player_rules = RuleSet(load_rules(name_fixes, PLAYER), question_mark_fallback)
-        self.team_rules = RuleSet(load_rules(name_fixes, TEAM))
-        self.canonical_rules = RuleSet(load_rules(name_fixes, CANONICAL))
+        sets = load_rule_sets(name_fixes, [PLAYER, TEAM, CANONICAL])
+        self.player_rules = RuleSet(sets[PLAYER], question_mark_fallback)
+        self.team_rules = RuleSet(sets[TEAM])
+        self.canonical_rules = RuleSet(sets[CANONICAL])
 
     def player(self, df: DataFrame, name: str, initials: str, out: str) -> DataFrame:
         return self.player_rules.apply(df, name, initials, out)
