@@ -196,3 +196,18 @@ def test_models_beat_baselines(spark, data_dir):
     n1, n0 = y.sum(), len(y) - y.sum()
     auc = (ranks[y == 1].sum() - n1 * (n1 + 1) / 2) / (n1 * n0)
     assert auc >= 0.55
+
+
+def test_elo_replay_in_ranges_equals_one_pass(spark, data_dir):
+    from touchline.operators import ratings
+    from touchline.sources.lake import Lake, new_run_id
+
+    root = f"{data_dir}/sf0.001"
+    current = jobs.Context(spark, root).current()
+    lake = Lake(spark, f"{spark.conf.get('touchline.lake.root')}/elo-tests/{new_run_id()}")
+    one = {r.match_id: (r.home_before, r.away_before, r.seq) for r in ratings.replayed_matches(current).collect()}
+    ranged = {r.match_id: (r.home_before, r.away_before, r.seq)
+              for r in ratings.replayed_matches(current, lake, max_chunk=40).collect()}
+    assert set(one) == set(ranged)
+    for k, v in one.items():
+        assert ranged[k][0] == pytest.approx(v[0]) and ranged[k][1] == pytest.approx(v[1])

@@ -353,11 +353,11 @@ def team_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
-    return rt.team_elo_ratings(Context(spark, root).current())
+    return rt.team_elo_ratings(Context(spark, root).current(), pipe.lake_for(spark, root))
 
 
 def elo_upsets(spark: SparkSession, root: str) -> DataFrame:
-    return rt.elo_upsets(Context(spark, root).current())
+    return rt.elo_upsets(Context(spark, root).current(), pipe.lake_for(spark, root))
 
 
 # --- estimates and samples ------------------------------------------------------------
@@ -382,7 +382,7 @@ def match_sample(spark: SparkSession, root: str) -> DataFrame:
 # --- models ------------------------------------------------------------------------------
 
 def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
-    return ml.match_outcome_model(Context(spark, root).current())
+    return ml.match_outcome_model(Context(spark, root).current(), pipe.lake_for(spark, root))
 
 
 def goal_propensity_model(spark: SparkSession, root: str) -> DataFrame:
