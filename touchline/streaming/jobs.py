@@ -31,6 +31,20 @@ STREAM_MATCH_COLUMNS = ["match_id", "stage", "home_team_name", "home_team_goals"
                         "away_team_name", "win_conditions", "loaded_at"]
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep deduplication state in RocksDB (on disk) unless the session chose a store.
+
+    Seen-row state of a deduplicating stream grows with the distinct rows of
+    the feed, since repeats must be dropped however late they arrive.
+    """
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+
+
 def run(stream: DataFrame, checkpoint: str, handler) -> None:
     """Run ``handler(batch_df, batch_id)`` over all input available now, then stop.
 
@@ -112,6 +126,7 @@ def stream_player_goal_tally(spark: SparkSession, feed: str, lake: Lake, checkpo
     Repeated rows are dropped by streaming deduplication, whose seen-row state
     lives in the checkpoint; each batch appends its partial tallies.
     """
+    use_disk_state(spark)
     tallies = BatchTable(lake, GOAL_TALLY)
     keyed = read_feed(spark, feed, "appearances", max_files).where(F.col("match_id").isNotNull()).dropDuplicates()
 
@@ -171,6 +186,7 @@ def stream_distinct_appearances(spark: SparkSession, feed: str, lake: Lake, chec
     checkpoint's state store, so a repeat arriving in a later batch is
     dropped; each batch's new rows are appended once.
     """
+    use_disk_state(spark)
     landed = BatchTable(lake, DISTINCT_APPEARANCES)
     distinct = read_feed(spark, feed, "appearances", max_files).dropDuplicates()
 
