@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.sql_parts import CURRENT_MATCHES_CTE
 from touchline.session import checkpoint_dir
 
 
@@ -124,3 +125,25 @@ def _rank_by_score(scored: DataFrame, counts: DataFrame) -> DataFrame:
     running = F.sum("n").over(Window.orderBy(F.col("s").desc()).rowsBetween(Window.unboundedPreceding, -1))
     ranks = counts.select("s", (F.coalesce(running, F.lit(0)) + 1).cast("int").alias("score_rank"))
     return scored.join(ranks, scored["score"] == ranks["s"]).select("team_initials", "score", "score_rank")
+
+
+# --- result SQL ------------------------------------------------------------------
+
+OPPONENT_COMPONENTS_SQL = f"""WITH RECURSIVE {CURRENT_MATCHES_CTE},
+nodes AS (
+  SELECT home_team_initials AS node FROM current_matches WHERE home_team_initials IS NOT NULL
+  UNION SELECT away_team_initials FROM current_matches WHERE away_team_initials IS NOT NULL
+),
+edges AS (
+  SELECT home_team_initials AS src, away_team_initials AS dst FROM current_matches
+  WHERE home_team_initials IS NOT NULL AND away_team_initials IS NOT NULL
+  UNION SELECT away_team_initials, home_team_initials FROM current_matches
+  WHERE home_team_initials IS NOT NULL AND away_team_initials IS NOT NULL
+),
+reach(node, label) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT e.dst, r.label FROM reach r JOIN edges e ON e.src = r.node
+),
+labelled AS (SELECT node, min(label) AS component FROM reach GROUP BY node)
+SELECT node AS team_initials, component, count(*) OVER (PARTITION BY component) AS component_size FROM labelled"""
