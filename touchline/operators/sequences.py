@@ -66,5 +66,5 @@ def runs(df: DataFrame, key: str, bucket: str, order: list[str], value: str, run
 
 
 def month_bucket(ts: Column) -> Column:
-    """Contiguous buckets of a kick-off order: the month of the kick-off."""
-    return F.date_trunc("month", ts)
+    """Contiguous buckets of a kick-off order: the month of the kick-off (year * 12 + month)."""
+    return F.year(ts) * 12 + F.month(ts)

@@ -163,7 +163,9 @@ def stream_landing_counts(spark: SparkSession, match_feed: str, appearance_feed:
             F.lit("appearances").alias("source"), "match_id", "loaded_at")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hour = F.date_trunc("hour", F.col("loaded_at")).cast("timestamp_ntz")
+        t = F.col("loaded_at")
+        # The hour's start, built from its parts so that it needs no time zone.
+        hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
         part = batch.groupBy("source", hour.alias("window_start"), "match_id").agg(
             F.count(F.lit(1)).alias("row_count"))
         parts.append(part, batch_id)
