@@ -74,17 +74,26 @@ def result_edges(current: DataFrame) -> DataFrame:
     return played.select(F.inline(arr)).groupBy("src", "dst").agg(F.sum("w").alias("w"))
 
 
+# Largest edge list that PageRank broadcasts to its iterations.
+MAX_BROADCAST_EDGES = 2_000_000
+# The virtual node that collects the scores of nodes without outgoing weight.
+SPREAD = "\u0000*"
+
+
 def team_pagerank(current: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
-                  max_iterations: int = 500, check_every: int = 10) -> DataFrame:
+                  max_iterations: int = 1000, check_every: int = 10) -> DataFrame:
     """PageRank of teams on the graph where losing passes credit to the winner.
 
     Nodes without outgoing weight (never lost or drew) spread their score
-    evenly over all nodes. One iteration reads the previous scores once: a
-    left join with the normalised edges sends each score along its edges, or
-    to a ``*`` bucket for a node without edges, and one aggregation sums what
-    each node receives. The scores are checkpointed every ``check_every``
-    iterations, when the change since the last checkpoint is measured; the
-    loop stops once it is below ``tolerance``.
+    evenly over all nodes. The spreading goes through a virtual node: each
+    such node sends its whole score to it, undamped, and the next step it is
+    shared out to all N nodes with weight 1/N, damped like any edge. At the
+    fixed point the virtual node holds exactly the dangling mass, so the
+    scores are those of the formula; each step is then one broadcast join of
+    the scores with the (small, size-checked) edge list and one aggregation,
+    reading the previous scores once. The scores are checkpointed every
+    ``check_every`` steps, when the change since the last checkpoint is
+    measured; the loop stops once it is below ``tolerance``.
     """
     hi, ai = F.col("home_team_initials"), F.col("away_team_initials")
     played = current.where(hi.isNotNull() & ai.isNotNull() & F.col("home_team_goals").isNotNull()
@@ -95,19 +104,33 @@ def team_pagerank(current: DataFrame, damping: float = 0.85, tolerance: float =
         return current.sparkSession.createDataFrame([], "team_initials string, score double, score_rank int")
     edges = result_edges(current)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = _cut(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), 0)
-    zero = nodes.select(F.col("node").alias("dst"), F.lit(0.0).alias("x"))
+    regular = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"),
+                                              F.lit(True).alias("damped"))
+    dangling = nodes.join(out_w, nodes["node"] == out_w["src"], "left_anti").select(
+        F.col("node").alias("src"), F.lit(SPREAD).alias("dst"), F.lit(1.0).alias("p"), F.lit(False).alias("damped"))
+    spread = nodes.select(F.lit(SPREAD).alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("p"),
+                          F.lit(True).alias("damped"))
+    links = _cut(regular.unionByName(dangling).unionByName(spread), 0)
+    # The link list is bounded by the pairs of teams that met plus 2N; it is
+    # broadcast to every step when its counted size allows, else shuffled.
+    if links.count() <= MAX_BROADCAST_EDGES:
+        links = F.broadcast(links)
+    zero = nodes.select(F.col("node").alias("dst"), F.lit(0.0).alias("x"), F.lit(True).alias("damped"))
+    start = dangling.count() / n
+    ranks = _cut(nodes.select("node", F.lit(1.0 / n).alias("r")).unionByName(
+        current.sparkSession.createDataFrame([(SPREAD, start)], "node string, r double")), 0)
     teleport = (1.0 - damping) / n
-    ranks = _cut(nodes.select("node", F.lit(1.0 / n).alias("r")), 0)
     previous = ranks
     for i in range(1, max_iterations + 1):
-        sent = ranks.join(norm, ranks["node"] == norm["src"], "left").select(
-            F.coalesce(F.col("dst"), F.lit("*")).alias("dst"), (F.col("r") * F.coalesce(F.col("p"), F.lit(1.0))).alias("x"))
-        received = sent.unionByName(zero).groupBy("dst").agg(F.sum("x").alias("f"))
-        spread = F.sum(F.when(F.col("dst") == "*", F.col("f")).otherwise(0.0)).over(Window.partitionBy())
-        ranks = received.select("dst", "f", spread.alias("_d")).where(F.col("dst") != "*").select(
+        sent = ranks.join(links, ranks["node"] == links["src"]).select(
+            "dst", (F.col("r") * F.col("p")).alias("x"), "damped")
+        received = sent.unionByName(zero).groupBy("dst").agg(
+            F.sum(F.when(F.col("damped"), F.col("x")).otherwise(0.0)).alias("f"),
+            F.sum(F.when(~F.col("damped"), F.col("x")).otherwise(0.0)).alias("g"))
+        ranks = received.select(
             F.col("dst").alias("node"),
-            (F.lit(teleport) + F.lit(damping) * (F.col("f") + F.col("_d") / F.lit(float(n)))).alias("r"))
+            F.when(F.col("dst") == SPREAD, F.col("g")).otherwise(F.lit(teleport) + F.lit(damping) * F.col("f"))
+            .alias("r"))
         if i % check_every == 0 or i == max_iterations:
             ranks = _cut(ranks, 0)
             delta = ranks.join(previous.withColumnRenamed("r", "_old"), "node").agg(
@@ -115,7 +138,7 @@ def team_pagerank(current: DataFrame, damping: float = 0.85, tolerance: float =
             previous = ranks
             if delta < tolerance:
                 break
-    scored = ranks.select(F.col("node").alias("team_initials"), F.col("r").alias("score"))
+    scored = ranks.where(F.col("node") != SPREAD).select(F.col("node").alias("team_initials"), F.col("r").alias("score"))
     counts = scored.select(F.col("score").alias("s")).groupBy("s").agg(F.count(F.lit(1)).alias("n"))
     return _rank_by_score(scored, counts)
 
