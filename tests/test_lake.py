@@ -57,3 +57,16 @@ def test_last_edition_override_changes_only_no_next_edition_rows(spark, data_dir
     assert "No WC Available" in plain.values() and "No WC Available" not in fixed.values()
     for k, v in plain.items():
         assert fixed[k] == ("Not Qualified" if v == "No WC Available" else v)
+
+
+def test_validation_splits_every_row_once(spark, data_dir):
+    from touchline import jobs
+
+    root = f"{data_dir}/odd"
+    lake = jobs.pipe.lake_for(spark, root)
+    bad = jobs.quarantine_match_reports(spark, root).count()
+    good = lake.read("validated/match_reports").count()
+    assert good + bad == jobs.Tables(spark, root).match_reports.count() and bad > 0
+    bad = jobs.quarantine_appearances(spark, root).count()
+    good = lake.read("validated/appearances").count()
+    assert good + bad == jobs.Tables(spark, root).appearances.count()

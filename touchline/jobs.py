@@ -8,7 +8,9 @@ the session's lake root (see ``touchline.session``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.rules import NameRepair
 from touchline.operators import brackets as br
@@ -329,17 +331,31 @@ def coach_tenures(spark: SparkSession, root: str) -> DataFrame:
 # --- validation ---------------------------------------------------------------------
 
 def quarantine_match_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Validate match reports: passing rows to the validated table, failing rows to quarantine."""
     t = Tables(spark, root)
-    return qa.quarantine_match_reports(t.match_reports, t.editions)
+    lake = pipe.lake_for(spark, root)
+    checked = qa.validate_match_reports(t.match_reports, t.editions).persist(StorageLevel.MEMORY_AND_DISK)
+    pipe.publish(lake, checked.where(F.col("reason").isNull()).drop("reason"), "validated/match_reports")
+    out = pipe.publish(lake, checked.where(F.col("reason").isNotNull()), "quarantine/match_reports")
+    checked.unpersist()
+    return out.select("match_id", "loaded_at", "reason")
 
 
 def quarantine_appearances(spark: SparkSession, root: str) -> DataFrame:
-    return qa.quarantine_appearances(Tables(spark, root).appearances)
+    """Validate appearance rows: passing rows to the validated table, failing rows to quarantine."""
+    lake = pipe.lake_for(spark, root)
+    checked = qa.validate_appearances(Tables(spark, root).appearances).persist(StorageLevel.MEMORY_AND_DISK)
+    pipe.publish(lake, checked.where(F.col("reason").isNull()).drop("reason"), "validated/appearances")
+    out = pipe.publish(lake, checked.where(F.col("reason").isNotNull()), "quarantine/appearances")
+    checked.unpersist()
+    return out.select("match_id", "team_initials", "player_name", "event", "reason")
 
 
 def orphan_appearances(spark: SparkSession, root: str) -> DataFrame:
+    """Appearance rows not tied to a reported match side, written to a quarantine table."""
     t = Tables(spark, root)
-    return qa.orphan_appearances(t.appearances, t.match_reports)
+    return pipe.publish(pipe.lake_for(spark, root), qa.orphan_appearances(t.appearances, t.match_reports),
+                        "quarantine/orphan_appearances")
 
 
 # --- graphs and ratings ---------------------------------------------------------------
