@@ -28,7 +28,7 @@ def _count_if(cond):
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
-def _may_hold(event, *codes: str):
+def may_hold(event, *codes: str):
     """True when some token of ``event`` could start with one of ``codes``."""
     cond = None
     for code in codes:
@@ -41,7 +41,7 @@ def keyed_appearances(appearances: DataFrame, *codes: str) -> DataFrame:
     """Appearances with a match id, optionally only rows that may hold ``codes``."""
     rows = appearances.where(F.col("match_id").isNotNull())
     if codes:
-        rows = rows.where(_may_hold(F.col("event"), *codes))
+        rows = rows.where(may_hold(F.col("event"), *codes))
     return rows
 
 

@@ -418,12 +418,12 @@ SELECT match_id, decision, winner_name,
   TRY_CAST(nullif(wk, '') AS INTEGER) AS winner_kicks, TRY_CAST(nullif(lk, '') AS INTEGER) AS loser_kicks
 FROM w"""
 
-_KICKOFF_AT = """CASE WHEN regexp_full_match(trim(kickoff),
+KICKOFF_AT_SQL = """CASE WHEN regexp_full_match(trim(kickoff),
     '[0-9]{1,2} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4} - [0-9]{1,2}:[0-9]{2}')
   THEN try_strptime(trim(kickoff), '%d %b %Y - %H:%M') END"""
 
 LANDING_LAG_SQL = f"""WITH {CURRENT_MATCHES_CTE},
-k AS (SELECT match_id, CAST({_KICKOFF_AT} AS TIMESTAMP) AS kickoff_at, loaded_at FROM current_matches)
+k AS (SELECT match_id, CAST({KICKOFF_AT_SQL} AS TIMESTAMP) AS kickoff_at, loaded_at FROM current_matches)
 SELECT match_id, kickoff_at, loaded_at,
   CAST(floor(date_diff('microsecond', kickoff_at, loaded_at) / 60000000) AS BIGINT) AS lag_minutes,
   floor(date_diff('microsecond', kickoff_at, loaded_at) / 60000000) > 1440 AS late
@@ -448,7 +448,7 @@ FROM hosted GROUP BY competition_id"""
 
 TEAM_ROLLING_FORM_SQL = f"""WITH {_SIDES_OF_CURRENT},
 timed AS (
-  SELECT match_id, team_initials, CAST({_KICKOFF_AT} AS TIMESTAMP) AS kickoff_at,
+  SELECT match_id, team_initials, CAST({KICKOFF_AT_SQL} AS TIMESTAMP) AS kickoff_at,
     CASE WHEN goals_for > goals_against THEN 3 WHEN goals_for = goals_against THEN 1 ELSE 0 END AS points
   FROM sides WHERE goals_for IS NOT NULL AND goals_against IS NOT NULL
 )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions import football as fb
 from touchline.functions.rules import NameRepair
-from touchline.operators.events import _may_hold, dense_rank_desc, keyed_appearances
-from touchline.operators.matches import _KICKOFF_AT
+from touchline.operators.events import dense_rank_desc, keyed_appearances, may_hold
+from touchline.operators.matches import KICKOFF_AT_SQL
 from touchline.operators.sequences import month_bucket, runs
 from touchline.operators.sql_parts import CURRENT_MATCHES_CTE, repair_cte
 
@@ -28,7 +28,7 @@ def repaired_team_names(pairs: DataFrame, repair: NameRepair) -> DataFrame:
 def most_capped_players(appearances: DataFrame, repair: NameRepair) -> DataFrame:
     """Matches actually played (started or came on) per team and repaired player."""
     rows = keyed_appearances(appearances)
-    played = (F.col("lineup") == "S") | F.coalesce(_may_hold(F.col("event"), "IH"), F.lit(False))
+    played = (F.col("lineup") == "S") | F.coalesce(may_hold(F.col("event"), "IH"), F.lit(False))
     per_match = rows.where(played).groupBy("team_initials", "player_name", "match_id").agg(
         F.max(F.when(F.col("lineup") == "S", 1).otherwise(0)).alias("_started"))
     named = repair.player_rules.apply(per_match, "player_name", "team_initials", "player_name")
@@ -151,7 +151,7 @@ FROM coach_sides GROUP BY coach_name, team_initials"""
 
 COACH_TENURES_SQL = f"""WITH {_COACH_SIDES_CTE},
 timed AS (
-  SELECT team_initials, coach_name, match_id, CAST({_KICKOFF_AT} AS TIMESTAMP) AS kickoff_at FROM coach_sides
+  SELECT team_initials, coach_name, match_id, CAST({KICKOFF_AT_SQL} AS TIMESTAMP) AS kickoff_at FROM coach_sides
 ),
 islands AS (
   SELECT *, row_number() OVER (PARTITION BY team_initials ORDER BY kickoff_at, match_id, coach_name)
