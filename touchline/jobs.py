@@ -112,6 +112,11 @@ def attendance_parsed(spark: SparkSession, root: str) -> DataFrame:
     return ed.attendance_parsed(Tables(spark, root).editions)
 
 
+def edition_attendance(spark: SparkSession, root: str) -> DataFrame:
+    c = Context(spark, root)
+    return ed.edition_attendance(c.t.editions, c.current())
+
+
 def edition_totals_check(spark: SparkSession, root: str) -> DataFrame:
     c = Context(spark, root)
     return ed.edition_totals_check(c.t.editions, c.current())

@@ -83,6 +83,30 @@ def attendance_parsed(editions: DataFrame) -> DataFrame:
         "parsed", F.when(F.col("attendance_text").isNotNull(), F.col("attendance_total").isNotNull()))
 
 
+def edition_attendance(editions: DataFrame, current: DataFrame) -> DataFrame:
+    """Reported crowd of each edition against the crowds of its current match reports.
+
+    ``reported_attendance`` is the edition's attendance text read as a whole
+    number (NULL when unreadable), ``reported_per_match`` divides it by the
+    reported match count; ``counted_attendance`` sums the non-NULL match
+    crowds and ``counted_per_match`` divides by the matches that have one.
+    """
+    parsed = attendance_parsed(editions).select("edition_id", F.col("attendance_total").alias("reported_attendance"))
+    counted = current.groupBy("competition_id", "edition_year").agg(
+        F.sum("attendance").cast("long").alias("counted_attendance"),
+        F.count("attendance").alias("attended_matches"))
+    out = editions.select("edition_id", "competition_id", "edition_year", "matches_played").join(
+        parsed, "edition_id").join(counted, ["competition_id", "edition_year"], "left")
+    attended = F.coalesce(F.col("attended_matches"), F.lit(0).cast("long"))
+    return out.select(
+        "edition_id", "competition_id", "edition_year", "reported_attendance",
+        F.col("matches_played").alias("reported_matches"),
+        F.when(F.col("matches_played") > 0, F.col("reported_attendance") / F.col("matches_played"))
+        .alias("reported_per_match"),
+        "counted_attendance", attended.alias("attended_matches"),
+        F.when(attended > 0, F.col("counted_attendance") / attended).alias("counted_per_match"))
+
+
 def edition_totals_check(editions: DataFrame, current: DataFrame) -> DataFrame:
     """Reported goals and match counts of each edition against its match reports."""
     counted = current.groupBy("competition_id", "edition_year").agg(
@@ -213,3 +237,19 @@ ranked AS (
 SELECT competition_id, team_initials, min(edition_year) AS first_year, max(edition_year) AS last_year,
   count(*) AS editions
 FROM ranked GROUP BY competition_id, team_initials, island"""
+
+EDITION_ATTENDANCE_SQL = f"""WITH {CURRENT_MATCHES_CTE},
+parsed AS (""" + ATTENDANCE_PARSED_SQL + """),
+counted AS (
+  SELECT competition_id, edition_year, CAST(sum(attendance) AS BIGINT) AS counted_attendance,
+    count(attendance) AS attended_matches
+  FROM current_matches GROUP BY competition_id, edition_year
+)
+SELECT e.edition_id, e.competition_id, e.edition_year, p.attendance_total AS reported_attendance,
+  e.matches_played AS reported_matches,
+  CASE WHEN e.matches_played > 0 THEN p.attendance_total / e.matches_played END AS reported_per_match,
+  c.counted_attendance, coalesce(c.attended_matches, 0) AS attended_matches,
+  CASE WHEN coalesce(c.attended_matches, 0) > 0 THEN c.counted_attendance / c.attended_matches END
+    AS counted_per_match
+FROM editions e JOIN parsed p ON p.edition_id = e.edition_id
+LEFT JOIN counted c ON c.competition_id = e.competition_id AND c.edition_year = e.edition_year"""
