@@ -242,6 +242,11 @@ def event_tokens(spark: SparkSession, root: str) -> DataFrame:
     return ev.event_tokens(Tables(spark, root).appearances)
 
 
+def distinct_events(spark: SparkSession, root: str) -> DataFrame:
+    c = Context(spark, root)
+    return ev.distinct_events(c.t.appearances, c.sides())
+
+
 def edition_scorers(spark: SparkSession, root: str) -> DataFrame:
     """Written as the transformed scorer table."""
     return pipe.publish(pipe.lake_for(spark, root), Context(spark, root).edition_scorers(),

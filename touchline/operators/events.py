@@ -121,6 +121,20 @@ def edition_scorers(appearances: DataFrame, sides: DataFrame, editions: DataFram
     return totals.withColumn("ranking", F.dense_rank().over(order))
 
 
+def distinct_events(appearances: DataFrame, sides: DataFrame) -> DataFrame:
+    """Event tokens tied to their match side, each distinct row once.
+
+    One row per distinct (match_id, team_initials, raw player_name, event,
+    token) with goal flags, and the competition, year and raw team name of
+    the side (NULL when no side of a cleaned match has that match id and
+    team code). A token written twice in one event string appears once. The
+    side keys are deduplicated before the join, so the join adds no repeats.
+    """
+    side_keys = sides.select(F.col("wc_match_id").alias("match_id"), "team_initials", "competition_id", "wc_year",
+                             "team_name").distinct()
+    return event_tokens(appearances).distinct().join(side_keys, ["match_id", "team_initials"], "left")
+
+
 def dense_rank_desc(df: DataFrame, value: str, out: str) -> DataFrame:
     """Global dense rank by ``value`` descending, without a single-partition sort.
 
@@ -482,3 +496,9 @@ SELECT s.match_id, s.side, s.team_initials, s.reported_goals, coalesce(p.g, 0) A
 FROM sides s
 LEFT JOIN per_side p ON p.match_id = s.match_id AND p.team_initials = s.team_initials
 LEFT JOIN per_side o ON o.match_id = s.match_id AND o.team_initials = s.opponent"""
+
+DISTINCT_EVENTS_SQL = f"""WITH {DISTINCT_MATCHES_CTE}, {MATCH_SIDES_CTE}
+SELECT DISTINCT t.match_id, t.team_initials, t.player_name, t.event, t.token, t.goal, t.goal_penalty,
+  s.competition_id, s.wc_year, s.team_name
+FROM ({EVENT_TOKENS_SQL}) t
+LEFT JOIN match_sides s ON s.wc_match_id = t.match_id AND s.team_initials = t.team_initials"""
