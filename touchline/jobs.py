@@ -147,12 +147,12 @@ def current_match_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_team_editions(spark: SparkSession, root: str) -> DataFrame:
-    """Replay match reports in quarterly loaded_at batches into the team table."""
+    """Replay match reports in yearly loaded_at batches into the team table."""
     c = Context(spark, root)
     lake = pipe.lake_for(spark, root)
     job = inc.IncrementalTeamEditions(spark, pipe.Lake(spark, f"{lake.root}/incremental"), c.t.editions, c.repair)
     reports = c.t.match_reports
-    return job.run(reports, inc.monthly_boundaries(reports, 3))
+    return job.run(reports, inc.monthly_boundaries(reports, 12))
 
 
 def match_sides(spark: SparkSession, root: str) -> DataFrame:
