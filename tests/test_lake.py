@@ -70,3 +70,14 @@ def test_validation_splits_every_row_once(spark, data_dir):
     bad = jobs.quarantine_appearances(spark, root).count()
     good = lake.read("validated/appearances").count()
     assert good + bad == jobs.Tables(spark, root).appearances.count()
+
+
+def test_edition_summary_is_published_unchanged(spark, data_dir):
+    from touchline import jobs
+
+    root = f"{data_dir}/sf0.001"
+    written = jobs.edition_summary(spark, root)
+    lake = jobs.pipe.lake_for(spark, root)
+    published = lake.read("outputs/edition_summary")
+    assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, published.collect()), key=repr)
+    assert lake.read("transformed/edition_summary").count() == written.count()
