@@ -81,3 +81,22 @@ def test_edition_summary_is_published_unchanged(spark, data_dir):
     published = lake.read("outputs/edition_summary")
     assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, published.collect()), key=repr)
     assert lake.read("transformed/edition_summary").count() == written.count()
+
+
+def test_compaction_keeps_results_and_skips_replays(spark):
+    from pyspark.sql import functions as F
+
+    table = BatchTable(_lake(spark), "c")
+    schema = "k string, v long"
+    total = lambda df: {r.k: r.v for r in df.groupBy("k").agg(F.sum("v").alias("v")).collect()}
+    resolve = lambda df: df.groupBy("k").agg(F.sum("v").cast("long").alias("v"))
+    table.append(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    table.append(spark.createDataFrame([("a", 3)], schema), 1)
+    before = total(table.read(schema))
+    assert table.compact(schema, resolve)
+    assert total(table.read(schema)) == before and table.pending() == 0
+    # A batch replayed after compaction is not applied again; a new one is.
+    assert not table.append(spark.createDataFrame([("a", 3)], schema), 1)
+    assert table.append(spark.createDataFrame([("b", 5)], schema), 2)
+    assert total(table.read(schema)) == {"a": 4, "b": 7}
+    assert table.compact(schema, resolve) and total(table.read(schema)) == {"a": 4, "b": 7}

@@ -39,6 +39,8 @@ TEAM_TABLE = "curated/team_editions"
 PROGRESS = "curated/batch_progress"
 
 EDITION_KEY = ["competition_id", "edition_year"]
+# Committed batches of match versions after which they are compacted.
+COMPACT_AFTER = 64
 
 
 def merge_current(curated: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -146,6 +148,8 @@ class IncrementalTeamEditions:
             self.apply(match_reports.where(cond), number, upper)
             number += 1
             lower = upper
+        if self.versions.pending() > COMPACT_AFTER:
+            self.versions.compact(MATCH_REPORTS, mt.current_match_reports)
         if not self.lake.exists(TEAM_TABLE):
             return self.spark.createDataFrame([], tm.team_editions(mt.match_sides(self.current()), self.editions,
                                                                    self.repair).schema)

@@ -85,6 +85,7 @@ class Lake:
 
 
 _BATCH_PREFIX = "batch="
+_COMPACT_PREFIX = "compacted="
 
 
 class BatchTable:
@@ -94,7 +95,14 @@ class BatchTable:
     already has a committed folder is skipped, so a batch replayed after a
     restart is not applied twice; a batch that failed before committing left
     no visible files and is simply written again. Readers see the union of
-    all committed batches and resolve it (latest version, sums) themselves.
+    the committed batches and resolve it (latest version, sums) themselves.
+
+    ``compact`` writes the resolved rows of all batches up to some id as one
+    committed ``compacted=<id>`` folder; readers then take the newest
+    compacted folder plus the batches after it. Because every resolution
+    used here (latest version, sums, distinct) gives the same answer over a
+    resolved base as over the raw batches, compaction never changes a result;
+    it only bounds the number of folders and small files.
     """
 
     def __init__(self, lake: Lake, name: str):
@@ -102,7 +110,7 @@ class BatchTable:
         self.spark = lake.spark
         self.path = lake.path(name)
 
-    def _committed(self) -> list[str]:
+    def _committed(self, prefix: str = _BATCH_PREFIX) -> list[str]:
         fs, jpath = _fs(self.spark, self.path)
         if not fs.exists(jpath):
             return []
@@ -110,25 +118,64 @@ class BatchTable:
         out = []
         for status in fs.listStatus(jpath):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_BATCH_PREFIX):
+            if status.isDirectory() and name.startswith(prefix):
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
                     out.append(name)
         return sorted(out)
 
+    @staticmethod
+    def _id(name: str, prefix: str) -> int:
+        return int(name[len(prefix):].split("-")[0])
+
     def committed_batch_ids(self) -> set[int]:
-        return {int(n[len(_BATCH_PREFIX):].split("-")[0]) for n in self._committed()}
+        return {self._id(n, _BATCH_PREFIX) for n in self._committed()}
+
+    def _base(self) -> tuple[str | None, int]:
+        """Newest committed compacted folder and the last batch id it covers (-1 without one)."""
+        compacted = self._committed(_COMPACT_PREFIX)
+        if not compacted:
+            return None, -1
+        newest = max(compacted, key=lambda n: self._id(n, _COMPACT_PREFIX))
+        return newest, self._id(newest, _COMPACT_PREFIX)
 
     def append(self, df: DataFrame, batch_id: int) -> bool:
         """Write ``df`` as batch ``batch_id`` unless that batch is already committed."""
-        if batch_id in self.committed_batch_ids():
+        if batch_id in self.committed_batch_ids() or batch_id <= self._base()[1]:
             return False
         target = f"{self.path}/{_BATCH_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(target)
         return True
 
+    def _paths(self, last: int | None = None) -> list[str]:
+        base, upto = self._base()
+        paths = [f"{self.path}/{base}"] if base else []
+        for n in self._committed():
+            batch = self._id(n, _BATCH_PREFIX)
+            if batch > upto and (last is None or batch <= last):
+                paths.append(f"{self.path}/{n}")
+        return paths
+
+    def pending(self) -> int:
+        """Number of committed batches not yet covered by a compacted folder."""
+        return len(self._paths()) - (1 if self._base()[0] else 0)
+
     def read(self, schema) -> DataFrame:
-        """All committed batches (an empty frame of ``schema`` when there are none)."""
-        paths = [f"{self.path}/{n}" for n in self._committed()]
+        """The newest compacted rows plus later batches (empty frame of ``schema`` without any)."""
+        paths = self._paths()
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
+
+    def compact(self, schema, resolve) -> bool:
+        """Write ``resolve(rows)`` of everything committed so far as a compacted folder."""
+        ids = self.committed_batch_ids()
+        _, upto = self._base()
+        last = max(ids) if ids else -1
+        if last <= upto:
+            return False
+        # Exactly the base and the batches up to ``last``, even if more land meanwhile.
+        rows = self.spark.read.schema(schema).parquet(*self._paths(last))
+        target = f"{self.path}/{_COMPACT_PREFIX}{last:012d}-{uuid.uuid4().hex[:8]}"
+        resolve(rows).select(*[f.name for f in self.spark.createDataFrame([], schema).schema.fields]).write.mode(
+            "errorifexists").parquet(target)
+        return True

@@ -45,6 +45,16 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
 
+# Committed micro-batches after which a batch table is compacted.
+COMPACT_AFTER = 64
+
+
+def compact_if_due(table: BatchTable, schema, resolve, after: int = COMPACT_AFTER) -> None:
+    """Compact ``table`` once more than ``after`` batches are pending."""
+    if table.pending() > after:
+        table.compact(schema, resolve)
+
+
 def run(stream: DataFrame, checkpoint: str, handler) -> None:
     """Run ``handler(batch_df, batch_id)`` over all input available now, then stop.
 
@@ -68,7 +78,7 @@ def current_from_versions(lake: Lake) -> DataFrame:
 
 
 def stream_current_matches(spark: SparkSession, feed: str, lake: Lake, checkpoint: str,
-                           max_files: int | None = None) -> DataFrame:
+                           max_files: int | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Maintain the latest version of every match from the match-report feed."""
     versions = match_versions(lake)
 
@@ -76,13 +86,14 @@ def stream_current_matches(spark: SparkSession, feed: str, lake: Lake, checkpoin
         versions.append(mt.current_match_reports(batch), batch_id)
 
     run(read_feed(spark, feed, "match_reports", max_files), checkpoint, handle)
+    compact_if_due(versions, MATCH_REPORTS, mt.current_match_reports, compact_after)
     return current_from_versions(lake).select(*STREAM_MATCH_COLUMNS)
 
 
 # --- live group tables --------------------------------------------------------------
 
 def stream_live_standings(spark: SparkSession, feed: str, lake: Lake, checkpoint: str,
-                          max_files: int | None = None) -> DataFrame:
+                          max_files: int | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Group tables kept up to date from the match-report feed.
 
     Each batch adds its match versions; the standings of the editions it
@@ -110,6 +121,7 @@ def stream_live_standings(spark: SparkSession, feed: str, lake: Lake, checkpoint
         batch.unpersist()
 
     run(read_feed(spark, feed, "match_reports", max_files), checkpoint, handle)
+    compact_if_due(versions, MATCH_REPORTS, mt.current_match_reports, compact_after)
     return lake.read(STANDINGS)
 
 
@@ -119,8 +131,13 @@ def _tally_schema():
     return "match_id bigint, team_initials string, player_name string, goals bigint, penalty_goals bigint"
 
 
+def _sum_tallies(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("match_id", "team_initials", "player_name").agg(
+        F.sum("goals").cast("long").alias("goals"), F.sum("penalty_goals").cast("long").alias("penalty_goals"))
+
+
 def stream_player_goal_tally(spark: SparkSession, feed: str, lake: Lake, checkpoint: str,
-                             max_files: int | None = None) -> DataFrame:
+                             max_files: int | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Goals per (match, team, player) from the appearance feed, repeats ignored.
 
     Repeated rows are dropped by streaming deduplication, whose seen-row state
@@ -140,16 +157,22 @@ def stream_player_goal_tally(spark: SparkSession, feed: str, lake: Lake, checkpo
         tallies.append(part, batch_id)
 
     run(keyed, checkpoint, handle)
-    parts = tallies.read(_tally_schema())
-    return parts.groupBy("match_id", "team_initials", "player_name").agg(
-        F.sum("goals").cast("long").alias("goals"), F.sum("penalty_goals").cast("long").alias("penalty_goals")).where(
-        F.col("goals") > 0)
+    compact_if_due(tallies, _tally_schema(), _sum_tallies, compact_after)
+    return _sum_tallies(tallies.read(_tally_schema())).where(F.col("goals") > 0)
 
 
 # --- landing counts per hour ---------------------------------------------------------
 
+_COUNT_PARTS = "source string, window_start timestamp_ntz, match_id bigint, row_count bigint"
+
+
+def _sum_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("source", "window_start", "match_id").agg(F.sum("row_count").cast("long").alias("row_count"))
+
+
 def stream_landing_counts(spark: SparkSession, match_feed: str, appearance_feed: str, lake: Lake,
-                          checkpoint: str, max_files: int | None = None) -> DataFrame:
+                          checkpoint: str, max_files: int | None = None,
+                          compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Rows and distinct match ids landed per source and hour of ``loaded_at``.
 
     Each batch appends (source, hour, match_id, rows) partials; the final
@@ -171,7 +194,8 @@ def stream_landing_counts(spark: SparkSession, match_feed: str, appearance_feed:
         parts.append(part, batch_id)
 
     run(feeds, checkpoint, handle)
-    table = parts.read("source string, window_start timestamp_ntz, match_id bigint, row_count bigint")
+    compact_if_due(parts, _COUNT_PARTS, _sum_counts, compact_after)
+    table = parts.read(_COUNT_PARTS)
     out = table.groupBy("source", "window_start").agg(
         F.sum("row_count").cast("long").alias("row_count"), F.countDistinct("match_id").alias("distinct_match_ids"))
     return out.select("source", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
@@ -181,7 +205,7 @@ def stream_landing_counts(spark: SparkSession, match_feed: str, appearance_feed:
 # --- appearances landed without repeats --------------------------------------------------
 
 def stream_distinct_appearances(spark: SparkSession, feed: str, lake: Lake, checkpoint: str,
-                                max_files: int | None = None) -> DataFrame:
+                                max_files: int | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Land the appearance feed with exact repeats removed.
 
     Streaming deduplication over all ten columns keeps the seen rows in the
@@ -196,4 +220,5 @@ def stream_distinct_appearances(spark: SparkSession, feed: str, lake: Lake, chec
         landed.append(batch, batch_id)
 
     run(distinct, checkpoint, handle)
+    compact_if_due(landed, APPEARANCES, lambda rows: rows.distinct(), compact_after)
     return landed.read(APPEARANCES)
