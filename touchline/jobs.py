@@ -97,37 +97,45 @@ def edition_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def titles_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Titles per competition and canonical winner; in-progress editions count under NULL."""
     return ed.titles_per_country(Context(spark, root).summary())
 
 
 def title_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive titles of one canonical winner in a competition."""
     return ed.title_runs(Context(spark, root).summary())
 
 
 def edition_gap_years(spark: SparkSession, root: str) -> DataFrame:
+    """Years since the previous edition of the same competition."""
     return ed.edition_gap_years(Tables(spark, root).editions)
 
 
 def attendance_parsed(spark: SparkSession, root: str) -> DataFrame:
+    """Edition attendance text with dot thousands separators read as a whole number."""
     return ed.attendance_parsed(Tables(spark, root).editions)
 
 
 def edition_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Reported crowd of each edition against the crowds of its current match reports."""
     c = Context(spark, root)
     return ed.edition_attendance(c.t.editions, c.current())
 
 
 def edition_totals_check(spark: SparkSession, root: str) -> DataFrame:
+    """Reported goals and match counts of each edition against its current match reports."""
     c = Context(spark, root)
     return ed.edition_totals_check(c.t.editions, c.current())
 
 
 def competition_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One line per competition: editions, completed editions, champions, matches and goals."""
     c = Context(spark, root)
     return ed.competition_summary(c.t.competitions, c.t.editions, c.summary(), c.current())
 
 
 def appearance_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive editions in which a team played at least one match."""
     c = Context(spark, root)
     return ed.appearance_streaks(c.current(), c.summary())
 
@@ -135,6 +143,7 @@ def appearance_streaks(spark: SparkSession, root: str) -> DataFrame:
 # --- match tables ---------------------------------------------------------------
 
 def distinct_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed match reports, one row per distinct version (loaded_at ignored)."""
     return Context(spark, root).distinct_matches()
 
 
@@ -156,60 +165,74 @@ def incremental_team_editions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_sides(spark: SparkSession, root: str) -> DataFrame:
+    """A home and an away row per cleaned match, with stage rank, result and tie-break result."""
     return Context(spark, root).sides()
 
 
 def stage_label_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every stage label seen with its rank and match counts; unknown labels get no rank."""
     return mt.stage_label_audit(Context(spark, root).distinct_matches())
 
 
 def repaired_team_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each (team name, code) pair of the match reports with its repaired name and row count."""
     c = Context(spark, root)
     return pl.repaired_team_names(mt.team_name_pairs(c.t.match_reports), c.repair)
 
 
 def group_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Group tables per edition and group from the current match reports."""
     return mt.group_standings(Context(spark, root).current())
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """All-time record of every pair of teams that have met."""
     return mt.head_to_head(Context(spark, root).current())
 
 
 def team_all_time_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's editions, matches, wins, draws, losses and goals over all competitions."""
     return mt.team_all_time_records(Context(spark, root).current())
 
 
 def comeback_wins(spark: SparkSession, root: str) -> DataFrame:
+    """Matches won by the side that trailed at half-time."""
     return mt.comeback_wins(Context(spark, root).current())
 
 
 def scoreline_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """How often each final score occurs per competition, higher score first."""
     return mt.scoreline_frequencies(Context(spark, root).current())
 
 
 def stadium_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Matches, total, average and largest crowds per venue."""
     return mt.stadium_attendance(Context(spark, root).current())
 
 
 def goals_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Goals and matches by competition, edition and stage, with subtotals and a grand total."""
     return mt.goals_rollup(Context(spark, root).current())
 
 
 def knockout_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """How each level match was decided (extra time or penalties), read from the win-conditions text."""
     return mt.knockout_decisions(Context(spark, root).current())
 
 
 def landing_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes between kick-off and landing of each current match report."""
     return mt.landing_lag(Context(spark, root).current())
 
 
 def host_advantage(spark: SparkSession, root: str) -> DataFrame:
+    """Win rates of host sides against all other sides, per competition."""
     c = Context(spark, root)
     return mt.host_advantage(c.current(), c.t.editions)
 
 
 def team_rolling_form(spark: SparkSession, root: str) -> DataFrame:
+    """Points from each team's last five matches, this one included."""
     return mt.team_rolling_form(Context(spark, root).current())
 
 
@@ -217,10 +240,12 @@ def team_rolling_form(spark: SparkSession, root: str) -> DataFrame:
 
 def team_editions(spark: SparkSession, root: str) -> DataFrame:
     """Written as the transformed team table."""
-    return pipe.publish(pipe.lake_for(spark, root), Context(spark, root).team_editions(), f"{pipe.TRANSFORMED}/team_editions")
+    teams = Context(spark, root).team_editions()
+    return pipe.publish(pipe.lake_for(spark, root), teams, f"{pipe.TRANSFORMED}/team_editions")
 
 
 def final_stage_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Per repaired team name, how many editions ended at each stage."""
     return tm.final_stage_matrix(Context(spark, root).team_editions())
 
 
@@ -232,6 +257,7 @@ def champion_followup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def champion_next_appearance(spark: SparkSession, root: str) -> DataFrame:
+    """For each champion, the next edition it actually played and how it did there."""
     c = Context(spark, root)
     return tm.champion_next_appearance(c.team_editions(), c.summary(), c.repair)
 
@@ -239,10 +265,12 @@ def champion_next_appearance(spark: SparkSession, root: str) -> DataFrame:
 # --- player events ----------------------------------------------------------------
 
 def event_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """One row per token of each keyed appearance's event string, classified as goal / penalty goal."""
     return ev.event_tokens(Tables(spark, root).appearances)
 
 
 def distinct_events(spark: SparkSession, root: str) -> DataFrame:
+    """Event tokens tied to their match side, each distinct row once; the input of the scorer sums."""
     c = Context(spark, root)
     return ev.distinct_events(c.t.appearances, c.sides())
 
@@ -260,53 +288,64 @@ def career_scorers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_scorer_per_edition(spark: SparkSession, root: str) -> DataFrame:
+    """The leading scorer or scorers of each edition, ties kept."""
     return ev.top_scorer_per_edition(Context(spark, root).edition_scorers())
 
 
 def top_scorers_per_competition(spark: SparkSession, root: str) -> DataFrame:
+    """The ten leading scorers of each competition, ties at the boundary kept."""
     return ev.top_scorers_per_competition(Context(spark, root).edition_scorers())
 
 
 def fastest_goals(spark: SparkSession, root: str) -> DataFrame:
+    """The earliest goals of each competition, a top ten with ties kept."""
     c = Context(spark, root)
     return ev.fastest_goals(c.t.appearances, c.current())
 
 
 def hat_tricks(spark: SparkSession, root: str) -> DataFrame:
+    """Matches in which a player scored three or more goals, with the minutes."""
     c = Context(spark, root)
     return ev.hat_tricks(c.t.appearances, c.current())
 
 
 def penalty_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Penalties scored and missed per team code, with the conversion rate."""
     return ev.penalty_conversion(Tables(spark, root).appearances)
 
 
 def discipline_by_team(spark: SparkSession, root: str) -> DataFrame:
+    """Cautions and dismissals per team and edition."""
     c = Context(spark, root)
     return ev.discipline_by_team(c.t.appearances, c.current())
 
 
 def player_discipline(spark: SparkSession, root: str) -> DataFrame:
+    """Cards per team code and repaired player name."""
     c = Context(spark, root)
     return ev.player_discipline(c.t.appearances, c.repair)
 
 
 def bench_goals(spark: SparkSession, root: str) -> DataFrame:
+    """Goals by starters, by substitutes and by others, per competition."""
     c = Context(spark, root)
     return ev.bench_goals(c.t.appearances, c.current())
 
 
 def goals_by_minute_band(spark: SparkSession, root: str) -> DataFrame:
+    """Goals per fifteen-minute band of the match, per competition."""
     c = Context(spark, root)
     return ev.goals_by_minute_band(c.t.appearances, c.current())
 
 
 def referee_card_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Matches, cards, goals and seasons per referee."""
     c = Context(spark, root)
     return ev.referee_card_rates(c.current(), c.t.appearances)
 
 
 def match_goal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each side's reported score against the goals in its players' event strings."""
     c = Context(spark, root)
     return ev.match_goal_reconciliation(c.current(), c.t.appearances)
 
@@ -314,26 +353,31 @@ def match_goal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 # --- players and coaches ------------------------------------------------------------
 
 def repaired_player_names(spark: SparkSession, root: str) -> DataFrame:
+    """Each (player name, team code) pair with its repaired name."""
     c = Context(spark, root)
     return pl.repaired_player_names(c.t.appearances, c.repair)
 
 
 def most_capped_players(spark: SparkSession, root: str) -> DataFrame:
+    """Matches played (started or came on) per team and repaired player, ranked."""
     c = Context(spark, root)
     return pl.most_capped_players(c.t.appearances, c.repair)
 
 
 def player_career_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last year, editions and matches of each player for a team."""
     c = Context(spark, root)
     return pl.player_career_span(c.t.appearances, c.current(), c.repair)
 
 
 def coach_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each coach's results with each team."""
     c = Context(spark, root)
     return pl.coach_records(c.t.appearances, c.current())
 
 
 def coach_tenures(spark: SparkSession, root: str) -> DataFrame:
+    """Spells of a coach in charge of a team: runs of consecutive matches."""
     c = Context(spark, root)
     return pl.coach_tenures(c.t.appearances, c.current())
 
@@ -371,47 +415,57 @@ def orphan_appearances(spark: SparkSession, root: str) -> DataFrame:
 # --- graphs and ratings ---------------------------------------------------------------
 
 def opponent_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of team codes linked by having played each other, directly or through others."""
     return gr.opponent_components(Context(spark, root).current())
 
 
 def team_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of teams on the graph where losing passes credit to the winner."""
     return gr.team_pagerank(Context(spark, root).current())
 
 
 def team_elo_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's Elo rating after replaying all matches in kick-off order."""
     return rt.team_elo_ratings(Context(spark, root).current(), pipe.lake_for(spark, root))
 
 
 def elo_upsets(spark: SparkSession, root: str) -> DataFrame:
+    """Matches won by the side rated lower going into the match."""
     return rt.elo_upsets(Context(spark, root).current(), pipe.lake_for(spark, root))
 
 
 # --- estimates and samples ------------------------------------------------------------
 
 def approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct players per competition (within 5%), with exact matched row counts."""
     c = Context(spark, root)
     return sk.approx_distinct_players(c.t.appearances, c.current())
 
 
 def approx_attendance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median and 90th percentile match attendance per competition."""
     return sk.approx_attendance_quantiles(Context(spark, root).current())
 
 
 def heavy_hitter_scorers(spark: SparkSession, root: str) -> DataFrame:
+    """The top twenty scorers overall, ties at the boundary kept."""
     return sk.heavy_hitter_scorers(Tables(spark, root).appearances)
 
 
 def match_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible one-percent sample of current matches, independent per match."""
     return sk.match_sample(Context(spark, root).current())
 
 
 # --- models ------------------------------------------------------------------------------
 
 def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    """Home win / draw / away win probabilities for matches from 2018 on, from pre-match ratings."""
     return ml.match_outcome_model(Context(spark, root).current(), pipe.lake_for(spark, root))
 
 
 def goal_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a starting player scores, from earlier matches only."""
     c = Context(spark, root)
     return ml.goal_propensity_model(c.t.appearances, c.current())
 
@@ -419,14 +473,17 @@ def goal_propensity_model(spark: SparkSession, root: str) -> DataFrame:
 # --- bracket and name checks ----------------------------------------------------------------
 
 def knockout_bracket_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each knockout side came through the previous round, and the final against the podium."""
     c = Context(spark, root)
     return br.knockout_bracket_check(c.current(), c.t.editions)
 
 
 def player_name_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of raw spellings of one player within a team code."""
     return nm.player_name_clusters(Tables(spark, root).appearances)
 
 
 def name_rule_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed exact repair rules for damaged names that no existing rule repairs."""
     c = Context(spark, root)
     return nm.name_rule_suggestions(c.t.appearances, c.t.match_reports, c.t.editions, c.repair)
