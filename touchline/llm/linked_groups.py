@@ -9,9 +9,19 @@ from touchline.session import checkpoint_dir
 
 
 def kept(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and go on from there."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the session's shared checkpoint folder and go on from there.
+
+    A checkpoint also takes along what the optimizer has inferred about its columns. In a loop that
+    grows with each step until planning takes longer than the work, so inference is off meanwhile.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    infer = spark.conf.get("spark.sql.constraintPropagation.enabled")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.constraintPropagation.enabled", infer)
 
 
 def linked_groups(links: DataFrame) -> DataFrame:

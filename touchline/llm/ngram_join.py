@@ -7,8 +7,8 @@ fragment, each in its own row, and the partial overlaps of a pair are summed.
 Which pairs are compared follows from the order: sets as similar as asked for share an n-gram
 among the first few of both, their prefixes. Groups of near copies can be huge, so pairs
 are not formed within them at once. Every set is first compared with one other
-set that it shares most prefix n-grams with, in rounds, until no round finds a
-link; what has been linked is one group by then. Only pairs of different groups that still share a
+set that it shares most prefix n-grams with, in rounds, until a round links little
+more; most near copies are in one group by then. Pairs of different groups that still share a
 prefix n-gram are left, and all of those are compared.
 
 Documents with equal sets are one node throughout. A node is known by a 64-bit hash of its set.
@@ -108,12 +108,12 @@ def _links(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     return total.where(100 * F.col("overlap") >= percent * (F.col("sizes") - F.col("overlap"))).select("a", "b")
 
 
-def _similar_links(prefixes: DataFrame, fragments: DataFrame, percent: int) -> DataFrame | None:
+def _similar_links(prefixes: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """Links that connect all sets which any similar pairs connect."""
     def near_size(a: str, b: str):
         return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
-    open_grams, found, turn = prefixes.withColumn("root", F.col("node")), None, 0
+    open_grams, found, n_found, turn = prefixes.withColumn("root", F.col("node")), None, 0, 0
     while True:
         # Grams whose sets are not one group yet, each with one of its sets, another one each turn.
         chosen = open_grams.groupBy("gram").agg(
@@ -127,12 +127,14 @@ def _similar_links(prefixes: DataFrame, fragments: DataFrame, percent: int) -> D
             .groupBy("a", "size_a").agg(F.max(F.struct("common", "b", "size_b")).alias("best")) \
             .select("a", "size_a", "best.b", "best.size_b")
         new = kept(_links(tries, fragments, percent))
-        if not new.limit(1).count():
-            break
+        n_new = new.count()
         found = new if found is None else found.unionByName(new)
+        n_found += n_new
         roots = linked_groups(found)
         open_grams = open_grams.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         turn += 1
+        if 10 * n_new <= n_found:
+            break
     # What is left: pairs of different groups. The largest group of a gram is never paired with itself.
     largest = open_grams.groupBy("gram", "root").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("gram").agg(F.max(F.struct("n", "root")).alias("main")).select("gram", F.col("main.root").alias("main"))
@@ -149,7 +151,7 @@ def _similar_links(prefixes: DataFrame, fragments: DataFrame, percent: int) -> D
     most = F.col("common") + F.least("last.rest_a", "last.rest_b")
     pairs = common.where(100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)).select("a", "size_a", "b", "size_b")
     rest = _links(pairs, fragments, percent)
-    return rest if found is None else found.unionByName(rest)
+    return found.unionByName(rest)
 
 
 def link_similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
