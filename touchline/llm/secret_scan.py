@@ -136,3 +136,26 @@ def spelled(secrets: Column) -> Column:
     """``kind:start:end`` of each secret, comma-joined."""
     names = F.array(*(F.lit(k) for k in KINDS))
     return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+
+
+def redact(docs: DataFrame, false_discovery: float = 0.05) -> DataFrame:
+    """``docs`` with all their columns, each secret in ``text`` replaced by its kind in brackets; ``n_chars``, if there, is brought up to date.
+
+    Of overlapping secrets the first one's kind stands for all. A NULL text stays NULL.
+    """
+    others = tuple(c for c in docs.columns if c != "doc_id")
+    found = find_secrets(docs, false_discovery, carry=others)
+    names = F.array(*(F.lit(f"[{k}]") for k in KINDS))
+
+    def step(state: Column, s: Column) -> Column:
+        fresh = s["start"] >= state["at"]
+        gap = F.substring("text", state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
+                        F.when(fresh, F.concat(state["text"], gap, F.element_at(names, s["kind"] + 1))).otherwise(state["text"]).alias("text"))
+
+    clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+                        lambda state: F.concat(state["text"], F.substring("text", state["at"] + 1, F.length("text"))))
+    found = found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return found.select(docs.columns)
