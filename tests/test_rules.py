@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions import football as fb
-from touchline.functions.rules import Rule, RuleSet, question_mark_fallback
+from touchline.functions.rules import NameRepair, Rule, RuleSet, question_mark_fallback
 from touchline.operators import matches as mt
 
 
@@ -104,3 +104,25 @@ def test_rule_strategies_agree_and_respect_priority(spark):
     padded = RuleSet(RULES + [Rule(100 + i, "exact", f"zz{i}", "x", None) for i in range(40)], question_mark_fallback)
     joined = {(r.name, r.ti): r.out for r in padded.apply(df, "name", "ti", "out").collect()}
     assert joined == expected
+
+
+@pytest.mark.parametrize("more", [0, 50])
+def test_same_repairs_with_few_and_many_rules(spark, more):
+    """Missing team codes and tied priorities give one repaired row each, however many rules there are."""
+    rules = [(1, "team", "exact", "Norlnd", "Norland", None, 5), (2, "team", "prefix", "Norl", "other", None, 5),
+             (3, "team", "exact", "Rvland", "Reveland", "RVL", 6)]
+    rules += [(10 + i, "team", "exact", f"unused {i}", "x", None, 5) for i in range(more)]
+    table = spark.createDataFrame(rules, "rule_id long, target string, match_kind string, pattern string, replacement string, team_initials string, priority int")
+    names = spark.createDataFrame([("Norlnd", None), ("Norlnd", "NRL"), ("Rvland", None), ("Rvland", "RVL"), (None, "RVL")], "name string, code string")
+    found = NameRepair(table).team(names, "name", "code", "repaired").collect()
+    assert sorted((str(r.name), str(r.code), r.repaired) for r in found if r.name) == [
+        ("Norlnd", "NRL", "Norland"), ("Norlnd", "None", "Norland"), ("Rvland", "None", "Rvland"), ("Rvland", "RVL", "Reveland")]
+    assert len(found) == 5
+
+
+def test_long_chain_is_one_component(spark):
+    from touchline.operators.graphs import connected_components
+
+    nodes = spark.range(30).select(F.format_string("%03d", "id").alias("node"))
+    links = spark.range(29).select(F.explode(F.array(F.format_string("%03d", "id"), F.format_string("%03d", F.col("id") + 1))).alias("node"), F.col("id").alias("key"))
+    assert {r.component for r in connected_components(nodes, links).collect()} == {"000"}

@@ -120,7 +120,7 @@ def token_minute(token: Column) -> Column:
 
 # English three-letter month names in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
-_KICKOFF = r"^([0-9]{1,2}) (" + "|".join(MONTHS) + r") ([0-9]{4}) - ([0-9]{1,2}):([0-9]{2})$"
+_KICKOFF = r"^([0-9]{1,2}) (" + "|".join(MONTHS) + r") ([0-9]{4}) - ([0-9]{1,2}):([0-9]{2})\z"
 
 
 def kickoff_timestamp(kickoff: Column) -> Column:

@@ -21,9 +21,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rules of one target that may be compiled into an expression.
-MAX_RULES = 10_000
-
 PLAYER = "player"
 TEAM = "team"
 CANONICAL = "canonical"
@@ -38,30 +35,23 @@ class Rule:
     team_initials: str | None
 
 
-def load_rule_sets(name_fixes: DataFrame, targets: list[str], max_rules: int = MAX_RULES) -> dict[str, list[Rule]]:
-    """The rules of each target, ordered by priority, read in one pass with a checked size."""
+def load_rule_sets(name_fixes: DataFrame, targets: list[str]) -> dict[str, list[Rule]]:
+    """The rules of each target, ordered by priority, read in one pass. The rule table is configuration and doesn't grow with the data."""
     rows = (
-        name_fixes.where(F.col("target").isin(*targets))
+        name_fixes.where(F.col("target").isin(*targets) & F.col("pattern").isNotNull())
         .select("target", "priority", "rule_id", "match_kind", "pattern", "replacement", "team_initials")
         .orderBy(F.col("priority").asc_nulls_last(), F.col("rule_id").asc_nulls_last())
-        .limit(max_rules * len(targets) + 1)
         .collect()
     )
     out: dict[str, list[Rule]] = {t: [] for t in targets}
     for r in rows:
-        if r["pattern"] is not None:
-            out[r["target"]].append(Rule(r["priority"], r["match_kind"], r["pattern"], r["replacement"],
-                                         r["team_initials"]))
-    for target, rules in out.items():
-        if len(rules) > max_rules or len(rows) > max_rules * len(targets):
-            raise ValueError(
-                f"more than {max_rules} '{target}' rules; the rule table is expected to be small configuration")
+        out[r["target"]].append(Rule(r["priority"], r["match_kind"], r["pattern"], r["replacement"], r["team_initials"]))
     return out
 
 
-def load_rules(name_fixes: DataFrame, target: str, max_rules: int = MAX_RULES) -> list[Rule]:
-    """The rules of one target, ordered by priority, with a checked size."""
-    return load_rule_sets(name_fixes, [target], max_rules)[target]
+def load_rules(name_fixes: DataFrame, target: str) -> list[Rule]:
+    """The rules of one target, ordered by priority."""
+    return load_rule_sets(name_fixes, [target])[target]
 
 
 def _condition(rule: Rule, value: Column, initials: Column | None) -> Column | None:
@@ -100,81 +90,61 @@ def question_mark_fallback(value: Column) -> Column:
     return F.replace(value, F.lit("?"), F.lit("C"))
 
 
-# Rule sets at most this long are applied as one CASE expression; longer ones
-# are matched through a broadcast hash join on distinct values.
-INLINE_RULES = 32
-
-
 class RuleSet:
     """One target's ordered rules and the two ways of applying them."""
 
     def __init__(self, rules: list[Rule], fallback=None):
         self.rules = rules
         self.fallback = fallback
-        self.lookup = [r for r in rules if r.match_kind in ("exact", "prefix")]
-        self.scanned = [r for r in rules if r.match_kind == "contains"]
-        self.prefix_lengths = sorted({len(r.pattern) for r in rules if r.match_kind == "prefix"})
 
     def expression(self, value: Column, initials: Column | None = None) -> Column:
-        """The repaired value as a single CASE expression."""
+        """The repaired value as a single CASE expression, for a few rules."""
         default = value if self.fallback is None else self.fallback(value)
         return repair(self.rules, value, initials, default)
 
-    def _scan_candidate(self, value: Column, initials: Column | None) -> Column:
-        """Priority of the first matching ``contains`` rule, or NULL."""
-        expr = None
-        for rule in self.scanned:
-            cond = _condition(rule, value, initials)
-            if cond is None:
-                continue
-            hit = F.lit(rule.priority)
-            expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
-        return expr
+    def _options(self, kind: str) -> dict[str, list[tuple]]:
+        """The rules of one kind by pattern, each as (place in the order, team, replacement)."""
+        found: dict[str, list[tuple]] = {}
+        for place, rule in enumerate(self.rules):
+            if rule.match_kind == kind:
+                found.setdefault(rule.pattern, []).append((place, rule.team_initials, rule.replacement))
+        return found
 
     def apply(self, df: DataFrame, value: str, initials: str | None, out: str) -> DataFrame:
         """Add column ``out``: the repaired ``value`` of each row of ``df``.
 
-        Small rule sets compile to an expression. Larger ones are matched on
-        the distinct (value, initials) pairs only: each value is probed by
-        itself (exact rules) and by its prefixes of the lengths that prefix
-        rules use, against the rule table by a broadcast hash join; the few
-        ``contains`` rules are scanned. The lowest matching priority per pair
-        (an integer hash aggregate) selects the replacement, and the result is
-        joined back to ``df``.
+        Rows are read once and keep their number. Each value is looked up by itself (exact rules) and by its
+        first characters, once for each length that prefix rules use, in rule tables with one row per
+        pattern; ``contains`` rules are tried in turn. Of all hits that apply to the row's team, the first in
+        the rules' order gives the replacement.
         """
-        init_col = F.col(initials) if initials else None
-        if len(self.rules) <= INLINE_RULES:
-            return df.withColumn(out, self.expression(F.col(value), init_col))
-        spark = df.sparkSession
-        key_cols = [value] + ([initials] if initials else [])
-        keys = df.select(*key_cols).where(F.col(value).isNotNull()).distinct()
-        v = F.col(value)
-        probes = [F.struct(F.lit("exact").alias("kind"), v.alias("probe"))]
-        for length in self.prefix_lengths:
-            probes.append(F.struct(F.lit("prefix").alias("kind"),
-                                   F.when(F.length(v) >= length, F.substring(v, 1, length)).alias("probe")))
-        # The rule list was size-checked when it was loaded.
-        rule_df = spark.createDataFrame(
-            [(r.match_kind, r.pattern, r.team_initials, r.priority, r.replacement) for r in self.rules]
-            or [("none", None, None, 0, None)],
-            "r_kind string, r_pattern string, r_initials string, priority int, replacement string")
-        lookup = rule_df.where(F.col("r_kind").isin("exact", "prefix"))
-        probed = keys.select(*key_cols, F.inline(F.array(*probes))).where(F.col("probe").isNotNull())
-        cond = (probed["kind"] == lookup["r_kind"]) & (probed["probe"] == lookup["r_pattern"])
-        if initials:
-            cond = cond & (lookup["r_initials"].isNull() | (lookup["r_initials"] == probed[initials]))
-        else:
-            cond = cond & lookup["r_initials"].isNull()
-        hits = probed.join(F.broadcast(lookup), cond, "inner").select(*key_cols, "priority")
-        scan = self._scan_candidate(v, init_col)
-        if scan is not None:
-            hits = hits.unionByName(keys.select(*key_cols, scan.alias("priority")).where(F.col("priority").isNotNull()))
-        best = hits.groupBy(*key_cols).agg(F.min("priority").alias("priority"))
-        best = best.join(F.broadcast(rule_df.select("priority", F.col("replacement").alias("_replacement"))),
-                         "priority").drop("priority")
-        joined = df.join(best, on=key_cols, how="left")
+        spark, v = df.sparkSession, F.col(value)
+
+        def first_hit(options: Column) -> Column:
+            def applies(option: Column) -> Column:
+                return option["team"].isNull() | (option["team"] == F.col(initials)) if initials else option["team"].isNull()
+
+            return F.get(F.filter(options, applies), F.lit(0))
+
+        option = "struct<place: int, team: string, replacement: string>"
+        probes = [("exact", v, self._options("exact"))]
+        prefixes = self._options("prefix")
+        for length in sorted({len(p) for p in prefixes}):
+            probes.append(("prefix", F.substring(v, 1, length), {p: o for p, o in prefixes.items() if len(p) == length}))
+        repaired, hits = df, []
+        for i, (_, probe, options) in enumerate(probes):
+            if options:
+                table = spark.createDataFrame(list(options.items()), f"_pattern_{i} string, _options_{i} array<{option}>")
+                repaired = repaired.join(F.broadcast(table), probe == F.col(f"_pattern_{i}"), "left")
+                hits.append(first_hit(F.col(f"_options_{i}")))
+        for pattern, options in self._options("contains").items():
+            known = F.array(*(F.struct(F.lit(p).alias("place"), F.lit(t).cast("string").alias("team"), F.lit(r).cast("string").alias("replacement"))
+                              for p, t, r in options))
+            hits.append(F.when(v.contains(F.lit(pattern)), first_hit(known)))
         default = v if self.fallback is None else self.fallback(v)
-        return joined.withColumn(out, F.coalesce(F.col("_replacement"), default)).drop("_replacement")
+        best = F.array_min(F.array(*(h.cast(option) for h in hits))) if hits else F.lit(None).cast(option)
+        kept = [F.col(f"`{c}`") for c in df.columns if c != out]
+        return repaired.select(*kept, F.when(best.isNull(), default).otherwise(best["replacement"]).alias(out))
 
 
 class NameRepair:

@@ -78,7 +78,7 @@ def attendance_parsed(editions: DataFrame) -> DataFrame:
     """Attendance text with dot thousands separators as a whole number."""
     text = F.col("attendance")
     digits = F.trim(F.replace(text, F.lit("."), F.lit("")))
-    total = F.when(digits.rlike("^[0-9]+$"), digits.try_cast("long"))
+    total = F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("long"))
     return editions.select("edition_id", text.alias("attendance_text"), total.alias("attendance_total")).withColumn(
         "parsed", F.when(F.col("attendance_text").isNotNull(), F.col("attendance_total").isNotNull()))
 

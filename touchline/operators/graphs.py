@@ -8,6 +8,8 @@ with the number of iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def _cut(df: DataFrame, iteration: int, every: int = 5) -> DataFrame:
     return df
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Connected components of a bipartite node-key graph, as (node, component).
 
     ``nodes`` has a column ``node``; ``links`` has (node, key), meaning the
@@ -33,7 +35,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int
     """
     labels = _cut(nodes.select("node", F.col("node").alias("label")), 0)
     links = _cut(links.select("node", "key").distinct(), 0)
-    for i in range(1, max_iterations + 1):
+    while True:
         per_key = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
         offered = links.join(per_key, "key").select("node", "label")
         new = _cut(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")), 0)
@@ -41,18 +43,17 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_iterations: int
             F.col("label") != F.col("_old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def opponent_components(current: DataFrame) -> DataFrame:
     """Connected sets of team codes linked by having played each other.
 
-    Every match is a key shared by its two codes; a code's component is the
-    smallest code reachable through matches.
+    Every pair of codes that met is a key shared by the two, however often they
+    met; a code's component is the smallest code reachable through such pairs.
     """
-    sides = (current.select(F.col("match_id").alias("key"),
-                            F.explode(F.array("home_team_initials", "away_team_initials")).alias("node"))
+    met = current.select(F.array_sort(F.array("home_team_initials", "away_team_initials")).alias("key")).distinct()
+    sides = (met.select("key", F.explode("key").alias("node"))
              .where(F.col("node").isNotNull()))
     nodes = sides.select("node").distinct()
     labels = connected_components(nodes, sides)
@@ -81,7 +82,7 @@ SPREAD = "\u0000*"
 
 
 def team_pagerank(current: DataFrame, damping: float = 0.85, tolerance: float = 1e-11,
-                  max_iterations: int = 1000, check_every: int = 10) -> DataFrame:
+                  check_every: int = 10) -> DataFrame:
     """PageRank of teams on the graph where losing passes credit to the winner.
 
     Nodes without outgoing weight (never lost or drew) spread their score
@@ -121,7 +122,7 @@ def team_pagerank(current: DataFrame, damping: float = 0.85, tolerance: float =
         current.sparkSession.createDataFrame([(SPREAD, start)], "node string, r double")), 0)
     teleport = (1.0 - damping) / n
     previous = ranks
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         sent = ranks.join(links, ranks["node"] == links["src"]).select(
             "dst", (F.col("r") * F.col("p")).alias("x"), "damped")
         received = sent.unionByName(zero).groupBy("dst").agg(
@@ -131,7 +132,7 @@ def team_pagerank(current: DataFrame, damping: float = 0.85, tolerance: float =
             F.col("dst").alias("node"),
             F.when(F.col("dst") == SPREAD, F.col("g")).otherwise(F.lit(teleport) + F.lit(damping) * F.col("f"))
             .alias("r"))
-        if i % check_every == 0 or i == max_iterations:
+        if i % check_every == 0:
             ranks = _cut(ranks, 0)
             delta = ranks.join(previous.withColumnRenamed("r", "_old"), "node").agg(
                 F.sum(F.abs(F.col("r") - F.col("_old")))).first()[0]

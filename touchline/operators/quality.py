@@ -9,7 +9,7 @@ from touchline.functions import football as fb
 from touchline.operators.sql_parts import STAGE_RANK
 
 # Event tokens: a known code, one to three digits, then an apostrophe.
-EVENT_TOKEN_PATTERN = r"^(G|P|OG|MP|Y|R|RSY|IH|OH)[0-9]{1,3}'$"
+EVENT_TOKEN_PATTERN = r"^(G|P|OG|MP|Y|R|RSY|IH|OH)[0-9]{1,3}'\z"
 
 
 def _first_reason(rules: list[tuple[str, object]]):
