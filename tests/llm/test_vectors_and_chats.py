@@ -9,6 +9,7 @@ from touchline.llm.vector_search import nearest_vectors
 def test_recall_and_ties(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(3000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)  # so that equal vectors are each other's nearest
     vectors[100:200] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16), (9004, [None] + [1.0] * 15), (9005, [1.0]), (None, [1.0] * 16)]
