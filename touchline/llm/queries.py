@@ -70,6 +70,6 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fluent_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents that read like trusted text, with their perplexity and the highest that passes in their language."""
+    """Documents that read like trusted text and hold no abuse, with both scores and the highest that pass in their language."""
     judged = judge(_table(spark, root, "documents"), _table(spark, root, "labels"))
-    return judged.where("fluent").select("doc_id", "lang", "perplexity", "highest")
+    return judged.where("fluent").select("doc_id", "lang", "perplexity", "highest", "abuse", "highest_abuse")
