@@ -1,5 +1,8 @@
 """Incremental team table: any batch split, and a resumed run, give the one-shot result."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.compare import diff, duck_connection
 from touchline.functions.rules import NameRepair
 from touchline.plans import incremental as inc
@@ -22,3 +25,21 @@ def test_batches_and_restart_give_the_same_team_table(spark, data_dir):
     assert diff(resumed, con, inc.INCREMENTAL_TEAM_EDITIONS_SQL) is None
     yearly = inc.IncrementalTeamEditions(spark, Lake(spark, f"{base}/inc/{new_run_id()}"), t.editions, repair)
     assert diff(yearly.run(reports, inc.monthly_boundaries(reports, 12)), con, inc.INCREMENTAL_TEAM_EDITIONS_SQL) is None
+
+
+def test_rows_that_land_after_a_stop_are_not_lost(spark, data_dir, monkeypatch):
+    t = Tables(spark, f"{data_dir}/odd")
+    lake = Lake(spark, f"{spark.conf.get('touchline.lake.root')}/inc/{new_run_id()}")
+    job = inc.IncrementalTeamEditions(spark, lake, t.editions, NameRepair(t.name_fixes))
+    ends = inc.monthly_boundaries(t.match_reports, 12)
+    early = t.match_reports.where(F.col("loaded_at") <= F.lit(ends[0]))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:  # the batch's versions are stored, its progress is not
+        patched.setattr(lake, "write", stop)
+        with pytest.raises(InterruptedError):
+            job.run(early, ends[:1])
+    # More rows have landed, so the first batch of the next run is a larger one.
+    assert diff(job.run(t.match_reports, ends[-1:]), duck_connection(f"{data_dir}/odd"), inc.INCREMENTAL_TEAM_EDITIONS_SQL) is None

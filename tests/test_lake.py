@@ -1,10 +1,13 @@
-"""The versioned table store and append-once batch tables."""
+"""Tables that are replaced as a whole, and append-once batch tables."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from touchline.sources.lake import BatchTable, Lake, new_run_id
+from touchline.sources.landing import land_csv
+from touchline.sources.tables import write_csv
 
 
 def _lake(spark):
@@ -12,16 +15,34 @@ def _lake(spark):
     return Lake(spark, f"{root}/lake-tests/{new_run_id()}")
 
 
-def test_newest_committed_version_wins_and_partial_writes_stay_invisible(spark):
+def test_a_table_holds_the_last_complete_run_alone(spark):
     lake = _lake(spark)
     lake.write(spark.range(3), "t")
     lake.write(spark.range(5), "t")
-    assert lake.read("t").count() == 5
-    # A folder without a commit marker (a run that died while writing) is ignored.
-    partial = f"{lake.path('t')}/v=99999999999999999999-deadbeef"
-    spark.range(7).write.parquet(partial)
-    os.remove(partial.replace("file:", "") + "/_SUCCESS")
-    assert lake.read("t").count() == 5
+    assert spark.read.parquet(lake.path("t")).count() == 5 and spark.read.parquet(lake.path("t")).columns == ["id"]
+    # A run that dies while writing changes nothing.
+    with pytest.raises(Exception, match="made up"):
+        lake.write(spark.range(7).select(F.raise_error(F.lit("made up")).cast("long").alias("id")), "t")
+    assert spark.read.parquet(lake.path("t")).count() == 5
+    # A table can be replaced by rows made from itself.
+    lake.write(lake.read("t").where("id < 4"), "t")
+    assert lake.read("t").count() == 4
+    # A run that stops after it has moved the old rows away leaves them readable.
+    os.rename(lake.path("t").replace("file:", ""), lake.path("_history/t/99999999999999999999").replace("file:", ""))
+    assert lake.exists("t") and lake.read("t").count() == 4
+    lake.write(spark.range(2), "t")
+    assert lake.read("t").count() == 2
+
+
+def test_csv_columns_are_found_by_name(spark):
+    lake = _lake(spark)
+    path = f"{lake.root}/csv"
+    write_csv(spark.createDataFrame([("x", 1, " "), ("y", 2, None)], "other string, n int, `the name` string"), path)
+    landed = land_csv(spark, path, "places", lake, "`the name` string, n int")
+    assert sorted(map(tuple, landed.select("n", "the name").collect())) == [(1, " "), (2, None)]
+    assert landed.columns == ["the name", "n"]
+    with pytest.raises(ValueError, match="no column missing"):
+        land_csv(spark, path, "places", lake, "missing string")
 
 
 def test_batches_are_written_once(spark):

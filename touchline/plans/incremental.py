@@ -122,7 +122,9 @@ class IncrementalTeamEditions:
         """Merge batch ``number`` (rows up to ``upto``) and record progress."""
         stored = self.versions.read(MATCH_REPORTS)
         touched = touched_editions(stored, batch).persist()
-        self.versions.append(mt.current_match_reports(batch), number)
+        # A new id each time: after a stop before the progress was saved, the batch comes again, maybe with rows that have
+        # landed since. Versions that are stored twice change nothing.
+        self.versions.append(mt.current_match_reports(batch), self.versions.next_id())
         current = current_in_editions(self.versions.read(MATCH_REPORTS), touched)
         team_table = self.lake.read(TEAM_TABLE) if self.lake.exists(TEAM_TABLE) else None
         teams = update_team_table(team_table, current, touched, self.editions, self.repair)
@@ -173,10 +175,6 @@ def monthly_boundaries(match_reports: DataFrame, months: int = 3) -> list[dateti
     return out
 
 
-def empty_matches(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], MATCH_REPORTS)
-
-
 # --- result SQL ------------------------------------------------------------------
 
 # The team table over the latest version of each match.

@@ -7,10 +7,10 @@ Layers live in the session's lake root (see ``touchline.session``):
 * ``outputs/<table>``        titles per country, career scorers, champion
                              follow-up, and the edition summary republished.
 
-Each step writes a new committed version of its table and the next step reads
-that version, so steps run in order and each waits for the one before. A run
-that fails part way leaves the previous versions visible; starting it again
-writes every table afresh, never appending.
+Each step replaces its table and the next step reads it from there, so steps
+run in order and each waits for the one before. A step that fails leaves its
+table as it was; starting the run again writes every table afresh, never
+appending.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ from touchline.operators.editions import EDITION_SUMMARY_SQL, TITLES_PER_COUNTRY
 from touchline.operators.events import CAREER_SCORERS_SQL, EDITION_SCORERS_SQL
 from touchline.operators.teams import CHAMPION_FOLLOWUP_SQL, TEAM_EDITIONS_SQL
 from touchline.session import lake_root
-from touchline.sources.lake import Lake, new_run_id
-from touchline.sources.landing import LANDED_TABLES, land, raw_name
+from touchline.sources.lake import Lake
+from touchline.sources.landing import LANDED_TABLES, land
 from touchline.sources.tables import read_table
 
 TRANSFORMED = "transformed"
@@ -43,9 +43,9 @@ def lake_for(spark: SparkSession, source_root: str) -> Lake:
     return Lake(spark, f"{lake_root(spark)}/sources/{digest}")
 
 
-def publish(lake: Lake, df: DataFrame, name: str, run_id: str | None = None) -> DataFrame:
-    """Write ``df`` as the next version of ``name`` and return the written rows."""
-    return lake.spark.read.parquet(lake.write(df, name, run_id))
+def publish(lake: Lake, df: DataFrame, name: str) -> DataFrame:
+    """Replace the rows of ``name`` by those of ``df`` and return them."""
+    return lake.spark.read.parquet(lake.write(df, name))
 
 
 def transform(spark: SparkSession, editions: DataFrame, match_reports: DataFrame, appearances: DataFrame,
@@ -80,13 +80,12 @@ def run_full_refresh(spark: SparkSession, source_root: str, lake: Lake, output_r
     URI) when given. Returns one row per written dataset with its written
     row count.
     """
-    run_id = new_run_id()
     published = Lake(spark, output_root) if output_root else Lake(spark, f"{lake.root}/{OUTPUTS}")
     counts: list[tuple[str, int]] = []
 
     landed = {}
     for table in LANDED_TABLES:
-        landed[table] = land(spark, source_root, table, lake, run_id)
+        landed[table] = land(spark, source_root, table, lake)
         counts.append((f"land_{table}", landed[table].count()))
 
     repair = NameRepair(read_table(spark, source_root, "name_fixes"))
@@ -95,23 +94,19 @@ def run_full_refresh(spark: SparkSession, source_root: str, lake: Lake, output_r
     written = {}
     for name, df in transform(spark, landed["editions"], landed["match_reports"], landed["appearances"],
                               repair, sides).items():
-        written[name] = publish(lake, df, f"{TRANSFORMED}/{name}", run_id)
+        written[name] = publish(lake, df, f"{TRANSFORMED}/{name}")
         counts.append((name, written[name].count()))
     sides.unpersist()
 
-    publish(published, written["edition_summary"], "edition_summary", run_id)
+    publish(published, written["edition_summary"], "edition_summary")
     for name, df in load(written["edition_summary"], written["team_editions"], written["edition_scorers"],
                          repair).items():
-        out = publish(published, df, name, run_id)
+        out = publish(published, df, name)
         counts.append((name, out.count()))
 
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
 
 
-def read_landed(lake: Lake, table: str) -> DataFrame:
-    return lake.read(raw_name(table))
-
-
 # --- result SQL ------------------------------------------------------------------
 
 LAND_EDITIONS_SQL = "SELECT * FROM editions"

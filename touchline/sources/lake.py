@@ -1,16 +1,18 @@
-"""A versioned table store on any Hadoop-compatible file system.
+"""Tables under one root, on any Hadoop-compatible file system.
 
-Every write of a table goes to a new folder ``<table>/v=<run id>``; readers use
-the newest version whose write committed (Spark's ``_SUCCESS`` marker). This
-gives the "replace the previous run" behaviour of an overwrite while:
+A table is a plain Parquet folder, ``<root>/<table>``, that always holds the rows
+of the last run alone, so any reader of Parquet can use it. A run writes to
+``<root>/_staged`` first. Once all its rows are there, the table's folder moves to
+``<root>/_history/<table>/<run id>`` and the new one takes its place:
 
 * a failed or interrupted run never exposes partial output, and a restart
-  simply writes a fresh version;
-* a job may read a table and publish its next version in the same run (an
-  upsert), which a plain overwrite of the same path cannot do;
-* nothing is ever deleted by the library.
+  simply writes afresh;
+* a job may read a table and replace it in the same run (an upsert), which a
+  plain overwrite of the same path cannot do;
+* nothing is ever deleted by the library; old runs can be pruned under ``_history``.
 
-Run ids sort by time, so "newest" is the largest committed run id.
+A run that stops between the two moves leaves no current folder; ``Lake.read``
+then gives the run before. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_SUCCESS"
-_PREFIX = "v="
+_STAGED = "_staged"
+_HISTORY = "_history"
 
 
 def new_run_id() -> str:
@@ -35,30 +38,21 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[str]:
-    """Run ids of the committed versions of ``table``, oldest first."""
-    fs, jpath = _fs(spark, table)
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)
-            if fs.exists(marker):
-                out.append(name[len(_PREFIX):])
-    return sorted(out)
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
 
 
-def latest_path(spark: SparkSession, table: str) -> str | None:
-    versions = committed_versions(spark, table)
-    if not versions:
-        return None
-    return f"{table.rstrip('/')}/{_PREFIX}{versions[-1]}"
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, old = _fs(spark, source)
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
 
 
 class Lake:
-    """Named tables under one root, each stored as committed versions."""
+    """Named tables under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -67,20 +61,36 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def write(self, df: DataFrame, name: str, run_id: str | None = None) -> str:
-        """Write ``df`` as the next version of ``name`` and return its folder."""
-        target = f"{self.path(name)}/{_PREFIX}{run_id or new_run_id()}"
-        df.write.mode("errorifexists").parquet(target)
-        return target
+    def write(self, df: DataFrame, name: str) -> str:
+        """Replace the rows of ``name`` by those of ``df`` and return its folder."""
+        run, current = new_run_id(), self.path(name)
+        staged = f"{self.root}/{_STAGED}/{name}/{run}"
+        df.write.mode("errorifexists").parquet(staged)
+        if _exists(self.spark, current):
+            _move(self.spark, current, f"{self.root}/{_HISTORY}/{name}/{run}")
+        _move(self.spark, staged, current)
+        self.spark.catalog.refreshByPath(current)
+        return current
+
+    def _committed_path(self, name: str) -> str | None:
+        """Folder of the last complete run of ``name``."""
+        if _exists(self.spark, f"{self.path(name)}/{_MARKER}"):
+            return self.path(name)
+        history = f"{self.root}/{_HISTORY}/{name}"
+        if not _exists(self.spark, history):
+            return None
+        fs, jpath = _fs(self.spark, history)
+        runs = sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+        return next((f"{history}/{run}" for run in reversed(runs) if _exists(self.spark, f"{history}/{run}/{_MARKER}")), None)
 
     def exists(self, name: str) -> bool:
-        return latest_path(self.spark, self.path(name)) is not None
+        return self._committed_path(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """Read the newest committed version of ``name``."""
-        path = latest_path(self.spark, self.path(name))
+        """The rows that the last complete run wrote to ``name``."""
+        path = self._committed_path(name)
         if path is None:
-            raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
+            raise FileNotFoundError(f"no complete table {name!r} under {self.root}")
         return self.spark.read.parquet(path)
 
 
@@ -138,6 +148,10 @@ class BatchTable:
         newest = max(compacted, key=lambda n: self._id(n, _COMPACT_PREFIX))
         return newest, self._id(newest, _COMPACT_PREFIX)
 
+    def next_id(self) -> int:
+        """An id above those of all batches so far."""
+        return max(self.committed_batch_ids() | {self._base()[1]}) + 1
+
     def append(self, df: DataFrame, batch_id: int) -> bool:
         """Write ``df`` as batch ``batch_id`` unless that batch is already committed."""
         if batch_id in self.committed_batch_ids() or batch_id <= self._base()[1]:

@@ -8,6 +8,8 @@ infers types and Parquet column pruning and filter pushdown apply as usual.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from touchline.sources.schemas import SCHEMAS
 
@@ -41,13 +43,22 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).option("quoteAll", "false").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a raw CSV export of ``name`` with its declared schema.
+def read_csv(spark: SparkSession, path: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a CSV file with a header as table ``name``, or with the columns of ``schema``.
 
-    Whitespace is kept: a win condition of one blank means "nothing special"
-    and must not become NULL or an empty string. Empty fields read as NULL.
+    Columns are found by their names in the header, in any order; further ones
+    are left out, and a missing one is an error. All files of a folder have
+    the same header. Whitespace is kept: a win condition of one blank means
+    "nothing special" and must not become NULL or an empty string. Empty
+    fields read as NULL.
     """
-    return spark.read.schema(SCHEMAS[name]).options(**CSV_OPTIONS).csv(path)
+    declared = spark.createDataFrame([], schema or SCHEMAS[name]).schema
+    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    missing = sorted(set(declared.names) - set(header))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; its header is {', '.join(header)}")
+    in_file = StructType([declared[c] if c in declared.names else StructField(c, StringType()) for c in header])
+    return spark.read.schema(in_file).options(**CSV_OPTIONS).csv(path).select(*(F.col(f"`{c}`") for c in declared.names))
 
 
 class Tables:

@@ -11,6 +11,8 @@ query checkpoint; ``run`` starts from it after a stop.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ def use_disk_state(spark: SparkSession) -> None:
 COMPACT_AFTER = 64
 
 
+def own_table(lake: Lake, name: str, checkpoint: str) -> BatchTable:
+    """The batch table of the query with this checkpoint: each checkpoint numbers its batches from 0, so no two can share one."""
+    return BatchTable(lake, f"{name}/{hashlib.sha1(checkpoint.rstrip('/').encode()).hexdigest()[:16]}")
+
+
 def compact_if_due(table: BatchTable, schema, resolve, after: int = COMPACT_AFTER) -> None:
     """Compact ``table`` once more than ``after`` batches are pending."""
     if table.pending() > after:
@@ -68,26 +75,17 @@ def run(stream: DataFrame, checkpoint: str, handler) -> None:
 
 # --- latest version of every match ----------------------------------------------
 
-def match_versions(lake: Lake) -> BatchTable:
-    return BatchTable(lake, STREAMED_MATCHES)
-
-
-def current_from_versions(lake: Lake) -> DataFrame:
-    """The curated match table: latest version per match over all batches."""
-    return mt.current_match_reports(match_versions(lake).read(MATCH_REPORTS))
-
-
 def stream_current_matches(spark: SparkSession, feed: str, lake: Lake, checkpoint: str,
                            max_files: int | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Maintain the latest version of every match from the match-report feed."""
-    versions = match_versions(lake)
+    versions = own_table(lake, STREAMED_MATCHES, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions.append(mt.current_match_reports(batch), batch_id)
 
     run(read_feed(spark, feed, "match_reports", max_files), checkpoint, handle)
     compact_if_due(versions, MATCH_REPORTS, mt.current_match_reports, compact_after)
-    return current_from_versions(lake).select(*STREAM_MATCH_COLUMNS)
+    return mt.current_match_reports(versions.read(MATCH_REPORTS)).select(*STREAM_MATCH_COLUMNS)
 
 
 # --- live group tables --------------------------------------------------------------
@@ -100,7 +98,7 @@ def stream_live_standings(spark: SparkSession, feed: str, lake: Lake, checkpoint
     touches are then recomputed from the latest versions of those editions'
     matches and replace their previous rows.
     """
-    versions = match_versions(lake)
+    versions = own_table(lake, STREAMED_MATCHES, checkpoint)
     keys = ["competition_id", "edition_year"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -117,7 +115,7 @@ def stream_live_standings(spark: SparkSession, feed: str, lake: Lake, checkpoint
         fresh = mt.group_standings(null_safe_join(latest, touched, keys, "left_semi"))
         old = lake.read(STANDINGS) if lake.exists(STANDINGS) else None
         table = fresh if old is None else null_safe_join(old, touched, keys, "left_anti").unionByName(fresh)
-        lake.write(table, STANDINGS, run_id=f"{batch_id:012d}")
+        lake.write(table, STANDINGS)
         batch.unpersist()
 
     run(read_feed(spark, feed, "match_reports", max_files), checkpoint, handle)
@@ -144,7 +142,7 @@ def stream_player_goal_tally(spark: SparkSession, feed: str, lake: Lake, checkpo
     lives in the checkpoint; each batch appends its partial tallies.
     """
     use_disk_state(spark)
-    tallies = BatchTable(lake, GOAL_TALLY)
+    tallies = own_table(lake, GOAL_TALLY, checkpoint)
     keyed = read_feed(spark, feed, "appearances", max_files).where(F.col("match_id").isNotNull()).dropDuplicates()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -179,7 +177,7 @@ def stream_landing_counts(spark: SparkSession, match_feed: str, appearance_feed:
     counts sum rows and count distinct match ids per hour, so late rows update
     their own hour.
     """
-    parts = BatchTable(lake, LANDING_COUNTS)
+    parts = own_table(lake, LANDING_COUNTS, checkpoint)
     feeds = (read_feed(spark, match_feed, "match_reports", max_files).select(
         F.lit("match_reports").alias("source"), "match_id", "loaded_at")
         .unionByName(read_feed(spark, appearance_feed, "appearances", max_files).select(
@@ -213,7 +211,7 @@ def stream_distinct_appearances(spark: SparkSession, feed: str, lake: Lake, chec
     dropped; each batch's new rows are appended once.
     """
     use_disk_state(spark)
-    landed = BatchTable(lake, DISTINCT_APPEARANCES)
+    landed = own_table(lake, DISTINCT_APPEARANCES, checkpoint)
     distinct = read_feed(spark, feed, "appearances", max_files).dropDuplicates()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
