@@ -11,7 +11,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["competitions", "editions", "match_reports", "appearances", "name_fixes"]
+TABLES = ["competitions", "editions", "match_reports", "appearances", "squad_lists", "name_fixes"]
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:

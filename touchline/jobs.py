@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.rules import NameRepair
+from touchline.operators import audits as au
 from touchline.operators import brackets as br
 from touchline.operators import editions as ed
 from touchline.operators import events as ev
@@ -25,6 +26,7 @@ from touchline.operators import quality as qa
 from touchline.operators import ratings as rt
 from touchline.operators import sketches as sk
 from touchline.operators import teams as tm
+from touchline.operators import timelines as tl
 from touchline.plans import incremental as inc
 from touchline.plans import pipeline as pipe
 from touchline.sources.landing import land
@@ -382,6 +384,37 @@ def coach_tenures(spark: SparkSession, root: str) -> DataFrame:
     return pl.coach_tenures(c.t.appearances, c.current())
 
 
+def player_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes on the pitch and goals of each player per edition."""
+    c = Context(spark, root)
+    return tl.player_minutes(c.t.appearances, c.current(), c.repair)
+
+
+# --- timelines and audits -----------------------------------------------------------
+
+def score_progression(spark: SparkSession, root: str) -> DataFrame:
+    """How the score of each match developed, by minute."""
+    c = Context(spark, root)
+    return tl.score_progression(c.t.appearances, c.current())
+
+
+def match_report_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each match report with the time it was valid."""
+    return tl.match_report_history(Tables(spark, root).match_reports)
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs, different values and damaged text in every column of the raw tables."""
+    t = Tables(spark, root)
+    return au.column_profile({name: getattr(t, name) for name in ("editions", "match_reports", "appearances")})
+
+
+def squad_registration_check(spark: SparkSession, root: str) -> DataFrame:
+    """Players listed for matches against the squad lists of their teams."""
+    c = Context(spark, root)
+    return au.squad_registration_check(c.t.appearances, c.current(), c.t.squad_lists)
+
+
 # --- validation ---------------------------------------------------------------------
 
 def quarantine_match_reports(spark: SparkSession, root: str) -> DataFrame:

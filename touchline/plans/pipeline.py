@@ -30,7 +30,7 @@ from touchline.operators.events import CAREER_SCORERS_SQL, EDITION_SCORERS_SQL
 from touchline.operators.teams import CHAMPION_FOLLOWUP_SQL, TEAM_EDITIONS_SQL
 from touchline.session import lake_root
 from touchline.sources.lake import Lake
-from touchline.sources.landing import LANDED_TABLES, land
+from touchline.sources.landing import LANDED_TABLES, ingest_csv, land
 from touchline.sources.tables import read_table
 
 TRANSFORMED = "transformed"
@@ -89,22 +89,42 @@ def run_full_refresh(spark: SparkSession, source_root: str, lake: Lake, output_r
         counts.append((f"land_{table}", landed[table].count()))
 
     repair = NameRepair(read_table(spark, source_root, "name_fixes"))
+    written = write_transformed(spark, landed, repair, lake)
+    counts += [(name, df.count()) for name, df in written.items()]
+
+    publish(published, written["edition_summary"], "edition_summary")
+    for name, df in load(written["edition_summary"], written["team_editions"], written["edition_scorers"],
+                         repair).items():
+        out = publish(published, df, name)
+        counts.append((name, out.count()))
+
+    return spark.createDataFrame(counts, "dataset string, row_count bigint")
+
+
+def write_transformed(spark: SparkSession, landed: dict[str, DataFrame], repair: NameRepair, lake: Lake) -> dict[str, DataFrame]:
+    """Replace the three transformed tables by those of the landed ones, and return them."""
     # The match sides feed both the team and the scorer table: computed once.
     sides = mt.match_sides(mt.distinct_matches(landed["match_reports"])).persist(StorageLevel.MEMORY_AND_DISK)
     written = {}
     for name, df in transform(spark, landed["editions"], landed["match_reports"], landed["appearances"],
                               repair, sides).items():
         written[name] = publish(lake, df, f"{TRANSFORMED}/{name}")
-        counts.append((name, written[name].count()))
     sides.unpersist()
+    return written
 
-    publish(published, written["edition_summary"], "edition_summary")
-    for name, df in load(written["edition_summary"], written["team_editions"], written["edition_scorers"],
-                         repair).items():
-        out = publish(published, df, name)
-        counts.append((name, out.count()))
 
-    return spark.createDataFrame(counts, "dataset string, row_count bigint")
+def csv_to_outputs(spark: SparkSession, csv_root: str, name_fixes: DataFrame, lake: Lake, output_root: str) -> dict[str, str]:
+    """Land the CSV exports under ``csv_root``, transform them and publish the dashboard tables.
+
+    Each of ``edition_summary``, ``career_scorers`` and ``champion_followup`` becomes a plain Parquet folder under ``output_root``
+    (any Hadoop URI) and replaces that of the run before. Returns the folder of each.
+    """
+    repair = NameRepair(name_fixes)
+    written = write_transformed(spark, ingest_csv(spark, csv_root, lake), repair, lake)
+    outputs = load(written["edition_summary"], written["team_editions"], written["edition_scorers"], repair)
+    outputs["edition_summary"] = written["edition_summary"]
+    published = Lake(spark, output_root)
+    return {name: published.write(outputs[name], name) for name in ("edition_summary", "career_scorers", "champion_followup")}
 
 
 # --- result SQL ------------------------------------------------------------------

@@ -69,6 +69,16 @@ APPEARANCES = T.StructType([
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
 
+SQUAD_LISTS = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("competition_id", T.LongType()),
+    T.StructField("edition_year", T.IntegerType()),
+    T.StructField("team_initials", T.StringType()),
+    T.StructField("team_name", T.StringType()),
+    T.StructField("shirt_number", T.IntegerType()),
+    T.StructField("player_name", T.StringType()),
+])
+
 NAME_FIXES = T.StructType([
     T.StructField("rule_id", T.LongType()),
     T.StructField("target", T.StringType()),
@@ -84,6 +94,7 @@ SCHEMAS = {
     "editions": EDITIONS,
     "match_reports": MATCH_REPORTS,
     "appearances": APPEARANCES,
+    "squad_lists": SQUAD_LISTS,
     "name_fixes": NAME_FIXES,
 }
 
