@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from touchline.operators.sequences import month_bucket, rolling_sum, runs
+from touchline.operators.sequences import month_bucket, rolling_sum, runs, totals_before
 
 
 def _rows():
@@ -36,3 +36,11 @@ def test_rolling_sum_and_runs_match_plain_windows(spark):
     start = F.when(F.lag("c").over(w).isNull() | (F.lag("c").over(w) != F.col("c")), 1).otherwise(0)
     plain = df.withColumn("s", start).withColumn("run", F.sum("s").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     assert numbered == {(r.k, r.i): r.run for r in plain.collect()}
+
+
+def test_totals_before_leave_out_rows_of_the_same_time(spark):
+    rows = [(k, t.replace(day=1 + t.day // 16), v) for k, t, _, v, _ in _rows()]  # many rows share a time
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, v int").withColumn("_b", month_bucket(F.col("t")))
+    got = {(r.k, r.t): r.v for r in totals_before(df, "k", "_b", "t", ["v"]).collect()}
+    assert len(set(rows)) < len(rows)
+    assert got == {(k, t): sum(v for k2, t2, v in rows if k2 == k and t2 < t) for k, t, _ in rows}

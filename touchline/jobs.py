@@ -493,8 +493,8 @@ def match_sample(spark: SparkSession, root: str) -> DataFrame:
 # --- models ------------------------------------------------------------------------------
 
 def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
-    """Home win / draw / away win probabilities for matches from 2018 on, from pre-match ratings."""
-    return ml.match_outcome_model(Context(spark, root).current(), pipe.lake_for(spark, root))
+    """Home win / draw / away win probabilities for matches from 2018 on, from both teams' earlier records."""
+    return ml.match_outcome_model(Context(spark, root).current())
 
 
 def goal_propensity_model(spark: SparkSession, root: str) -> DataFrame:

@@ -65,6 +65,22 @@ def runs(df: DataFrame, key: str, bucket: str, order: list[str], value: str, run
             .drop("_start", "_offset"))
 
 
+def totals_before(df: DataFrame, key: str, bucket: str, time: str, values: list[str]) -> DataFrame:
+    """Sums of ``values`` over each key's rows with a strictly earlier ``time``, per key and time.
+
+    Rows of the same time don't see each other. ``bucket`` follows from ``time`` and grows with it.
+    """
+    sums = [F.sum(v).alias(v) for v in values]
+    per_time = df.groupBy(key, bucket, time).agg(*sums)
+    earlier_rows = (Window.unboundedPreceding, -1)
+    in_bucket = Window.partitionBy(key, bucket).orderBy(time).rowsBetween(*earlier_rows)
+    over_buckets = Window.partitionBy(key).orderBy(bucket).rowsBetween(*earlier_rows)
+    before = per_time.groupBy(key, bucket).agg(*sums).select(key, bucket, *(F.sum(v).over(over_buckets).alias(f"_{v}") for v in values))
+    within = per_time.select(key, bucket, time, *(F.sum(v).over(in_bucket).alias(v) for v in values))
+    return null_safe_join(within, before, [key, bucket], "inner").select(
+        key, time, *((F.coalesce(v, F.lit(0)) + F.coalesce(f"_{v}", F.lit(0))).alias(v) for v in values))
+
+
 def month_bucket(ts: Column) -> Column:
     """Contiguous buckets of a kick-off order: the month of the kick-off (year * 12 + month)."""
     return F.year(ts) * 12 + F.month(ts)
