@@ -1,6 +1,7 @@
 """Vector search against all inner products, and chats read back from their formatted text."""
 
 import numpy as np
+import pytest
 
 from touchline.llm.chat_masks import END, START, escape, format_chats, loss_mask, read_back, unescape
 from touchline.llm.vector_search import nearest_vectors
@@ -28,6 +29,18 @@ def test_recall_and_ties(spark):
     assert nearest_vectors(table.limit(0), table).count() == 0
 
 
+@pytest.mark.parametrize("size", [1100, 2000, 3000, 8000])
+def test_recall_without_structure(spark, size):
+    vectors = np.random.default_rng(size).normal(size=(size, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.where(f"vec_id < {size // 10}")).toPandas()
+    scores = vectors[:size // 10] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert sum(len(set(best[query]) & set(own.vec_id)) for query, own in found.groupby("query_id")) >= 0.9 * best.size
+
+
 def test_escape_can_be_undone():
     for text in ("", "<", "<|", "<\\|", "<\\\\|x<|", f"{END}{START}assistant ok", "a<b<\\c"):
         assert unescape(escape(text)) == text
