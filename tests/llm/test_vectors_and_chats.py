@@ -1,9 +1,12 @@
 """Vector search against all inner products, and chats read back from their formatted text."""
 
+import os
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from touchline.llm.chat_masks import END, START, escape, format_chats, loss_mask, read_back, unescape
+from touchline.llm.chat_masks import END, START, digest, escape, format_chats, loss_mask, read_back, unescape
 from touchline.llm.vector_search import nearest_vectors
 
 
@@ -66,3 +69,18 @@ def test_chats_are_read_back(spark):
         assert turns[conv_id] == own
         assert texts.get(conv_id, []) == [text for role, text in own if role == "assistant"]
     assert format_chats(table.limit(0)).count() == 0
+
+
+def test_loss_counts_only_what_assistants_said(spark):
+    from tokenizers import Tokenizer
+
+    # Invented chat turns; line breaks at the start of a text could join the one that ends the turn's header.
+    said = ["\n\nfine", "\n", " 日本 🙂 \n", "", "ok"]
+    table = spark.createDataFrame([(i, t, r, x) for i, x in enumerate(said) for t, (r, x) in enumerate([("user", "\n\nhi"), ("assistant", x)])],
+                                  "conv_id long, turn int, role string, text string")
+    chats, encoder = format_chats(table), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    counted = {r.conv_id: encoder.decode([t for t, loss in zip(r.tokens, r.loss_tokens) if loss]) for r in chats.collect()}
+    assert counted == dict(enumerate(said))
+    assert {r.conv_id: r.loss_chars for r in digest(chats).collect()} == {i: len(x) for i, x in enumerate(said)}
+    unmasked = chats.withColumn("loss_tokens", F.transform("loss_tokens", lambda _: F.lit(False)))
+    assert digest(unmasked).agg(F.sum("loss_chars")).first()[0] == 0

@@ -2,7 +2,7 @@
 
 A conversation is rendered once as text, with a marker before and after each turn, and encoded once with the
 position of every token. The loss counts what assistants say: their turns' stretches of text are sorted, as are the tokens, so a
-binary search for each stretch gives the tokens that overlap it.
+binary search for each stretch gives the tokens that overlap it. No token crosses the end of a turn's header, as none does when a model goes on from there.
 
 Markers inside what people said are escaped by a backslash, so that the text can be told apart from the template and read back.
 
@@ -24,7 +24,7 @@ START, END = "<|im_start|>", "<|im_end|>"
 #: Characters after which a piece ends with its turn.
 PIECE_CHARS = 200_000
 
-OUT_SCHEMA = "conv_id long, piece int, formatted string, tokens array<int>, loss_tokens array<boolean>, loss_spans array<struct<start: long, end: long>>"
+OUT_SCHEMA = "conv_id long, piece int, formatted string, tokens array<int>, loss_tokens array<boolean>, token_starts array<int>, token_ends array<int>, loss_spans array<struct<start: long, end: long>>"
 
 
 def escape(text: str) -> str:
@@ -42,16 +42,17 @@ def unescape(text: str) -> str:
     return parts[0] + "".join("<" + (p[1:] if p.startswith("\\") and p.lstrip("\\").startswith("|") else p) for p in parts[1:])
 
 
-def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-    """The formatted text, and the stretches in it that assistants said."""
-    parts, spans, at = [], [], 0
+def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]], list[int]]:
+    """The formatted text, the stretches in it that assistants said, and where each turn's header ends."""
+    parts, spans, heads, at = [], [], [], 0
     for role, text in turns:
         head, body = f"{START}{escape(role)}\n", escape(text)
         if role == "assistant":
             spans.append((at + len(head), at + len(head) + len(body)))
+        heads.append(at + len(head))
         parts += [head, body, END, "\n"]
         at += len(head) + len(body) + len(END) + 1
-    return "".join(parts), spans
+    return "".join(parts), spans, heads
 
 
 def read_back(formatted: str) -> list[tuple[str, str]]:
@@ -63,7 +64,24 @@ def read_back(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
-def loss_mask(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
+def encode(encoder, formatted: str, heads: list[int]) -> tuple[list[int], np.ndarray]:
+    """Tokens of the formatted text and their first and last characters' offsets; none crosses one of ``heads``."""
+    cuts = [0, *heads, len(formatted)]
+    encoded = encoder.encode([formatted[a:b] for a, b in zip(cuts, cuts[1:])], is_pretokenized=True, add_special_tokens=False)
+    parts = np.array(encoded.word_ids, dtype=np.int64)
+    return encoded.ids, np.array(encoded.offsets, dtype=np.int64).reshape(-1, 2) + np.array(cuts)[parts, None]
+
+
+def loss_texts(formatted: str, loss: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+    """The stretches of text under the tokens that the loss counts."""
+    starts, ends = starts[loss], ends[loss]
+    if not len(starts):
+        return []
+    new = np.flatnonzero(starts[1:] > ends[:-1]) + 1
+    return [formatted[a:b] for a, b in zip(starts[np.r_[0, new]], ends[np.r_[new - 1, len(ends) - 1]])]
+
+
+def loss_mask(offsets: np.ndarray | list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
     """Which tokens overlap one of the sorted spans."""
     mask = np.zeros(len(offsets), dtype=bool)
     if len(offsets):
@@ -86,13 +104,14 @@ def format_batches(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterat
     encoder = _encoder(vocabulary)
 
     def finished(conv_id: int | None, piece: int, turns: list[tuple[str, str]]) -> dict:
-        formatted, spans = render(turns)
-        encoded = encoder.encode(formatted, add_special_tokens=False)
-        return {"conv_id": conv_id, "piece": piece, "formatted": formatted, "tokens": encoded.ids,
-                "loss_tokens": loss_mask(encoded.offsets, spans).tolist(), "loss_spans": [{"start": a, "end": b} for a, b in spans]}
+        formatted, spans, heads = render(turns)
+        tokens, offsets = encode(encoder, formatted, heads)
+        return {"conv_id": conv_id, "piece": piece, "formatted": formatted, "tokens": tokens, "loss_tokens": loss_mask(offsets, spans).tolist(),
+                "token_starts": offsets[:, 0].astype(np.int32), "token_ends": offsets[:, 1].astype(np.int32), "loss_spans": [{"start": a, "end": b} for a, b in spans]}
 
     schema = pa.schema([("conv_id", pa.int64()), ("piece", pa.int32()), ("formatted", pa.string()), ("tokens", pa.list_(pa.int32())),
-                        ("loss_tokens", pa.list_(pa.bool_())), ("loss_spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
+                        ("loss_tokens", pa.list_(pa.bool_())), ("token_starts", pa.list_(pa.int32())), ("token_ends", pa.list_(pa.int32())),
+                        ("loss_spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
     current, piece, turns, held, started = None, 0, [], 0, False
     for batch in batches:
         done = []
@@ -116,7 +135,7 @@ def format_batches(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterat
 def format_chats(turns: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     """Format the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``; other columns are ignored).
 
-    Returns for each conversation, and each piece of a long one, the ``formatted`` text, its ``tokens``, ``loss_tokens`` (whether the loss counts each token) and ``loss_spans``
+    Returns for each conversation, and each piece of a long one, the ``formatted`` text, its ``tokens``, ``loss_tokens`` (whether the loss counts each token), ``token_starts`` and ``token_ends`` (each token's place in ``formatted``, in characters) and ``loss_spans``
     (the assistants' stretches of ``formatted``, in characters). ``vocabulary_file`` is a tokenizers file, by default ``byte_bpe_50k.json`` in the
     folder that TOKENIZER_DIR names. NULL roles and texts count as empty. Turns with the same number are ordered by role, then text; a NULL number
     comes first. Rows with a NULL ``conv_id`` form one conversation. An empty table returns no rows.
@@ -147,7 +166,8 @@ def digest(formatted: DataFrame) -> DataFrame:
 
         for batch in batches:
             done = []
-            for conv_id, piece, text, spans in zip(*(batch[x].to_pylist() for x in ("conv_id", "piece", "formatted", "loss_spans"))):
+            masks = zip(*([row.values.to_numpy(zero_copy_only=False) for row in batch[x]] for x in ("loss_tokens", "token_starts", "token_ends")))
+            for conv_id, piece, text, mask in zip(*(batch[x].to_pylist() for x in ("conv_id", "piece", "formatted")), masks):
                 if piece == 0:
                     if state:
                         done.append(state)
@@ -155,8 +175,7 @@ def digest(formatted: DataFrame) -> DataFrame:
                 for role, said in read_back(text):
                     state[1] += 1
                     state[2].update(f"{role}\n{said}\n".encode())
-                for span in spans:
-                    said = unescape(text[span["start"]:span["end"]])
+                for said in map(unescape, loss_texts(text, *mask)):
                     state[3] += len(said)
                     state[4].update(said.encode())
                 state[5] += len(text)
@@ -165,5 +184,5 @@ def digest(formatted: DataFrame) -> DataFrame:
         if state:
             yield rows([state])
 
-    return formatted.select("conv_id", "piece", "formatted", "loss_spans").mapInArrow(
+    return formatted.select("conv_id", "piece", "formatted", "loss_tokens", "token_starts", "token_ends").mapInArrow(
         run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
