@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.archives import page_id, read_archives, write_archives
 from touchline.llm.decontamination import find_leaks
 from touchline.llm.earlier_copies import remove_earlier_copies
 from touchline.llm.mixing import mix_sources
@@ -14,6 +17,8 @@ from touchline.llm.repeated_passages import remove_repeated_passages
 from touchline.llm.secret_scan import KINDS, find_secrets, spelled
 from touchline.llm.token_counts import count_tokens
 from touchline.llm.vector_search import nearest_vectors
+from touchline.llm.whitening import whiten
+from touchline.session import checkpoint_dir
 from touchline.sources.tables import table_path
 
 
@@ -73,3 +78,16 @@ def fluent_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that read like trusted text and hold no abuse, with both scores and the highest that pass in their language."""
     judged = judge(_table(spark, root, "documents"), _table(spark, root, "labels"))
     return judged.where("fluent").select("doc_id", "lang", "perplexity", "highest", "abuse", "highest_abuse")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's record, read back from the archives that all pages are written to."""
+    folder = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    write_archives(_table(spark, root, "pages"), folder)
+    return read_archives(spark, folder, payloads=False).select(
+        page_id(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id(F.col("refers_to")).alias("refers_to"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of each vector. A ``deviation`` that no long holds, as from some ten million vectors on, is NULL."""
+    return whiten(_table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
