@@ -28,6 +28,7 @@ STANDINGS = "streams/live_standings"
 GOAL_TALLY = "streams/player_goal_tally"
 LANDING_COUNTS = "streams/landing_counts"
 DISTINCT_APPEARANCES = "streams/distinct_appearances"
+COMPLETE_MATCHES = "streams/complete_matches"
 
 STREAM_MATCH_COLUMNS = ["match_id", "stage", "home_team_name", "home_team_goals", "away_team_goals",
                         "away_team_name", "win_conditions", "loaded_at"]
@@ -62,13 +63,13 @@ def compact_if_due(table: BatchTable, schema, resolve, after: int = COMPACT_AFTE
         table.compact(schema, resolve)
 
 
-def run(stream: DataFrame, checkpoint: str, handler) -> None:
+def run(stream: DataFrame, checkpoint: str, handler, mode: str = "append") -> None:
     """Run ``handler(batch_df, batch_id)`` over all input available now, then stop.
 
     A later call resumes from the checkpoint and takes only files that
     arrived since.
     """
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -220,3 +221,45 @@ def stream_distinct_appearances(spark: SparkSession, feed: str, lake: Lake, chec
     run(distinct, checkpoint, handle)
     compact_if_due(landed, APPEARANCES, lambda rows: rows.distinct(), compact_after)
     return landed.read(APPEARANCES)
+
+
+# --- matches whose report and line-ups have all arrived ----------------------------------
+
+_COMPLETE_PARTS = "match_id bigint, reported_at timestamp_ntz, home_lineup_at timestamp_ntz, away_lineup_at timestamp_ntz"
+
+
+def _earliest(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("match_id").agg(*(F.min(c).alias(c) for c in ("reported_at", "home_lineup_at", "away_lineup_at")))
+
+
+def stream_complete_matches(spark: SparkSession, match_feed: str, appearance_feed: str, lake: Lake, checkpoint: str,
+                            max_files: int | None = None, compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Matches for which a report and the line-ups of both sides have arrived, and when each did.
+
+    Both feeds update one state per match, kept in the checkpoint: when its report first landed, the codes that its reports
+    gave the two sides, and when each team's rows landed. Either feed may come first, by any length of time, so
+    the state is never dropped. A match is announced when it becomes complete, and again whenever a late row shows that
+    something had landed earlier; of all announcements the earliest times count, in whatever order they are read.
+    """
+    use_disk_state(spark)
+    announced = own_table(lake, COMPLETE_MATCHES, checkpoint)
+    keyed = F.col("match_id").isNotNull()
+    reports = read_feed(spark, match_feed, "match_reports", max_files).where(keyed).select(
+        "match_id", F.col("loaded_at").alias("reported_at"), "home_team_initials", "away_team_initials")
+    lineups = read_feed(spark, appearance_feed, "appearances", max_files).where(keyed & F.col("team_initials").isNotNull()).select(
+        "match_id", F.struct("team_initials", "loaded_at").alias("lineup"))
+    matches = reports.unionByName(lineups, allowMissingColumns=True).groupBy("match_id").agg(
+        F.min("reported_at").alias("reported_at"), F.collect_set("home_team_initials").alias("home"), F.collect_set("away_team_initials").alias("away"),
+        F.collect_set("lineup").alias("lineups"))
+
+    def landed(codes: str):
+        own = F.filter("lineups", lambda x: F.array_contains(codes, x["team_initials"]))
+        return F.array_min(F.transform(own, lambda x: x["loaded_at"]))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        found = batch.select("match_id", "reported_at", landed("home").alias("home_lineup_at"), landed("away").alias("away_lineup_at"))
+        announced.append(found.dropna(), batch_id)
+
+    run(matches, checkpoint, handle, "update")
+    compact_if_due(announced, _COMPLETE_PARTS, _earliest, compact_after)
+    return _earliest(announced.read(_COMPLETE_PARTS)).withColumn("complete_at", F.greatest("reported_at", "home_lineup_at", "away_lineup_at"))
