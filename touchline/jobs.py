@@ -21,12 +21,15 @@ from touchline.operators import graphs as gr
 from touchline.operators import matches as mt
 from touchline.operators import models as ml
 from touchline.operators import names as nm
+from touchline.operators import partners as pa
 from touchline.operators import players as pl
 from touchline.operators import quality as qa
 from touchline.operators import ratings as rt
 from touchline.operators import sketches as sk
+from touchline.operators import strengths as st
 from touchline.operators import teams as tm
 from touchline.operators import timelines as tl
+from touchline.plans import changes as ch
 from touchline.plans import incremental as inc
 from touchline.plans import pipeline as pipe
 from touchline.sources.landing import land
@@ -88,6 +91,12 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return pipe.run_full_refresh(spark, root, pipe.lake_for(spark, root))
 
 
+def published_changes(spark: SparkSession, root: str, since: str = "2025-03-01 00:00:00") -> DataFrame:
+    """Rows of the published scorer and champion tables that reports landed from ``since`` on have changed."""
+    c = Context(spark, root)
+    return ch.published_changes(c.t.editions, c.t.match_reports, c.t.appearances, c.repair, since)
+
+
 # --- edition tables -------------------------------------------------------------
 
 def edition_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -390,6 +399,18 @@ def player_minutes(spark: SparkSession, root: str) -> DataFrame:
     return tl.player_minutes(c.t.appearances, c.current(), c.repair)
 
 
+def teammate_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes that each two players of a team spent on the pitch together."""
+    c = Context(spark, root)
+    return pa.teammate_minutes(c.t.appearances, c.current(), c.repair)
+
+
+def scoring_partners(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of teammates who often score in the same matches."""
+    c = Context(spark, root)
+    return pa.scoring_partners(c.t.appearances, c.repair)
+
+
 # --- timelines and audits -----------------------------------------------------------
 
 def score_progression(spark: SparkSession, root: str) -> DataFrame:
@@ -403,6 +424,24 @@ def match_report_history(spark: SparkSession, root: str) -> DataFrame:
     return tl.match_report_history(Tables(spark, root).match_reports)
 
 
+def appearance_report_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The version of its match report that was valid when each appearance row landed."""
+    t = Tables(spark, root)
+    return tl.appearance_report_versions(t.appearances, t.match_reports)
+
+
+def first_goal_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that a match is still without a goal after each minute, by rank of its stage."""
+    c = Context(spark, root)
+    return tl.first_goal_curve(c.t.appearances, c.current())
+
+
+def turnarounds(spark: SparkSession, root: str) -> DataFrame:
+    """Matches in which a side was two or more goals behind and later took the lead."""
+    c = Context(spark, root)
+    return tl.turnarounds(c.t.appearances, c.current())
+
+
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
     """NULLs, different values and damaged text in every column of the raw tables."""
     t = Tables(spark, root)
@@ -452,6 +491,16 @@ def opponent_components(spark: SparkSession, root: str) -> DataFrame:
     return gr.opponent_components(Context(spark, root).current())
 
 
+def result_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Trios of teams that lead one another in a circle in their all-time records."""
+    return gr.result_cycles(mt.head_to_head(Context(spark, root).current()))
+
+
+def team_strengths(spark: SparkSession, root: str) -> DataFrame:
+    """Strength of every team by paired comparison, whatever the order of the matches."""
+    return st.team_strengths(Context(spark, root).current())
+
+
 def team_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of teams on the graph where losing passes credit to the winner."""
     return gr.team_pagerank(Context(spark, root).current())
@@ -497,6 +546,11 @@ def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     return ml.match_outcome_model(Context(spark, root).current())
 
 
+def title_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's chance to win its edition, judged after the group stage, for editions from 2018 on."""
+    return st.title_odds(Context(spark, root).current())
+
+
 def goal_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability that a starting player scores, from earlier matches only."""
     c = Context(spark, root)

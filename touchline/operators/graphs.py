@@ -13,6 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.matches import HEAD_TO_HEAD_SQL
 from touchline.operators.sql_parts import CURRENT_MATCHES_CTE
 from touchline.session import checkpoint_dir
 
@@ -62,6 +63,29 @@ def opponent_components(current: DataFrame) -> DataFrame:
                                                   "component_size")
 
 
+def result_cycles(records: DataFrame) -> DataFrame:
+    """Trios of teams that lead one another in a circle, from the all-time records of pairs.
+
+    Of two teams that met, the one with more wins leads. Every pair belongs to the team with fewer such pairs, and only the pairs of
+    one team are combined, so a team that has met nearly all others adds few combinations.
+    """
+    pairs = records.where("a_wins <> b_wins").select("team_a", "team_b", "matches", (F.col("a_wins") > F.col("b_wins")).alias("a_leads"))
+    degrees = pairs.select(F.explode(F.array("team_a", "team_b")).alias("team")).groupBy("team").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(degrees.select(F.col("team").alias(f"team_{side}"), F.struct("n", "team").alias(side)), f"team_{side}")
+    a_owns = F.col("a") < F.col("b")
+    owned = _cut(pairs.select(F.least("a", "b").alias("owner"), F.greatest("a", "b").alias("other"), (F.col("a_leads") == a_owns).alias("leads"), "matches"), 0)
+    second = owned.select("owner", F.col("other").alias("third"), F.col("leads").alias("leads_third"), F.col("matches").alias("more"))
+    closing = owned.select(F.col("owner").alias("other"), F.col("other").alias("third"), F.col("leads").alias("closes"), F.col("matches").alias("most"))
+    # A circle runs owner, other, third or the opposite way.
+    found = owned.join(second, "owner").where("other < third AND leads <> leads_third").join(closing, ["other", "third"]).where("closes = leads")
+    middle, last = F.col("other.team"), F.col("third.team")
+    circle = F.when(F.col("leads"), F.array("owner.team", middle, last)).otherwise(F.array("owner.team", last, middle))
+    first = (F.array_position("circle", F.array_min("circle")) - 1).cast("int")
+    return found.select(circle.alias("circle"), (F.col("matches") + F.col("more") + F.col("most")).alias("matches")).select(
+        *(F.get("circle", (first + i) % 3).alias(c) for i, c in enumerate(("team_a", "team_b", "team_c"))), "matches")
+
+
 def result_edges(current: DataFrame) -> DataFrame:
     """Weighted edges loser -> winner (1), or both ways for a draw (0.5 each)."""
     hi, ai = F.col("home_team_initials"), F.col("away_team_initials")
@@ -171,3 +195,9 @@ reach(node, label) AS (
 ),
 labelled AS (SELECT node, min(label) AS component FROM reach GROUP BY node)
 SELECT node AS team_initials, component, count(*) OVER (PARTITION BY component) AS component_size FROM labelled"""
+
+RESULT_CYCLES_SQL = f"""WITH records AS ({HEAD_TO_HEAD_SQL}),
+leads AS (SELECT team_a AS leader, team_b AS other, matches FROM records WHERE a_wins > b_wins UNION ALL SELECT team_b, team_a, matches FROM records WHERE a_wins < b_wins)
+SELECT x.leader AS team_a, y.leader AS team_b, z.leader AS team_c, x.matches + y.matches + z.matches AS matches
+FROM leads x JOIN leads y ON y.leader = x.other JOIN leads z ON z.leader = y.other AND z.other = x.leader
+WHERE x.leader < y.leader AND x.leader < z.leader"""
