@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.ragged import LOWER, flat_text, range_hashes, slices, split_words, window_starts, word_hashes
+from touchline.llm.ragged import LOWER, byte_range_hashes, flat_text, range_hashes, slices, split_words, window_starts
 
 #: Words of benchmark items that are sent to every task at a time (16 bytes each).
 BLOCK_WORDS = 2_000_000
@@ -30,7 +30,7 @@ OUT_SCHEMA = "doc_id long, item_id long, covered_words int, item_words int"
 def _hashed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_text(column)
     starts, ends, first = split_words(LOWER[data], offsets)
-    return word_hashes(LOWER[data], starts, ends), first
+    return byte_range_hashes(LOWER[data], starts, ends), first
 
 
 class Items:
@@ -74,7 +74,7 @@ def leaks(texts: pa.Array, items: Items, seed_words: int, coverage: float) -> It
         at = window_starts(first, seed_words)
         if not len(at) or not len(items.seeds):
             continue
-        hashes = range_hashes(word_hashes(part, starts, ends), at, at + seed_words)
+        hashes = range_hashes(byte_range_hashes(part, starts, ends), at, at + seed_words)
         low = np.searchsorted(items.seeds, hashes)
         found = np.flatnonzero(items.seeds[np.minimum(low, len(items.seeds) - 1)] == hashes)
         doc = np.searchsorted(first, at[found], side="right") - 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,17 @@ def kept(df: DataFrame) -> DataFrame:
         spark.conf.set("spark.sql.constraintPropagation.enabled", infer)
 
 
+def filed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a table in the shared checkpoint folder and read it from there.
+
+    Spark knows the size of a written table when it plans a join, so a small one is broadcast and the rows that it is joined with stay
+    where they are.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/filed-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked to over any number of ``links`` (``a``, ``b``).
 

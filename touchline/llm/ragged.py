@@ -17,9 +17,11 @@ import numpy as np
 import pyarrow as pa
 
 _U = np.uint64
-_MASK = (1 << 64) - 1
-_BASE = 0x9E3779B97F4A7C15
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Window hashes are computed modulo this prime, 2**61 - 1.
+PRIME_BITS = 61
+_PRIME = _U((1 << PRIME_BITS) - 1)
+_BASE = 0x1E3779B97F4A7C15 % int(_PRIME)
+_BASE_INVERSE = pow(_BASE, -1, int(_PRIME))
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -27,8 +29,7 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32  # A-Z only
 
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * _U(2) + _U(1)
-_powers = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64)}
+_powers = {_BASE: np.ones(1, dtype=np.uint64), _BASE_INVERSE: np.ones(1, dtype=np.uint64)}
 
 
 def flat_text(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +73,25 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
-def _power(way: str, size: int) -> np.ndarray:
-    have = _powers[way]
-    if len(have) < size:
-        step = np.full(max(size, 1 << 20), _BASE if way == "up" else _BASE_INVERSE, dtype=np.uint64)
-        step[0] = 1
-        have = _powers[way] = np.cumprod(step, dtype=np.uint64)
+def _reduced(values: np.ndarray) -> np.ndarray:
+    """Numbers below 2**64 modulo the prime."""
+    out = (values & _PRIME) + (values >> _U(PRIME_BITS))
+    return np.where(out >= _PRIME, out - _PRIME, out)
+
+
+def _times(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    """Products modulo the prime, from halves of 30 and 31 bits."""
+    half = _U((1 << 31) - 1)
+    a_high, a_low, b_high, b_low = a >> _U(31), a & half, b >> _U(31), b & half
+    middle = a_low * b_high + a_high * b_low
+    return _reduced(((a_high * b_high) << _U(1)) + (middle >> _U(30)) + ((middle & _U((1 << 30) - 1)) << _U(31)) + a_low * b_low)
+
+
+def _power(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base``."""
+    have = _powers[base]
+    while len(have) < size:
+        have = _powers[base] = np.concatenate([have, _times(have, _U(pow(base, len(have), int(_PRIME))))])
     return have[:size]
 
 
@@ -92,19 +106,30 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Rabin-Karp hash of ``values[start:end]`` for each pair, from one running sum modulo 2**64."""
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * _power("up", len(values)), out=sums[1:])
-    own = (sums[ends] - sums[starts]) * _power("down", len(values) + 1)[starts]
+    """Rabin-Karp hash of ``values[start:end]`` for each pair, from one running sum modulo a prime; ``values`` are hashes themselves."""
+    terms = _times(_reduced(values), _power(_BASE, len(values)))
+    high, low = np.zeros(len(values) + 1, dtype=np.uint64), np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(terms >> _U(32), out=high[1:])
+    np.cumsum(terms & _U(0xFFFFFFFF), out=low[1:])
+    high = _reduced(high)
+    # Multiplying by a power of 2 turns the bits round.
+    sums = _reduced((((high << _U(32)) & _PRIME) | (high >> _U(PRIME_BITS - 32))) + _reduced(low))
+    own = _times(_reduced(sums[ends] + (_PRIME - sums[starts])), _power(_BASE_INVERSE, len(values) + 1)[starts])
     return mix(own + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return range_hashes(_BYTE_VALUES[data], starts, ends)
-
-
 def byte_range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return range_hashes(_BYTE_VALUES[data], starts, ends)
+    """Hash of ``data[start:end]`` for each pair: eight bytes at a time, each eight mixed with their place and then added up."""
+    counts = (ends - starts + 7) // 8
+    place = ragged_ranges(np.zeros(len(counts), dtype=np.int64), counts)
+    at = np.repeat(starts, counts) + 8 * place
+    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+    eight = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))[at]
+    beyond = np.maximum(at + 8 - np.repeat(ends, counts), 0).astype(np.uint64)
+    eight &= _U(0xFFFFFFFFFFFFFFFF) >> (_U(8) * beyond)
+    sums = np.r_[_U(0), np.cumsum(mix(eight ^ mix(place.astype(np.uint64) + _U(_BASE))), dtype=np.uint64)]
+    last = np.cumsum(counts)
+    return mix(sums[last] - sums[last - counts] + (ends - starts).astype(np.uint64))
 
 
 def window_starts(offsets: np.ndarray, width: int) -> np.ndarray:

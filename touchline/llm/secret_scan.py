@@ -143,8 +143,9 @@ def redact(docs: DataFrame, false_discovery: float = 0.05) -> DataFrame:
 
     Of overlapping secrets the first one's kind stands for all. A NULL text stays NULL.
     """
-    others = tuple(c for c in docs.columns if c != "doc_id")
-    found = find_secrets(docs, false_discovery, carry=others)
+    # Other columns travel as one, so that their names can't clash.
+    row = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    found = find_secrets(row, false_discovery, carry=("text", "row"))
     names = F.array(*(F.lit(f"[{k}]") for k in KINDS))
 
     def step(state: Column, s: Column) -> Column:
@@ -156,6 +157,7 @@ def redact(docs: DataFrame, false_discovery: float = 0.05) -> DataFrame:
     clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
                         lambda state: F.concat(state["text"], F.substring("text", state["at"] + 1, F.length("text"))))
     found = found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")))
+    kept_columns = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return found.select(docs.columns)
+        kept_columns["n_chars"] = F.when(F.size("secrets") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row")["n_chars"])
+    return found.select(*(column.alias(c) for c, column in kept_columns.items()))

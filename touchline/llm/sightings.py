@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.ragged import LOWER, flat_text, slices, split_words, word_hashes
+from touchline.llm.ragged import LOWER, byte_range_hashes, flat_text, mix, slices, split_words
 
 #: Text that one task holds at a time, in bytes.
 CHUNK_BYTES = 8 << 20
@@ -67,7 +67,7 @@ class Words:
             at = self.offsets[a]
             data = self.data[at:self.offsets[b]]
             s, e, first = split_words(data, self.offsets[a:b + 1] - at)
-            starts.append(s + at), ends.append(e + at), hashes.append(word_hashes(data, s, e))
+            starts.append(s + at), ends.append(e + at), hashes.append(byte_range_hashes(data, s, e))
             firsts.append(first[:-1] + seen)
             seen += len(s)
         self.starts, self.ends, self.hashes = np.concatenate(starts), np.concatenate(ends), np.concatenate(hashes)
@@ -79,7 +79,11 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Bucket and low 32 bits of each hash: enough for a filter, at half the bytes."""
+    """Bucket and low 32 bits of each hash: enough for a filter, at half the bytes.
+
+    The hashes may be the smallest of many, and so nearly all low; mixed once more, they fill all buckets alike.
+    """
+    hashes = mix(hashes)
     return (bucket_of(hashes, buckets) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
 
 
