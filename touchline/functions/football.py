@@ -31,11 +31,6 @@ STAGE_RULES = [
 # resolved against the edition's podium.
 STAGE_REACHED = {1: "Group Stage", 2: "Group Stage", 3: "Group Stage", 4: "Round of 16", 5: "Quarter Finals"}
 PODIUM_LABELS = [("winner", "Champion"), ("runners_up", "Runner Up"), ("third", "Third Place"), ("fourth", "Fourth Place")]
-FINAL_STAGE_LABELS = ["Champion", "Runner Up", "Third Place", "Fourth Place", "Quarter Finals", "Round of 16", "Group Stage"]
-
-# Event token codes, longest first so that 'RSY' is read before 'R' and 'OG'
-# before 'G' when a code is taken from the front of a token.
-EVENT_CODES = ["RSY", "OG", "MP", "IH", "OH", "G", "P", "Y", "R"]
 
 
 def stage_rank(stage: Column) -> Column:

@@ -7,11 +7,10 @@ belongs to that team, replace the value by ``replacement``. Rules are tried
 by ascending ``priority`` and the first match wins.
 
 The rule table is configuration: a few hundred rows that do not grow with the
-data. It is read once on the driver, after checking its size against
-``MAX_RULES``, and compiled into a single ``CASE WHEN`` so that repairs run
-inside whole-stage code generation with no join and no Python. Jobs apply the
-expression to already aggregated or distinct values wherever they can, so its
-cost scales with the number of distinct names, not with raw rows.
+data. It is read once on the driver. A few rules become one ``CASE``; more are
+looked up in one broadcast table, by the first letters of the value. Jobs repair
+already aggregated or distinct values wherever they can, so the cost scales with
+the number of distinct names, not with raw rows.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ from pyspark.sql import functions as F
 PLAYER = "player"
 TEAM = "team"
 CANONICAL = "canonical"
+#: Up to so many rules are tried in turn; more are looked up.
+FEW_RULES = 16
 
 
 @dataclass(frozen=True)
@@ -49,11 +50,6 @@ def load_rule_sets(name_fixes: DataFrame, targets: list[str]) -> dict[str, list[
     return out
 
 
-def load_rules(name_fixes: DataFrame, target: str) -> list[Rule]:
-    """The rules of one target, ordered by priority."""
-    return load_rule_sets(name_fixes, [target])[target]
-
-
 def _condition(rule: Rule, value: Column, initials: Column | None) -> Column | None:
     pattern = F.lit(rule.pattern)
     if rule.match_kind == "exact":
@@ -102,49 +98,33 @@ class RuleSet:
         default = value if self.fallback is None else self.fallback(value)
         return repair(self.rules, value, initials, default)
 
-    def _options(self, kind: str) -> dict[str, list[tuple]]:
-        """The rules of one kind by pattern, each as (place in the order, team, replacement)."""
-        found: dict[str, list[tuple]] = {}
-        for place, rule in enumerate(self.rules):
-            if rule.match_kind == kind:
-                found.setdefault(rule.pattern, []).append((place, rule.team_initials, rule.replacement))
-        return found
-
     def apply(self, df: DataFrame, value: str, initials: str | None, out: str) -> DataFrame:
-        """Add column ``out``: the repaired ``value`` of each row of ``df``.
-
-        Rows are read once and keep their number. Each value is looked up by itself (exact rules) and by its
-        first characters, once for each length that prefix rules use, in rule tables with one row per
-        pattern; ``contains`` rules are tried in turn. Of all hits that apply to the row's team, the first in
-        the rules' order gives the replacement.
-        """
-        spark, v = df.sparkSession, F.col(value)
-
-        def first_hit(options: Column) -> Column:
-            def applies(option: Column) -> Column:
-                return option["team"].isNull() | (option["team"] == F.col(initials)) if initials else option["team"].isNull()
-
-            return F.get(F.filter(options, applies), F.lit(0))
-
-        option = "struct<place: int, team: string, replacement: string>"
-        probes = [("exact", v, self._options("exact"))]
-        prefixes = self._options("prefix")
-        for length in sorted({len(p) for p in prefixes}):
-            probes.append(("prefix", F.substring(v, 1, length), {p: o for p, o in prefixes.items() if len(p) == length}))
-        repaired, hits = df, []
-        for i, (_, probe, options) in enumerate(probes):
-            if options:
-                table = spark.createDataFrame(list(options.items()), f"_pattern_{i} string, _options_{i} array<{option}>")
-                repaired = repaired.join(F.broadcast(table), probe == F.col(f"_pattern_{i}"), "left")
-                hits.append(first_hit(F.col(f"_options_{i}")))
-        for pattern, options in self._options("contains").items():
-            known = F.array(*(F.struct(F.lit(p).alias("place"), F.lit(t).cast("string").alias("team"), F.lit(r).cast("string").alias("replacement"))
-                              for p, t, r in options))
-            hits.append(F.when(v.contains(F.lit(pattern)), first_hit(known)))
-        default = v if self.fallback is None else self.fallback(v)
-        best = F.array_min(F.array(*(h.cast(option) for h in hits))) if hits else F.lit(None).cast(option)
-        kept = [F.col(f"`{c}`") for c in df.columns if c != out]
-        return repaired.select(*kept, F.when(best.isNull(), default).otherwise(best["replacement"]).alias(out))
+        """Add column ``out``: the repaired ``value`` of each row of ``df``."""
+        v, kept = F.col(value), [F.col(f"`{c}`") for c in df.columns if c != out]
+        if len(self.rules) <= FEW_RULES:
+            return df.select(*kept, self.expression(v, F.col(initials) if initials else None).alias(out))
+        # Rules for whole values and beginnings are found by as many letters as every such beginning has.
+        known = [(place, r) for place, r in enumerate(self.rules) if r.match_kind in ("exact", "prefix")]
+        letters = min((len(r.pattern) for _, r in known if r.match_kind == "prefix"), default=100)
+        by_head: dict[str, list[tuple]] = {}
+        for place, r in known:
+            by_head.setdefault(r.pattern[:letters], []).append((place, r.match_kind == "exact", r.pattern, r.team_initials, r.replacement))
+        table = df.sparkSession.createDataFrame(
+            list(by_head.items()), "_head string, _rules array<struct<place: int, exact: boolean, pattern: string, team: string, replacement: string>>")
+        found = df.join(F.broadcast(table), F.substring(v, 1, letters) == F.col("_head"), "left")
+
+        def applies(rule: Column) -> Column:
+            own = rule["team"].isNull() | (rule["team"] == F.col(initials)) if initials else rule["team"].isNull()
+            return own & F.when(rule["exact"], v == rule["pattern"]).otherwise(v.startswith(rule["pattern"]))
+
+        first = F.get(F.filter("_rules", applies), F.lit(0))
+        hits = [F.when(first.isNotNull(), F.struct(first["place"].alias("place"), first["replacement"].alias("replacement")))]
+        for place, r in enumerate(self.rules):
+            condition = _condition(r, v, F.col(initials) if initials else None) if r.match_kind == "contains" else None
+            if condition is not None:
+                hits.append(F.when(condition, F.struct(F.lit(place).alias("place"), F.lit(r.replacement).alias("replacement"))))
+        best = F.array_min(F.array(*hits))
+        return found.select(*kept, F.when(best.isNull(), v if self.fallback is None else self.fallback(v)).otherwise(best["replacement"]).alias(out))
 
 
 class NameRepair:
@@ -168,10 +148,3 @@ class NameRepair:
 
     def canonical(self, df: DataFrame, name: str, initials: str | None, out: str) -> DataFrame:
         return self.canonical_rules.apply(df, name, initials, out)
-
-    def canonical_expr(self, name: Column) -> Column:
-        """Canonical name as an expression (canonical rules are few)."""
-        return self.canonical_rules.expression(name)
-
-    def team_expr(self, name: Column, initials: Column | None = None) -> Column:
-        return self.team_rules.expression(name, initials)
