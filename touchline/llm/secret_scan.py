@@ -2,10 +2,10 @@
 
 Known patterns are key assignments, access key ids and long hexadecimal strings. Other secrets have no pattern but
 are drawn at random from an alphabet. For each long string of mixed characters the smallest encoding that holds it is inferred, and
-three tests ask whether it could be uniform noise in that encoding: chi-squared for the frequencies of its symbols, the number of
+tests ask whether it could be uniform noise in that encoding: chi-squared for the frequencies of its symbols and of groups of them, the number of
 runs above and below the middle of the alphabet, and the correlation of neighbours. Strings of ordinary text fail them. How strictly is set
 by false-discovery control (Benjamini-Hochberg) among all strings of similar length, since short strings can fail by chance and
-long ones hardly: strings that are rejected there are text, the others are reported.
+long ones hardly: strings that are rejected there are text, the others are reported. Strings that a known pattern covers in part aren't tested.
 
 Everything is built from DataFrame functions; texts are read once.
 """
@@ -13,6 +13,7 @@ Everything is built from DataFrame functions; texts are read once.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,22 +38,40 @@ ENCODINGS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 )
 
+#: Characters of the blocks that texts are cut into when secrets are replaced.
+BLOCK = 1000
+#: The most frequent letters in words of European languages.
+FREQUENT = "aehilnorst"
+
+
+def running(values: Column, both: Callable[[Column, Column], Column]) -> Column:
+    """``both`` of all values up to each place of an array that isn't empty, such as running sums. Each pass doubles the reach, so long arrays take few."""
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values).cast("double"))).cast("int"))
+
+    def reach(state: Column, turn: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), turn)
+        return F.transform(state, lambda x, i: F.coalesce(both(x, F.get(state, i - back)), x))
+
+    return F.aggregate(passes, values, reach)
+
 
 def spans_of(text: Column, pattern: str) -> Column:
     """Start, end and text of each match, leftmost first and without overlaps, in characters."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pieces = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
-    nothing = F.expr("cast(array() as array<struct<start: int, end: int, match: string>>)")
+    lengths = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), matches, lambda gap, match: F.length(gap) + F.length(match))
+    found = F.zip_with(running(lengths, lambda a, b: a + b), matches, lambda end, match: F.struct(
+        (end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")))
+    return F.when(F.size(matches) > 0, found).otherwise(F.expr("cast(array() as array<struct<start: int, end: int, match: string>>)"))
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + piece["gap"]
-        end = start + F.length(piece["match"])
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(
-            F.struct(start.alias("start"), end.alias("end"), piece["match"].alias("match")))).alias("spans"))
 
-    found = F.aggregate(F.filter(pieces, lambda x: x["match"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda state: state["spans"])
-    return F.when(F.size(matches) > 0, found).otherwise(nothing)
+def apart_from(strings: Column, known: Column) -> Column:
+    """Those of ``strings`` that no span in ``known`` overlaps. All are put in order of their starts; then the known spans on either side decide."""
+    spans = F.array_sort(F.concat(strings, F.transform(known, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(None).cast("string").alias("match")))))
+    before = running(F.transform(spans, lambda s: F.when(s["match"].isNull(), s["end"]).otherwise(0)), F.greatest)
+    after = F.reverse(running(F.reverse(F.transform(spans, lambda s: F.when(s["match"].isNull(), s["start"]).otherwise(2**31 - 1))), F.least))
+    sides = F.zip_with(before, after, lambda b, a: F.struct(b.alias("before"), a.alias("after")))
+    free = F.zip_with(spans, sides, lambda s, x: F.when(s["match"].isNotNull() & (x["before"] <= s["start"]) & (x["after"] >= s["end"]), s))
+    return F.when((F.size(known) == 0) | (F.size(strings) == 0), strings).otherwise(F.filter(free, lambda s: s.isNotNull()))
 
 
 def upper_tail(z: Column) -> Column:
@@ -63,27 +82,49 @@ def upper_tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
+def unlike_noise(bare: Column, alphabet: Column, *groups: str) -> Column:
+    """Chi-squared test of how often symbols of two groups, and all others, occur: probability that uniform noise is as uneven."""
+    n, k = F.length(bare).cast("double"), F.length(alphabet)
+    seen, share = ([F.regexp_count(x, F.lit(g)) for g in groups] for x in (bare, alphabet))
+    chi = F.lit(0.0)
+    for count, symbols in [*zip(seen, share), (n - seen[0] - seen[1], k - share[0] - share[1])]:
+        usual = n * symbols / k
+        chi += F.when(symbols > 0, F.pow(count - usual, F.lit(2)) / usual).otherwise(0.0)
+    return F.exp(-chi / 2)
+
+
 def randomness(string: Column) -> Column:
     """Probability that uniform noise in the string's encoding looks as uneven as the string; small for ordinary text."""
-    bare = F.regexp_replace(string, "=+$", "")
-    alphabet = F.coalesce(*(F.when(F.translate(bare, a, "") == "", F.lit(a)) for a in ENCODINGS), F.lit(ENCODINGS[-2] + "-_="))
-
     def tests(x: Column) -> Column:
-        symbols, k, n = x["symbols"], x["k"].cast("double"), x["n"].cast("double")
+        bare, alphabet, symbols, k, n = x["bare"], x["alphabet"], x["symbols"], x["k"].cast("double"), x["n"].cast("double")
         squares = F.aggregate(F.array_distinct(symbols), F.lit(0.0), lambda total, s: total + F.pow(F.size(F.filter(symbols, lambda y: y == s)), F.lit(2)))
         chi = (k / n * squares - n) / (k - 1)
         uneven = upper_tail((F.pow(F.greatest(chi, F.lit(0.0)), F.lit(1 / 3)) - (1 - 2 / (9 * (k - 1)))) / F.sqrt(2 / (9 * (k - 1))))
+        # Names in code are made of words: few letters are frequent, and most are in lower case.
+        groups = f"[{FREQUENT}]", f"[a-z&&[^{FREQUENT}]]"
+        words = unlike_noise(bare, alphabet, *groups), unlike_noise(F.lower(bare), F.lower(alphabet), *groups), unlike_noise(bare, alphabet, "[a-z]", "[A-Z]")
         pairs = F.zip_with(F.slice(symbols, F.lit(1), x["n"] - 1), F.slice(symbols, F.lit(2), x["n"] - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
         changes = F.size(F.filter(pairs, lambda p: (2 * p["a"] < x["k"]) != (2 * p["b"] < x["k"])))
         runs = 2 * upper_tail(F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4))
         middle, spread = (k - 1) / 2, (k * k - 1) / 12
         product = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["a"] - middle) * (p["b"] - middle))
         serial = 2 * upper_tail(F.abs(product) / (spread * F.sqrt(n - 1)))
-        return F.least(F.lit(1.0), 3 * F.least(uneven, runs, serial))
+        return F.least(F.lit(1.0), 6 * F.least(uneven, runs, serial, *words))
+
+    def encoded(bare: Column) -> Column:
+        alphabet = F.coalesce(*(F.when(F.translate(bare, a, "") == "", F.lit(a)) for a in ENCODINGS), F.lit(ENCODINGS[-2] + "-_="))
+        return F.struct(bare.alias("bare"), alphabet.alias("alphabet"))
 
-    held = F.struct(F.transform(F.split(bare, ""), lambda c: F.instr(alphabet, c) - 1).alias("symbols"),
-                    F.length(alphabet).alias("k"), F.length(bare).alias("n"))
-    return F.when(F.length(bare) < 16, F.lit(0.0)).otherwise(F.element_at(F.transform(F.array(held), tests), 1))
+    def numbered(x: Column) -> Column:
+        symbols = F.transform(F.split(x["bare"], ""), lambda c: F.instr(x["alphabet"], c) - 1)
+        return F.struct(x["bare"].alias("bare"), x["alphabet"].alias("alphabet"), symbols.alias("symbols"),
+                        F.length(x["alphabet"]).alias("k"), F.length(x["bare"]).alias("n"))
+
+    # Each step is a transform of a single value, so that it is worked out once.
+    held = F.array(F.regexp_replace(string, "=+$", ""))
+    for step in (encoded, numbered, lambda x: F.when(x["n"] < 16, 0.0).otherwise(tests(x))):
+        held = F.transform(held, step)
+    return F.element_at(held, 1)
 
 
 def length_class(start: Column, end: Column) -> Column:
@@ -122,13 +163,12 @@ def find_secrets(docs: DataFrame, false_discovery: float = 0.05, carry: tuple[st
         F.col("doc_id").cast("long").alias("doc_id"), *carry,
         F.concat(known(0, assigned), known(1, spans_of(text, ACCESS)), known(2, spans_of(text, HEX))).alias("known"),
         spans_of(text, RANDOM).alias("strings"))
-    tested = F.transform("strings", lambda s: F.struct(
+    tested = F.transform(apart_from(F.col("strings"), F.col("known")), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), length_class(s["start"], s["end"]).alias("length_class"), randomness(s["match"]).alias("p")))
     found = kept(found.withColumn("strings", tested))
     limits = text_limits(found.select(F.inline("strings")), false_discovery)
     limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair)) if limits else F.create_map(F.lit(0), F.lit(0.0))
-    chosen = F.filter("strings", lambda s: (s["p"] > F.coalesce(F.element_at(limit, s["length_class"]), F.lit(0.0)))
-                      & ~F.exists("known", lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+    chosen = F.filter("strings", lambda s: s["p"] > F.coalesce(F.element_at(limit, s["length_class"]), F.lit(0.0)))
     return found.select("doc_id", *carry, F.array_sort(F.concat("known", known(3, chosen))).alias("secrets"))
 
 
@@ -148,14 +188,21 @@ def redact(docs: DataFrame, false_discovery: float = 0.05) -> DataFrame:
     found = find_secrets(row, false_discovery, carry=("text", "row"))
     names = F.array(*(F.lit(f"[{k}]") for k in KINDS))
 
-    def step(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        gap = F.substring("text", state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["text"], gap, F.element_at(names, s["kind"] + 1))).otherwise(state["text"]).alias("text"))
+    # Pieces of the text between secrets are cut from blocks, so that a long text isn't walked through for each.
+    blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+    def piece(start: Column, end: Column) -> Column:
+        first, last = F.floor(start / BLOCK).cast("int"), F.floor((end - 1) / BLOCK).cast("int")
+        held = F.when(first == last, F.get("blocks", first)).otherwise(F.array_join(F.slice("blocks", first + 1, last - first + 1), ""))
+        return F.when(end > start, F.substring(held, start % BLOCK + 1, end - start)).otherwise("")
+
+    def cleaned(s: Column, i: Column) -> Column:
+        done = F.coalesce(F.get("done", i - 1), F.lit(0))
+        return F.when(s["start"] >= done, F.concat(piece(done, s["start"]), F.element_at(names, s["kind"] + 1))).otherwise("")
 
-    clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-                        lambda state: F.concat(state["text"], F.substring("text", state["at"] + 1, F.length("text"))))
+    some = F.size("secrets") > 0
+    found = found.withColumn("blocks", F.when(some, blocks)).withColumn("done", F.when(some, running(F.transform("secrets", lambda s: s["end"]), F.greatest)))
+    clean = F.concat(F.array_join(F.transform("secrets", cleaned), ""), piece(F.element_at("done", -1), F.length("text")))
     found = found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")))
     kept_columns = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("text")}
     if "n_chars" in docs.columns:
