@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.ragged import LOWER, byte_range_hashes, flat_text, range_hashes, slices, split_words, window_starts
+from touchline.llm.ragged import LOWER, byte_range_hashes, covered, flat_text, ragged_ranges, range_hashes, slices, split_words, window_starts
 
-#: Words of benchmark items that are sent to every task at a time (16 bytes each).
+#: Words of benchmark items that are sent to every task at a time (32 bytes each).
 BLOCK_WORDS = 2_000_000
+#: Pairs of equal seeds in a text and an item that are held at once. Texts that repeat themselves have more, and are tiled without pairs.
+MOST_PAIRS = 1_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 OUT_SCHEMA = "doc_id long, item_id long, covered_words int, item_words int"
 
@@ -39,7 +41,7 @@ class Items:
     def __init__(self, items: pa.Table, seed_words: int):
         self.ids = items["item_id"].to_pylist()
         words, first = _hashed(items["text"])
-        self.sizes = np.diff(first)
+        self.words, self.first, self.sizes = words, first, np.diff(first)
         starts = window_starts(first, seed_words)
         hashes = range_hashes(words, starts, starts + seed_words)
         order = np.argsort(hashes, kind="stable")
@@ -65,6 +67,46 @@ def tile(here: np.ndarray, there: np.ndarray, seed_words: int) -> int:
     return total
 
 
+def tile_repetitive(text: np.ndarray, item: np.ndarray, seed_words: int) -> int:
+    """What ``tile`` returns, from the word hashes of text and item, in memory that grows with their lengths only.
+
+    Each turn bisects for the longest run of free words that both have, by the Karp-Rabin hashes of all free runs of a length.
+    """
+    free_text, free_item = np.ones(len(text), dtype=bool), np.ones(len(item), dtype=bool)
+
+    def runs(words: np.ndarray, free: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        sums = np.r_[0, np.cumsum(free)]
+        starts = np.flatnonzero(sums[length:] - sums[:len(sums) - length] == length)
+        return starts, range_hashes(words, starts, starts + length) if len(starts) else np.zeros(0, dtype=np.uint64)
+
+    def shared(length: int) -> tuple[int, int] | None:
+        there, item_hashes = runs(item, free_item, length)
+        here, text_hashes = runs(text, free_text, length) if len(there) else (there, item_hashes)
+        # Of equal runs, the first in the text and the last in the item: ties go to the smallest difference of places, as in ``tile``.
+        values, first = np.unique(text_hashes, return_index=True)
+        others, last = np.unique(item_hashes[::-1], return_index=True)
+        _, i, j = np.intersect1d(values, others, assume_unique=True, return_indices=True)
+        if not len(i):
+            return None
+        a, b = here[first[i]], there[::-1][last[j]]
+        best = np.lexsort((a, a - b))[0]
+        return int(a[best]), int(b[best])
+
+    total, longest = 0, min(len(text), len(item))
+    while True:
+        known, found = seed_words - 1, None
+        while known < longest:
+            middle = (known + longest + 1) // 2
+            if place := shared(middle):
+                known, found = middle, place
+            else:
+                longest = middle - 1
+        if not found:
+            return total
+        total += known
+        free_text[found[0]:found[0] + known] = free_item[found[1]:found[1] + known] = False
+
+
 def leaks(texts: pa.Array, items: Items, seed_words: int, coverage: float) -> Iterator[tuple[int, int, int]]:
     """Row, item and covered words of every leak in ``texts``."""
     data, offsets = flat_text(texts)
@@ -74,19 +116,33 @@ def leaks(texts: pa.Array, items: Items, seed_words: int, coverage: float) -> It
         at = window_starts(first, seed_words)
         if not len(at) or not len(items.seeds):
             continue
-        hashes = range_hashes(byte_range_hashes(part, starts, ends), at, at + seed_words)
+        words = byte_range_hashes(part, starts, ends)
+        hashes = range_hashes(words, at, at + seed_words)
         low = np.searchsorted(items.seeds, hashes)
         found = np.flatnonzero(items.seeds[np.minimum(low, len(items.seeds) - 1)] == hashes)
         doc = np.searchsorted(first, at[found], side="right") - 1
         for i, j in zip(*(np.searchsorted(doc, np.unique(doc), side=x) for x in ("left", "right"))):
-            low_d, places = low[found[i:j]], at[found[i:j]]
-            counts = np.searchsorted(items.seeds, hashes[found[i:j]], side="right") - low_d
-            seed = np.repeat(low_d - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
-            places, item = np.repeat(places, counts), items.item[seed]
-            for k in np.unique(item):
-                own = item == k
-                if (covered := tile(places[own], items.place[seed[own]], seed_words)) >= coverage * items.sizes[k]:
-                    yield a + int(doc[i]), int(k), covered
+            row, places = int(doc[i]), at[found[i:j]]
+            # Different seeds of the text, the places of each, and all seeds of items that equal them, by item.
+            values, which, here = np.unique(hashes[found[i:j]], return_inverse=True, return_counts=True)
+            places, begins = places[np.argsort(which, kind="stable")], np.cumsum(here) - here
+            low_d = np.searchsorted(items.seeds, values)
+            there = np.searchsorted(items.seeds, values, side="right") - low_d
+            seed, value = ragged_ranges(low_d, there), np.repeat(np.arange(len(values)), there)
+            order = np.argsort(items.item[seed], kind="stable")
+            seed, value = seed[order], value[order]
+            heads = np.flatnonzero(np.diff(items.item[seed], prepend=-1))
+            for x, y in zip(heads, np.r_[heads[1:], len(seed)]):
+                k, place, own = int(items.item[seed[x]]), items.place[seed[x:y]], value[x:y]
+                needed = coverage * items.sizes[k]
+                if (y - x) * seed_words < needed or covered(place, seed_words, int(items.sizes[k])).sum() < needed:
+                    continue  # tiles lie within the shared seeds
+                if here[own].sum() <= MOST_PAIRS:
+                    n = tile(places[ragged_ranges(begins[own], here[own])], np.repeat(place, here[own]), seed_words)
+                else:
+                    n = tile_repetitive(words[first[row]:first[row + 1]], items.words[items.first[k]:items.first[k + 1]], seed_words)
+                if n >= needed:
+                    yield a + row, k, n
 
 
 def blocks(benchmark: DataFrame, seed_words: int) -> Iterator[Items]:
