@@ -2,10 +2,9 @@
 
 The method is the longest-previous-factor array: with all suffixes in order, the
 nearest neighbours before and after a suffix that belong to a smaller document
-share the longest prefix with it that any earlier document has. Here only prefixes
-of ``width`` bytes matter, so suffixes are ordered by their first ``width`` bytes
-and, among equal ones, by document: a suffix has an earlier match exactly if the
-first of its equals belongs to a smaller document.
+share the longest prefix with it that any earlier document has. Only the first ``width`` bytes
+matter, so suffixes are ordered by these and, among equal ones, by document. A
+suffix has an earlier match if its longest previous factor has ``width`` bytes.
 
 No task can hold all suffixes. Each is dealt out by the smallest hash among the
 short byte groups in its first ``width`` bytes, which equal prefixes share; a run of
@@ -100,22 +99,35 @@ def _strings(docs: pa.Table, answers: pa.Table, width: int, buckets: int) -> pa.
     return pa.Table.from_pylist(rows, schema=pa.schema(kinds))
 
 
-def earlier_match(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, width: int) -> np.ndarray:
-    """Whether the ``width`` bytes from each start also begin in a smaller document.
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each place the nearest one before it with a smaller value, or -1. A place whose candidate isn't smaller goes on to that one's own candidate."""
+    before = np.arange(-1, len(values) - 1)
+    at = np.arange(1, len(values))
+    while len(at := at[(before[at] >= 0) & (values[before[at]] >= values[at])]):
+        before[at] = before[before[at]]
+    return before
 
-    The starts are put in suffix order, equal prefixes by document; the previous smaller document with
-    a full match is then the first of the equal ones, and no next one can be smaller.
+
+def longest_previous(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, width: int) -> np.ndarray:
+    """Longest-previous-factor array: how many of the ``width`` bytes from each start also begin somewhere in a smaller document.
+
+    The starts are put in suffix order, equal ones by document. Of all suffixes of smaller documents, the nearest before and the nearest
+    after a suffix have most in common with it.
     """
     if not len(starts):
-        return np.zeros(0, dtype=bool)
-    prefixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, width)[starts]).view(f"S{width}").ravel()
+        return np.zeros(0, dtype=np.int64)
+    prefixes = np.lib.stride_tricks.sliding_window_view(data, width)[starts]
     order = np.argsort(docs, kind="stable")
-    order = order[np.argsort(prefixes[order], kind="stable")]
+    order = order[np.argsort(np.ascontiguousarray(prefixes).view(f"S{width}").ravel()[order], kind="stable")]
     ranked, owner = prefixes[order], docs[order]
-    new = np.r_[True, ranked[1:] != ranked[:-1]]
-    smallest = owner[np.flatnonzero(new)][np.cumsum(new) - 1]
-    out = np.empty(len(starts), dtype=bool)
-    out[order] = smallest < owner
+    longest = np.zeros(len(starts), dtype=np.int64)
+    for near in (previous_smaller(owner), len(owner) - 1 - previous_smaller(owner[::-1])[::-1]):
+        # What matches in whole needn't be compared with its other neighbour.
+        at = np.flatnonzero((near >= 0) & (near < len(owner)) & (longest < width))
+        differs = ranked[at] != ranked[near[at]]
+        longest[at] = np.maximum(longest[at], np.where(differs.any(axis=1), differs.argmax(axis=1), width))
+    out = np.empty(len(starts), dtype=np.int64)
+    out[order] = longest
     return out
 
 
@@ -148,8 +160,8 @@ def _match(rows: pa.Table, width: int) -> pa.Table:
     for a, b in slices(load, 1 << 20):
         some = mixed[heads[a]:heads[b]]
         u = first[some]
-        matched[ragged_ranges(begins[some], counts[u])] = earlier_match(
-            data, ragged_ranges(offsets[u], counts[u]), np.repeat(docs[u], counts[u]), width)
+        matched[ragged_ranges(begins[some], counts[u])] = longest_previous(
+            data, ragged_ranges(offsets[u], counts[u]), np.repeat(docs[u], counts[u]), width) == width
     # Every string takes the result of its smallest document; a larger one has all its starts matched there.
     out = matched[ragged_ranges(begins[string], counts)] | np.repeat(docs > docs[first[string]], counts)
     ends = np.cumsum([len(x) // 4 for x in rows["sizes"].to_pylist()])
