@@ -157,7 +157,7 @@ def _match(rows: pa.Table, width: int) -> pa.Table:
     cuts = np.r_[True, groups[first[mixed]][1:] != groups[first[mixed]][:-1]] if len(mixed) else np.zeros(0, dtype=bool)
     heads = np.r_[np.flatnonzero(cuts), len(mixed)]
     load = np.r_[0, np.cumsum(counts[first[mixed]])][heads]
-    for a, b in slices(load, 1 << 20):
+    for a, b in slices(load, 1 << 18):
         some = mixed[heads[a]:heads[b]]
         u = first[some]
         matched[ragged_ranges(begins[some], counts[u])] = longest_previous(

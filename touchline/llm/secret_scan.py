@@ -44,34 +44,45 @@ BLOCK = 1000
 FREQUENT = "aehilnorst"
 
 
+def once(value: Column, work: Callable[[Column], Column]) -> Column:
+    """``work`` on a value that is worked out once, however often it is used there."""
+    return F.element_at(F.transform(F.array(value), work), 1)
+
+
 def running(values: Column, both: Callable[[Column, Column], Column]) -> Column:
     """``both`` of all values up to each place of an array that isn't empty, such as running sums. Each pass doubles the reach, so long arrays take few."""
-    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values).cast("double"))).cast("int"))
-
     def reach(state: Column, turn: Column) -> Column:
         back = F.call_function("shiftleft", F.lit(1), turn)
         return F.transform(state, lambda x, i: F.coalesce(both(x, F.get(state, i - back)), x))
 
-    return F.aggregate(passes, values, reach)
+    return once(values, lambda v: F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(v).cast("double"))).cast("int")), v, reach))
 
 
 def spans_of(text: Column, pattern: str) -> Column:
     """Start, end and text of each match, leftmost first and without overlaps, in characters."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    lengths = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), matches, lambda gap, match: F.length(gap) + F.length(match))
-    found = F.zip_with(running(lengths, lambda a, b: a + b), matches, lambda end, match: F.struct(
-        (end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")))
-    return F.when(F.size(matches) > 0, found).otherwise(F.expr("cast(array() as array<struct<start: int, end: int, match: string>>)"))
+    nothing = F.expr("cast(array() as array<struct<start: int, end: int, match: string>>)")
+
+    def placed(matches: Column) -> Column:
+        lengths = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), matches, lambda gap, match: F.length(gap) + F.length(match))
+        found = F.zip_with(running(lengths, lambda a, b: a + b), matches, lambda end, match: F.struct(
+            (end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")))
+        return F.when(F.size(matches) > 0, found).otherwise(nothing)
+
+    return once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
 def apart_from(strings: Column, known: Column) -> Column:
     """Those of ``strings`` that no span in ``known`` overlaps. All are put in order of their starts; then the known spans on either side decide."""
-    spans = F.array_sort(F.concat(strings, F.transform(known, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(None).cast("string").alias("match")))))
-    before = running(F.transform(spans, lambda s: F.when(s["match"].isNull(), s["end"]).otherwise(0)), F.greatest)
-    after = F.reverse(running(F.reverse(F.transform(spans, lambda s: F.when(s["match"].isNull(), s["start"]).otherwise(2**31 - 1))), F.least))
-    sides = F.zip_with(before, after, lambda b, a: F.struct(b.alias("before"), a.alias("after")))
-    free = F.zip_with(spans, sides, lambda s, x: F.when(s["match"].isNotNull() & (x["before"] <= s["start"]) & (x["after"] >= s["end"]), s))
-    return F.when((F.size(known) == 0) | (F.size(strings) == 0), strings).otherwise(F.filter(free, lambda s: s.isNotNull()))
+    ordered = F.array_sort(F.concat(strings, F.transform(known, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(None).cast("string").alias("match")))))
+
+    def free(spans: Column) -> Column:
+        before = running(F.transform(spans, lambda s: F.when(s["match"].isNull(), s["end"]).otherwise(0)), F.greatest)
+        after = F.reverse(running(F.reverse(F.transform(spans, lambda s: F.when(s["match"].isNull(), s["start"]).otherwise(2**31 - 1))), F.least))
+        sides = F.zip_with(before, after, lambda b, a: F.struct(b.alias("before"), a.alias("after")))
+        apart = F.zip_with(spans, sides, lambda s, x: F.when(s["match"].isNotNull() & (x["before"] <= s["start"]) & (x["after"] >= s["end"]), s))
+        return F.filter(apart, lambda s: s.isNotNull())
+
+    return F.when(F.size(strings) == 0, strings).otherwise(once(ordered, free))
 
 
 def upper_tail(z: Column) -> Column:
@@ -120,11 +131,7 @@ def randomness(string: Column) -> Column:
         return F.struct(x["bare"].alias("bare"), x["alphabet"].alias("alphabet"), symbols.alias("symbols"),
                         F.length(x["alphabet"]).alias("k"), F.length(x["bare"]).alias("n"))
 
-    # Each step is a transform of a single value, so that it is worked out once.
-    held = F.array(F.regexp_replace(string, "=+$", ""))
-    for step in (encoded, numbered, lambda x: F.when(x["n"] < 16, 0.0).otherwise(tests(x))):
-        held = F.transform(held, step)
-    return F.element_at(held, 1)
+    return once(once(once(F.regexp_replace(string, "=+$", ""), encoded), numbered), lambda x: F.when(x["n"] < 16, 0.0).otherwise(tests(x)))
 
 
 def length_class(start: Column, end: Column) -> Column:
@@ -159,17 +166,17 @@ def find_secrets(docs: DataFrame, false_discovery: float = 0.05, carry: tuple[st
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end")))
 
     assigned = F.filter(spans_of(text, ASSIGN), lambda s: F.length(F.regexp_extract(s["match"], ASSIGN, 2)) >= 8)
-    found = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), *carry,
-        F.concat(known(0, assigned), known(1, spans_of(text, ACCESS)), known(2, spans_of(text, HEX))).alias("known"),
-        spans_of(text, RANDOM).alias("strings"))
-    tested = F.transform(apart_from(F.col("strings"), F.col("known")), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), length_class(s["start"], s["end"]).alias("length_class"), randomness(s["match"]).alias("p")))
-    found = kept(found.withColumn("strings", tested))
-    limits = text_limits(found.select(F.inline("strings")), false_discovery)
+    def tested(spans: Column) -> Column:
+        strings = F.transform(apart_from(spans["strings"], spans["known"]), lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), length_class(s["start"], s["end"]).alias("length_class"), randomness(s["match"]).alias("p")))
+        return F.struct(spans["known"].alias("known"), strings.alias("strings"))
+
+    spans = F.struct(F.concat(known(0, assigned), known(1, spans_of(text, ACCESS)), known(2, spans_of(text, HEX))).alias("known"), spans_of(text, RANDOM).alias("strings"))
+    found = kept(docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carry, once(spans, tested).alias("spans")))
+    limits = text_limits(found.select(F.inline("spans.strings")), false_discovery)
     limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair)) if limits else F.create_map(F.lit(0), F.lit(0.0))
-    chosen = F.filter("strings", lambda s: s["p"] > F.coalesce(F.element_at(limit, s["length_class"]), F.lit(0.0)))
-    return found.select("doc_id", *carry, F.array_sort(F.concat("known", known(3, chosen))).alias("secrets"))
+    chosen = F.filter("spans.strings", lambda s: s["p"] > F.coalesce(F.element_at(limit, s["length_class"]), F.lit(0.0)))
+    return found.select("doc_id", *carry, F.array_sort(F.concat("spans.known", known(3, chosen))).alias("secrets"))
 
 
 def spelled(secrets: Column) -> Column:
@@ -185,7 +192,7 @@ def redact(docs: DataFrame, false_discovery: float = 0.05) -> DataFrame:
     """
     # Other columns travel as one, so that their names can't clash.
     row = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    found = find_secrets(row, false_discovery, carry=("text", "row"))
+    found = find_secrets(row, false_discovery, carry=("row",)).withColumn("text", F.col("row")["text"])
     names = F.array(*(F.lit(f"[{k}]") for k in KINDS))
 
     # Pieces of the text between secrets are cut from blocks, so that a long text isn't walked through for each.
