@@ -29,6 +29,20 @@ def test_clusters_join_damaged_spacing_and_case_but_not_one_letter_apart(spark):
     assert got[("ESK", "MÜLLER")] == ("MÜLLER", 1)
 
 
+def test_names_with_several_damaged_letters_meet_their_clean_spelling(spark):
+    rows = (_app("BRA", "JOSÉ ANDRÉ", 5) + _app("BRA", "JOS� ANDR�", 2) + _app("BRA", "JOS? ANDRÉ", 1) + _app("BRA", "JOSA ANDRU", 1)
+            + _app("BRA", "JOSI BNDRE", 1) + _app("ARG", "JOSÉ ANDRÉ", 1)
+            + _app("URU", "??A", 1) + _app("URU", "ANA", 2) + _app("URU", "EVA", 2) + _app("URU", "", 1) + _app("URU", "?", 1) + _app(None, "�B�CD", 1) + _app(None, "ABECD", 2))
+    df = spark.createDataFrame(rows, APPEARANCES)
+    got = {(r.team_initials, r.player_name): (r.cluster, r.cluster_size) for r in player_name_clusters(df).collect()}
+    clean = ("JOSÉ ANDRÉ", 4)
+    # 'JOSA ANDRU' fits 'JOS� ANDR�' too; 'JOSI BNDRE' fits nothing.
+    assert [got["BRA", n] for n in ("JOS� ANDR�", "JOS? ANDRÉ", "JOSA ANDRU")] == [clean] * 3
+    assert got["BRA", "JOSI BNDRE"][1] == got["ARG", "JOSÉ ANDRÉ"][1] == 1
+    assert all(got["URU", n] == (n, 1) for n in ("??A", "ANA", "EVA", "", "?"))
+    assert got[None, "�B�CD"] == ("ABECD", 2)
+
+
 def test_suggestions_cover_only_unrepaired_damage(spark):
     apps = spark.createDataFrame(_app("FRG", "G�TZE", 2) + _app("FRG", "GÖTZE", 9) + _app("FRG", "S�NE", 1)
                                  + _app("FRG", "SANE", 3), APPEARANCES)

@@ -3,11 +3,13 @@
 Names exported in another encoding lost accented letters: one letter became
 U+FFFD or '?'. Spellings also differ in case, in blanks after initials
 ('D. NAME' / 'D.NAME') and in trailing blanks. Spellings are compared through
-*keys*: a normalised spelling where a damaged letter is a wildcard '_'. A
-clean spelling also emits, for each position, its key with that one letter
-masked, so 'M�LLER' and 'MÜLLER' meet at 'M_LLER'. Each spelling emits at
-most (length + 1) keys, and groups are found by connected components over
-spellings and keys, so no pairs of spellings are formed.
+*keys*: a normalised spelling where each damaged letter is a wildcard '_'. A
+clean spelling also gets the keys that it would have with letters damaged at
+the same places as some damaged spelling of its length, so 'M�LLER' and
+'MÜLLER' meet at 'M_LLER', however many letters are damaged. Groups are found
+by connected components over spellings and keys, so no pairs of spellings are
+formed. A spelling that lost half its letters or more fits too many names, and
+meets only spellings with its own key.
 """
 
 from __future__ import annotations
@@ -43,14 +45,16 @@ def _keys(df: DataFrame, scope: list[str]) -> DataFrame:
     'MILLER' share 'M_LLER' only through a damaged 'M�LLER'.
     """
     norm = F.col("_norm")
-    prefix = [F.coalesce(F.col(c), F.lit("")) for c in scope]
-    scoped = lambda k: F.concat_ws("\u0001", *prefix, k) if scope else k
-    own = df.select("node", scoped(norm).alias("key"), (F.instr(norm, WILDCARD) > 0).alias("_damaged"))
-    masked = df.where(F.instr(norm, WILDCARD) == 0).select(
-        "node", F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.length(norm), F.lit(1))),
-                                      lambda i: scoped(F.overlay(norm, F.lit(WILDCARD), i, F.lit(1))))).alias("key"))
-    damaged_keys = own.where(F.col("_damaged")).select("key").distinct()
-    return own.select("node", "key").unionByName(masked.join(damaged_keys, "key", "left_semi").select("node", "key"))
+    within = F.concat_ws("\u0001", F.lit(""), *(F.coalesce(F.col(c), F.lit("")) for c in scope))
+    named = df.select("node", "_norm", within.alias("within"), F.length(norm).alias("size"))
+    key = F.concat_ws("\u0001", "within", norm).alias("key")
+    places = F.filter(F.sequence(F.lit(1), F.col("size")), lambda i: norm.substr(i, F.lit(1)) == WILDCARD)
+    damaged = named.where(F.instr(norm, WILDCARD) > 0).select("within", "size", key, places.alias("places")) \
+        .where(2 * F.size("places") < F.col("size"))
+    masked = F.aggregate("places", norm, lambda text, i: F.overlay(text, F.lit(WILDCARD), i, F.lit(1)))
+    others = named.where(F.instr(norm, WILDCARD) == 0).join(damaged.select("within", "size", "places").distinct(), ["within", "size"]) \
+        .select("node", F.concat_ws("\u0001", "within", masked).alias("key"))
+    return named.select("node", key).unionByName(others.join(damaged.select("key").distinct(), "key", "left_semi").select("node", "key"))
 
 
 def player_name_clusters(appearances: DataFrame) -> DataFrame:
