@@ -8,7 +8,6 @@ the session's lake root (see ``touchline.session``).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -457,23 +456,24 @@ def squad_registration_check(spark: SparkSession, root: str) -> DataFrame:
 # --- validation ---------------------------------------------------------------------
 
 def quarantine_match_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Validate match reports: passing rows to the validated table, failing rows to quarantine."""
+    """Validate match reports: passing rows to the validated table, failing rows to quarantine.
+
+    Each table has its own pass over the reports, since checking a row again costs less than storing it in between.
+    """
     t = Tables(spark, root)
     lake = pipe.lake_for(spark, root)
-    checked = qa.validate_match_reports(t.match_reports, t.editions).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = qa.validate_match_reports(t.match_reports, t.editions)
     pipe.publish(lake, checked.where(F.col("reason").isNull()).drop("reason"), "validated/match_reports")
     out = pipe.publish(lake, checked.where(F.col("reason").isNotNull()), "quarantine/match_reports")
-    checked.unpersist()
     return out.select("match_id", "loaded_at", "reason")
 
 
 def quarantine_appearances(spark: SparkSession, root: str) -> DataFrame:
-    """Validate appearance rows: passing rows to the validated table, failing rows to quarantine."""
+    """Validate appearance rows: passing rows to the validated table, failing rows to quarantine, in one pass each."""
     lake = pipe.lake_for(spark, root)
-    checked = qa.validate_appearances(Tables(spark, root).appearances).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = qa.validate_appearances(Tables(spark, root).appearances)
     pipe.publish(lake, checked.where(F.col("reason").isNull()).drop("reason"), "validated/appearances")
     out = pipe.publish(lake, checked.where(F.col("reason").isNotNull()), "quarantine/appearances")
-    checked.unpersist()
     return out.select("match_id", "team_initials", "player_name", "event", "reason")
 
 
