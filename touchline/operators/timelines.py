@@ -56,7 +56,8 @@ def time_on_pitch(appearances: DataFrame, matches: DataFrame) -> DataFrame:
     """When the player of each distinct row enters and leaves the pitch, with the row's goals and the columns of ``matches``.
 
     Starters enter at the beginning, others when they come on (NULL if they never do). Players leave when they are taken off or sent off,
-    or when the match ends.
+    or when the match ends. The rows of a match travel as one, each different one once, and meet the match where they are; a match has a few dozen.
+    Columns that aren't returned travel as a 64-bit hash, which only tells rows apart that are otherwise the same.
     """
     events = F.coalesce(fb.event_tokens(F.col("event")), F.array().cast("array<string>"))
 
@@ -64,10 +65,11 @@ def time_on_pitch(appearances: DataFrame, matches: DataFrame) -> DataFrame:
         pattern = _timed(*codes)
         return F.array_min(F.transform(F.filter(events, lambda t: t.rlike(pattern)), lambda t: F.regexp_extract(t, pattern, 2).cast("int")))
 
-    rows = distinct_appearances(keyed_appearances(appearances)).select(
-        "match_id", "team_initials", "player_name", F.when(F.col("lineup") == "S", 0).otherwise(first("IH")).alias("enters"),
-        first("OH", "R", "RSY").alias("leaves"), F.size(F.filter(events, lambda t: t.rlike(_timed("G", "P")))).alias("goals"))
-    return rows.join(matches, "match_id").withColumn("leaves", F.least("leaves", "length"))
+    row = F.struct("team_initials", "player_name", F.when(F.col("lineup") == "S", 0).otherwise(first("IH")).alias("enters"), first("OH", "R", "RSY").alias("leaves"),
+                   F.size(F.filter(events, lambda t: t.rlike(_timed("G", "P")))).alias("goals"), F.xxhash64(F.struct(*(F.struct(F.col(c).isNull(), c) for c in appearances.columns))).alias("_rest"))
+    squads = keyed_appearances(appearances).groupBy("match_id").agg(F.collect_set(row).alias("_rows"))
+    others = [c for c in matches.columns if c != "match_id"]
+    return squads.join(matches, "match_id").select("match_id", F.inline("_rows"), *others).drop("_rest").withColumn("leaves", F.least("leaves", "length"))
 
 
 def player_minutes(appearances: DataFrame, current: DataFrame, repair: NameRepair) -> DataFrame:
@@ -76,8 +78,7 @@ def player_minutes(appearances: DataFrame, current: DataFrame, repair: NameRepai
     played = time_on_pitch(appearances, match_lengths(current, "competition_id", "edition_year")) \
         .withColumn("minutes", F.when(F.col("enters").isNull(), 0).otherwise(minutes))
     keys = ["competition_id", "edition_year", "team_initials", "player_name"]
-    per_match = played.groupBy(*keys, "match_id").agg(F.sum("minutes").alias("minutes"), F.sum("goals").alias("goals"))
-    named = repair.player(per_match, "player_name", "team_initials", "player_name")
+    named = repair.player(played.select(*keys, "match_id", "minutes", "goals"), "player_name", "team_initials", "player_name")
     # Two spellings of a player in one match count as one match.
     return (named.groupBy(*keys, "match_id").agg(F.sum("minutes").alias("minutes"), F.sum("goals").alias("goals"))
             .groupBy(*keys).agg(F.count(F.when(F.col("minutes") > 0, 1)).alias("matches"), F.sum("minutes").alias("minutes"), F.sum("goals").alias("goals"))
