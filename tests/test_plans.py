@@ -38,3 +38,15 @@ def test_token_filters_reach_the_appearance_scan(spark, data_dir, capsys):
 def test_projection_is_pruned_at_the_scan(spark, data_dir, capsys):
     plan = _plan(jobs.edition_gap_years(spark, f"{data_dir}/sf0.001"), capsys)
     assert "ReadSchema: struct<edition_id:bigint,competition_id:bigint,edition_year:int>" in plan
+
+
+@pytest.mark.parametrize("name", ["most_capped_players", "player_career_span"])
+def test_players_are_counted_without_copies_of_rows(spark, data_dir, capsys, name):
+    """Several distinct counts at once would copy each row for each of them."""
+    assert "Expand" not in _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"), capsys)
+
+
+@pytest.mark.parametrize("name", ["discipline_by_team", "player_minutes"])
+def test_whole_appearance_rows_are_not_shuffled(spark, data_dir, capsys, name):
+    """Repeated rows are told apart without grouping by all ten columns."""
+    assert "Keys [10]" not in _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"), capsys)
