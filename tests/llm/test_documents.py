@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from touchline.llm.decontamination import Items, drop_leaked, find_leaks, leaks, tile, tile_repetitive
 from touchline.llm.earlier_copies import longest_previous, remove_earlier_copies
 from touchline.llm.mixing import mix_sources
-from touchline.llm.ngram_join import link_similar_documents
+from touchline.llm.ngram_join import GramSets, link_similar_documents
 from touchline.llm.quality_model import drop_junk, judge
 from touchline.llm.repeated_passages import remove_repeated_passages
 from touchline.llm.secret_scan import ACCESS, ASSIGN, HEX, KINDS, find_secrets, redact
@@ -295,3 +296,14 @@ def test_long_clean_texts_are_not_abusive(spark, data_dir):
     judged = judge(documents.select("doc_id", "lang", "text").unionByName(joined), labels.where(f"not {fold}")).where("doc_id < 0").collect()
     assert len(judged) == 4
     assert all(r.fluent for r in judged), judged
+
+
+def test_ngram_sets_take_memory_for_a_slice_at_a_time():
+    words = np.random.default_rng(0).integers(0, 1 << 20, (4000, 200))
+    docs = pa.table({"doc_id": range(4000), "text": [" ".join(map(str, w)) for w in words]})
+    tracemalloc.start()
+    sets = GramSets(docs, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(sets.grams) == 4000 * 196
+    assert peak < 16 * docs.nbytes
