@@ -17,7 +17,7 @@ from touchline.llm.decontamination import Items, drop_leaked, find_leaks, leaks,
 from touchline.llm.earlier_copies import longest_previous, remove_earlier_copies
 from touchline.llm.mixing import mix_sources
 from touchline.llm.ngram_join import GramSets, link_similar_documents
-from touchline.llm.quality_model import drop_junk, judge
+from touchline.llm.quality_model import Pair, Shard, drop_junk, judge
 from touchline.llm.repeated_passages import remove_repeated_passages
 from touchline.llm.secret_scan import ACCESS, ASSIGN, HEX, KINDS, find_secrets, redact
 from touchline.llm.sightings import short_keys
@@ -307,3 +307,27 @@ def test_ngram_sets_take_memory_for_a_slice_at_a_time():
     tracemalloc.stop()
     assert len(sets.grams) == 4000 * 196
     assert peak < 16 * docs.nbytes
+
+
+def test_ngram_sets_keep_no_words():
+    words = np.random.default_rng(0).integers(0, 1 << 20, (16000, 80))
+    docs = pa.table({"doc_id": range(16000), "text": [" ".join(map(str, w)) for w in words]})
+    tracemalloc.start()
+    sets = GramSets(docs, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(sets.grams) == 16000 * 76
+    assert peak < 6 * docs.nbytes
+
+
+def test_scores_take_memory_for_some_ngrams_at_a_time():
+    grams = np.random.default_rng(0).integers(0, 1 << 40, 1 << 20)
+    known = pa.table({"size": np.full(1000, 5, "i1"), "gram": grams[-1000:], "nats": np.full(1000, -3, "f4"), "weight": np.full(1000, -1, "f4")})
+    pair = Pair(Shard(known, 0, 1), Shard(known.slice(0, 500), 0, 1))
+    tracemalloc.start()
+    nats, abuse = pair.score(grams)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (nats[-1000:] == 3).all() and (nats[:-1000] > 5).all()
+    assert (abuse[-1000:] == 0).all()
+    assert peak < 6 * grams.nbytes
