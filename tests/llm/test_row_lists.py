@@ -1,9 +1,11 @@
 """Rows told apart by a list of keys."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from touchline.llm import row_lists
+from touchline.llm.linked_groups import filed, kept
 from touchline.llm.quality_model import learned_from
 from touchline.llm.row_lists import listed_rows, parted
 
@@ -36,3 +38,15 @@ def test_models_learn_from_every_labelled_text(spark):
     texts = spark.range(1_300_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     found = learned_from(texts, texts.where("doc_id >= 100000").select("doc_id")).agg(F.count("text"), F.countDistinct("doc_id"), F.min("doc_id")).first()
     assert tuple(found) == (1_200_000, 1_200_000, 100_000)
+
+
+@pytest.mark.parametrize("write", [filed, kept])
+def test_texts_go_to_python_in_small_batches(spark, write):
+    def lengths(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    sizes = [r.n for r in write(spark.range(0, 5000, 1, 1).mapInArrow(lengths, "n long")).collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 1000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == usual
